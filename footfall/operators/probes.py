@@ -14,12 +14,13 @@ def _has_mac(col="mac"):
     return c.isNotNull() & (c != F.lit(""))
 
 
-def clean_probes(raw: DataFrame) -> DataFrame:
+def clean_probes(raw: DataFrame, keep=()) -> DataFrame:
     """Project and type raw probe records.
 
     Keeps rows with a non-empty ``mac`` and a whole-number ``time``; ``rssi``
     and ``range`` become null when they do not parse or fit 32 bits.
-    Repeated rows are kept. ``tanzhen_id`` and ``mac`` are as given.
+    Repeated rows are kept. ``tanzhen_id`` and ``mac`` are as given;
+    columns named in ``keep`` (such as the arrival time) are carried along.
     """
     typed = raw.select(
         F.col("tanzhen_id"),
@@ -27,6 +28,7 @@ def clean_probes(raw: DataFrame) -> DataFrame:
         whole_number("time").alias("time"),
         int32("rssi").alias("rssi"),
         int32("range").alias("range"),
+        *[F.col(c) for c in keep],
     )
     return typed.filter(_has_mac() & F.col("time").isNotNull())
 

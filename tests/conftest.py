@@ -21,8 +21,7 @@ def data_root() -> str:
     return root
 
 
-@pytest.fixture(scope="session")
-def spark():
+def make_spark() -> SparkSession:
     session = (
         SparkSession.builder.master("local[8]")
         .appName("footfall-tests")
@@ -30,12 +29,19 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-tests-"))
+    return session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    session = make_spark()
     yield session
     session.stop()
 
