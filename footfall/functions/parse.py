@@ -12,22 +12,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional white space, an optional minus, ASCII digits, optional white space.
-WHOLE_NUMBER_PATTERN = r"^\s*(-?[0-9]+)\s*$"
+WHOLE_NUMBER_PATTERN = r"^\s*-?[0-9]+\s*\z"
 
 
-def _digits(col) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_extract(c, WHOLE_NUMBER_PATTERN, 1)
+def _col(col) -> Column:
+    return F.col(col) if isinstance(col, str) else col
+
+
+def _parsed(col, type_name: str) -> Column:
+    # The pattern fixes the accepted form; Spark's cast then skips the
+    # surrounding white space itself and returns null on overflow. A match
+    # test plus a cast costs less than extracting the digits as a group.
+    c = _col(col)
+    return F.when(c.rlike(WHOLE_NUMBER_PATTERN), c.try_cast(type_name))
 
 
 def whole_number(col) -> Column:
     """The text as a 64-bit integer, or null when it is not a whole number."""
-    return _digits(col).try_cast("bigint")
+    return _parsed(col, "bigint")
 
 
 def int32(col) -> Column:
     """The text as a 32-bit integer, or null when it does not parse or fit."""
-    return _digits(col).try_cast("int")
+    return _parsed(col, "int")
 
 
 def is_whole_number(col) -> Column:

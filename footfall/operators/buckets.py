@@ -8,21 +8,31 @@ from pyspark.sql import functions as F
 from footfall.functions.buckets import bucket_start, on_closed_edge
 
 
-def origin_of(df: DataFrame, on: str) -> Column:
-    """The earliest value of ``on``, as a scalar subquery column.
+def origin_of(df: DataFrame, on: str) -> DataFrame:
+    """The earliest value of ``on`` as a one-row, one-column DataFrame.
 
-    Spark evaluates the subquery once, before the main query, and reads
-    only the ``on`` column for it.
+    A global aggregate has exactly one row, so joining it to every row by
+    broadcast is safe at any scale; Spark reuses the input's shuffle for it
+    instead of evaluating the input twice.
     """
-    return df.agg(F.min(on)).scalar()
+    return df.agg(F.min(on).alias("_origin"))
 
 
-def resolve_origin(df: DataFrame, on: str, origin) -> Column:
+def with_origin(df: DataFrame, on: str, origin, name: str = "_origin") -> DataFrame:
+    """``df`` with a column ``name`` holding the bucket origin.
+
+    ``origin`` may be None (the earliest ``on`` in ``df``), a number, a
+    Column, or a one-row DataFrame such as ``origin_of(other, col)`` when
+    several series must share one grid.
+    """
     if origin is None:
-        return origin_of(df, on)
+        origin = origin_of(df, on)
+    if isinstance(origin, DataFrame):
+        one = origin.select(F.col(origin.columns[0]).cast("long").alias(name))
+        return df.crossJoin(F.broadcast(one))
     if isinstance(origin, Column):
-        return origin
-    return F.lit(int(origin)).cast("long")
+        return df.withColumn(name, origin.cast("long"))
+    return df.withColumn(name, F.lit(int(origin)).cast("long"))
 
 
 def bucket(
@@ -40,14 +50,15 @@ def bucket(
     closed at both ends: a row exactly on a boundary after the origin also
     appears once more, in the bucket before.
     """
-    o = resolve_origin(df, on, origin)
+    if closed not in ("left", "both"):
+        raise ValueError(f"unknown closed: {closed}")
+    o = F.col("_origin")
     b = bucket_start(on, width, o)
+    x = with_origin(df, on, origin)
     if closed == "left":
-        return df.withColumn(out, b)
-    if closed == "both":
-        both = F.when(on_closed_edge(on, width, o), F.array(b, b - F.lit(int(width)))).otherwise(F.array(b))
-        return df.withColumn(out, F.explode(both))
-    raise ValueError(f"unknown closed: {closed}")
+        return x.withColumn(out, b).drop("_origin")
+    both = F.when(on_closed_edge(on, width, o), F.array(b, b - F.lit(int(width)))).otherwise(F.array(b))
+    return x.withColumn(out, F.explode(both)).drop("_origin")
 
 
 # Buckets per spine chunk: each chunk is generated by one task.

@@ -36,12 +36,13 @@ def customer_activity(visits: DataFrame, as_of=None, tiers=(1, 7, 14)) -> DataFr
     (by default the latest arrival of any visit); the tier is ``high``,
     ``medium``, ``low`` or ``dormant`` by the ``tiers`` limits, inclusive.
     """
+    last = visits.filter(F.col("stay_time") > 0).groupBy("mac").agg(F.max("in_time").alias("_last"))
     if as_of is None:
-        ref = visits.agg(F.max("in_time")).scalar()
+        # One row: broadcasting it to every device is safe at any scale.
+        last = last.crossJoin(F.broadcast(visits.agg(F.max("in_time").alias("_as_of"))))
     else:
-        ref = F.lit(int(as_of)).cast("long")
-    last = visits.filter(F.col("stay_time") > 0).groupBy("mac").agg(F.max("in_time").alias("_last"))
-    idle = ref - F.col("_last")
+        last = last.withColumn("_as_of", F.lit(int(as_of)).cast("long"))
+    idle = F.col("_as_of") - F.col("_last")
     days = ((idle - F.pmod(idle, F.lit(DAY))) / F.lit(DAY)).cast("long")
     high, medium, low = tiers
     d = F.col("idle_days")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.rates import rate
-from footfall.operators.buckets import bucket, resolve_origin
+from footfall.operators.buckets import bucket, origin_of
 
 # Spark's HLL sketches hold exact coupon lists for small counts; 2^14
 # registers give a relative standard error of about 0.8% for large ones.
@@ -93,5 +93,5 @@ def entry_rate(entries_series: DataFrame, flow: DataFrame) -> DataFrame:
 
 def entry_rate_from(visits: DataFrame, pings: DataFrame, width: int = 60, origin=None) -> DataFrame:
     """Entry rate with measured flow, both series on the visits' origin."""
-    o = resolve_origin(visits, "in_time", origin)
+    o = origin_of(visits, "in_time") if origin is None else origin
     return entry_rate(entries(visits, width, o), people_flow(pings, width, o))

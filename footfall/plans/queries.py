@@ -44,7 +44,7 @@ def _pings(spark, folder) -> DataFrame:
 
 
 def _probe_visits(spark, folder, **kw) -> DataFrame:
-    return visits.build_visits(probes.distinct_pings(_pings(spark, folder)), **kw)
+    return visits.build_visits(_pings(spark, folder).select("mac", "time"), **kw)
 
 
 def _visits(spark, folder) -> DataFrame:
