@@ -76,8 +76,16 @@ def ping_gaps(probes: DataFrame, block: int = 86400) -> DataFrame:
     """
     dp = distinct_pings(probes).withColumn("_block", bucket_start("time", block, 0))
     in_block = Window.partitionBy("mac", "_block").orderBy("time")
-    dp = dp.withColumn("_prev", F.lag("time").over(in_block))
-    last_of_block = dp.groupBy("mac", "_block").agg(F.max("time").alias("_block_last"))
+    dp = dp.select(
+        "*",
+        F.lag("time").over(in_block).alias("_prev"),
+        F.lead("pings").over(in_block).alias("_next_pings"),
+    )
+    # The last second of each (device, block): the row with no successor.
+    # Both branches read the same shuffle of the distinct pings.
+    last_of_block = dp.filter(F.col("_next_pings").isNull()).select(
+        "mac", "_block", F.col("time").alias("_block_last")
+    )
     prev_block = last_of_block.select(
         "mac",
         "_block",
