@@ -18,10 +18,14 @@ def write_jsonl(df: DataFrame, path: str, single_file: bool = False, sort_by: st
     bucket), never for per-visit or per-ping tables.
     """
     out = df
-    if sort_by is not None:
-        out = out.orderBy(sort_by)
     if single_file:
-        out = out.coalesce(1)
+        # One shuffle into one task, sorted there: no sampling pass, and the
+        # upstream stages keep their parallelism.
+        out = out.repartition(1)
+        if sort_by is not None:
+            out = out.sortWithinPartitions(sort_by)
+    elif sort_by is not None:
+        out = out.orderBy(sort_by)
     out.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
