@@ -10,6 +10,7 @@ from footfall.operators.daily import (
     dwell,
     new_vs_returning,
     unique_visitors,
+    stay_histogram,
     unique_visitors_approx,
 )
 from footfall.operators.metrics import (
@@ -21,7 +22,9 @@ from footfall.operators.metrics import (
     estimated_flow,
     people_flow,
     people_flow_approx,
+    traffic_profile,
 )
+from footfall.operators.quality import probe_health
 from footfall.operators.probes import (
     clean_probes,
     device_timeline,
@@ -63,6 +66,9 @@ __all__ = [
     "estimated_flow",
     "people_flow",
     "people_flow_approx",
+    "traffic_profile",
+    "probe_health",
+    "stay_histogram",
     "clean_probes",
     "device_timeline",
     "devices",

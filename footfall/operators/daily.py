@@ -155,3 +155,27 @@ def daily_summary(
         (F.coalesce(F.col("_devices"), zero) - new).alias("old_num"),
         visits_n.alias("customer_num"),
     )
+
+
+# Stay-time bands: lower bounds in seconds and their labels. 0 is a single
+# sighting, up to 180 a bounce, from 1200 a deep visit.
+STAY_BANDS = ((0, "0"), (1, "1-180"), (181, "181-1199"), (1200, "1200-3599"), (3600, "3600+"))
+
+
+def stay_histogram(visits: DataFrame, width: int = DAY, origin=None, bands=STAY_BANDS) -> DataFrame:
+    """Visits per day and stay-time band: ``time, stay_band, visit_num``.
+
+    Only (day, band) pairs holding a visit are returned; bands are
+    half-open ``[lower, next lower)``, the last unbounded.
+    """
+    stay = F.col("stay_time")
+    label = F.lit(None).cast("string")
+    for lower, name in bands:
+        label = F.when(stay >= F.lit(lower), F.lit(name)).otherwise(label)
+    b = bucket(visits, "in_time", width, origin)
+    return (
+        b.withColumn("stay_band", label)
+        .filter(F.col("stay_band").isNotNull())
+        .groupBy("time", "stay_band")
+        .agg(F.count(F.lit(1)).alias("visit_num"))
+    )

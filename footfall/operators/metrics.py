@@ -95,3 +95,27 @@ def entry_rate_from(visits: DataFrame, pings: DataFrame, width: int = 60, origin
     """Entry rate with measured flow, both series on the visits' origin."""
     o = origin_of(visits, "in_time") if origin is None else origin
     return entry_rate(entries(visits, width, o), people_flow(pings, width, o))
+
+
+def traffic_profile(pings: DataFrame, utc_offset: int = 8 * 3600, width: int = 60) -> DataFrame:
+    """Foot traffic by local hour of day: ``hour, minutes, avg_devices, max_devices``.
+
+    Minutes are aligned to local clock minutes; for each hour of the local
+    day, ``minutes`` counts the minutes with a ping over the whole log,
+    ``avg_devices`` is their mean number of distinct devices (rounded to two
+    decimals) and ``max_devices`` the busiest. Built on ``people_flow``, so
+    the per-minute distinct counts are spread over tasks before the 24-row
+    roll-up.
+    """
+    flow = people_flow(pings, width, origin=-int(utc_offset))
+    local = F.pmod(F.col("time") + F.lit(int(utc_offset)), F.lit(86400))
+    hour = ((local - F.pmod(local, F.lit(3600))) / F.lit(3600)).cast("int")
+    return (
+        flow.groupBy(hour.alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("minutes"),
+            F.sum("num").alias("_devices"),
+            F.max("num").alias("max_devices"),
+        )
+        .select("hour", "minutes", rate("_devices", "minutes").alias("avg_devices"), "max_devices")
+    )

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import buckets as bk
-from footfall.operators import customers, daily, metrics, probes, uploads, visits
+from footfall.operators import customers, daily, metrics, probes, quality, uploads, visits
 from footfall.plans import jobs
 from footfall.plans.session import new_folder
 from footfall.plans.views import views
@@ -25,6 +25,10 @@ from footfall.sources.readers import read_probe_log, read_upload_lines, read_vis
 TIMELINE_MAC = "0e:7c:51:a3:09:d2"
 # One local week (UTC+8) of arrivals, both ends included.
 WEEK_START, WEEK_END = 1741968000, 1742572799
+# The shop's clock: UTC+8. A local midnight, as epoch seconds, anchors
+# calendar-day grids.
+UTC_OFFSET = 8 * 3600
+LOCAL_MIDNIGHT = -UTC_OFFSET
 
 
 def probe_log_path(folder: str) -> str:
@@ -282,3 +286,26 @@ def adhoc_sql_views(spark: SparkSession, folder: str) -> DataFrame:
             FROM heard h FULL OUTER JOIN stays s ON h.mac = s.mac
             """
         )
+
+
+# ------------------------------------------------------------------ operations
+
+
+def probe_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per probe: rows, usable pings, dropped rows by reason, clock faults, backlog, devices."""
+    return quality.probe_health(read_probe_log(spark, probe_log_path(folder)))
+
+
+def hourly_traffic_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Foot traffic by local hour of day over the whole probe log."""
+    return metrics.traffic_profile(_pings(spark, folder), UTC_OFFSET)
+
+
+def stay_time_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits per local calendar day and stay-time band, from the visit file."""
+    return daily.stay_histogram(_visits(spark, folder), origin=LOCAL_MIDNIGHT)
+
+
+def daily_summary_local_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven-column daily report on local calendar days, from the visit file."""
+    return daily.daily_summary(_visits(spark, folder), origin=LOCAL_MIDNIGHT)

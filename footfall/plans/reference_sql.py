@@ -65,14 +65,15 @@ def _rate(n: str, d: str) -> str:
     return f"CAST((200 * {n} + {d}) // NULLIF(2 * {d}, 0) AS DOUBLE) / 100"
 
 
-def _bucketed(w: int, on: str = "in_time", closed: str = "left") -> str:
+def _bucketed(w: int, on: str = "in_time", closed: str = "left", origin: str | None = None) -> str:
     """CTE ``b``: visits with ``time``, the bucket(s) of ``on``."""
+    o_sql = f"SELECT min({on}) AS o FROM visits" if origin is None else f"SELECT CAST({origin} AS BIGINT) AS o"
     if closed == "left":
         return f"""
-origin AS (SELECT min({on}) AS o FROM visits),
+origin AS ({o_sql}),
 b AS (SELECT v.*, {_bucket('v.' + on, w)} AS "time" FROM visits v, origin)"""
     return f"""
-origin AS (SELECT min({on}) AS o FROM visits),
+origin AS ({o_sql}),
 b0 AS (SELECT v.*, {_bucket('v.' + on, w)} AS "time", {_edge('v.' + on, w)} AS edge FROM visits v, origin),
 b AS (
   SELECT mac, in_time, out_time, stay_time, "time" FROM b0
@@ -81,8 +82,8 @@ b AS (
 )"""
 
 
-def _daily_summary(closed: str) -> str:
-    return f"""{_bucketed(86400, closed=closed)},
+def _daily_summary(closed: str, origin: str | None = None) -> str:
+    return f"""{_bucketed(86400, closed=closed, origin=origin)},
 per_day AS (
   SELECT "time", count(*) AS n,
          CAST(count_if(stay_time <= 180) AS BIGINT) AS j,
@@ -368,3 +369,48 @@ SELECT coalesce(h.mac, s.mac) AS mac, coalesce(h.pings, 0) AS pings, coalesce(s.
        CAST(coalesce(s.total_stay, 0) AS BIGINT) AS total_stay, (SELECT max(num) FROM flow) AS peak_flow
 FROM heard h FULL OUTER JOIN stays s ON h.mac = s.mac
 """
+
+# ------------------------------------------------------------------ operations
+
+PROBE_HEALTH_SQL = f"""
+WITH r AS (
+  SELECT tanzhen_id, mac, {_whole('"time"')} AS t, epoch(received_at) AS arrived,
+         (mac IS NOT NULL AND mac <> '') AS has_mac
+  FROM probe_log
+), p AS (
+  SELECT *, has_mac AND t IS NOT NULL AS ping,
+         has_mac AND t IS NOT NULL AND arrived - t > 2592000 AS fault
+  FROM r
+)
+SELECT tanzhen_id,
+       count(*) AS "rows",
+       CAST(count_if(ping) AS BIGINT) AS pings,
+       CAST(count_if(NOT coalesce(has_mac, false)) AS BIGINT) AS no_mac,
+       CAST(count_if(coalesce(has_mac, false) AND t IS NULL) AS BIGINT) AS bad_time,
+       CAST(count_if(fault) AS BIGINT) AS clock_faults,
+       CAST(count_if(ping AND NOT fault AND arrived - t > 3600) AS BIGINT) AS backlogged,
+       CAST(count_if(ping AND mac <> lower(mac)) AS BIGINT) AS upper_case,
+       count(DISTINCT CASE WHEN ping THEN mac END) AS devices
+FROM p GROUP BY tanzhen_id
+"""
+
+HOURLY_TRAFFIC_PROFILE_SQL = _with(_PROBES) + f"""
+, flow AS (
+  SELECT {_bucket('"time"', 60, '-28800')} AS "time", count(DISTINCT mac) AS num FROM probes GROUP BY 1
+), hours AS (
+  SELECT CAST((((("time" + 28800) % 86400) + 86400) % 86400) // 3600 AS INTEGER) AS hour, num FROM flow
+)
+SELECT hour, count(*) AS minutes, {_rate('CAST(sum(num) AS BIGINT)', 'count(*)')} AS avg_devices,
+       max(num) AS max_devices
+FROM hours GROUP BY hour
+"""
+
+STAY_TIME_BANDS_SQL = _with(_LOG_VISITS, _bucketed(86400, origin="-28800")) + """
+SELECT "time",
+       CASE WHEN stay_time >= 3600 THEN '3600+' WHEN stay_time >= 1200 THEN '1200-3599'
+            WHEN stay_time >= 181 THEN '181-1199' WHEN stay_time >= 1 THEN '1-180' ELSE '0' END AS stay_band,
+       count(*) AS visit_num
+FROM b WHERE stay_time >= 0 GROUP BY 1, 2
+"""
+
+DAILY_SUMMARY_LOCAL_DAYS_SQL = _with(_LOG_VISITS) + "," + _daily_summary("left", origin="-28800").lstrip("\n")
