@@ -73,7 +73,7 @@ def _write_visits(visits: DataFrame, out_dir: str) -> DataFrame:
 
 def visit_extraction_job(spark: SparkSession, probe_path, out_dir: str, fmt: str = "json", gap: int = 300):
     """Probe log to visit records, written as JSON lines under ``out_dir``."""
-    pings = distinct_pings(clean_probes(load_probes(spark, probe_path, fmt)))
+    pings = clean_probes(load_probes(spark, probe_path, fmt)).select("mac", "time")
     return _write_visits(build_visits(pings, gap), out_dir)
 
 
@@ -115,15 +115,22 @@ def daily_summary_job(spark: SparkSession, visit_path, out_dir: str, fmt: str =
 def run_pipeline(spark: SparkSession, probe_path, out_dir: str, fmt: str = "json") -> DataFrame:
     """Probe log in, six report folders out under ``out_dir``; returns the daily summary.
 
-    The log is parsed once into collapsed pings; visits are built once and
-    written, and the five reports read the written visits back, so each
-    stage restarts from a durable table rather than from the raw log.
+    The log is parsed once into collapsed pings, and visits are built once
+    and kept as Parquet in the work folder; the visit report and the four
+    visit-based reports read that copy, so each stage restarts from a
+    durable table rather than from the raw log. Entry rate joins the
+    written foot-traffic series, which lies on the same grid (the earliest
+    ping is the earliest arrival).
     """
     root = out_dir.rstrip("/")
     pings = collapsed_pings(spark, probe_path, fmt)
-    visits = _write_visits(build_visits(pings), f"{root}/visits")
-    _write_series(people_flow(pings), f"{root}/people_flow", schemas.SERIES)
-    _write_series(_entry_rate_of(visits, pings, 60), f"{root}/entry_rate", schemas.ENTRY_RATE)
+    kept = new_folder(spark, "visits")
+    build_visits(pings).write.mode("overwrite").parquet(kept)
+    visits = spark.read.schema(schemas.VISITS).parquet(kept)
+    _write_visits(visits, f"{root}/visits")
+    flow = _write_series(people_flow(pings), f"{root}/people_flow", schemas.SERIES)
+    rates = entry_rate(entries(visits, 60, origin_of(visits, "in_time")), flow)
+    _write_series(rates, f"{root}/entry_rate", schemas.ENTRY_RATE)
     _write_series(bounce_rate(visits), f"{root}/bounce_rate", schemas.BOUNCE)
     _write_series(departures(visits), f"{root}/departures", schemas.SERIES)
     return _write_series(daily_summary(visits), f"{root}/daily_summary", schemas.DAILY_SUMMARY)
