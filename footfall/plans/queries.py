@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.operators import buckets as bk
 from footfall.operators import customers, daily, metrics, probes, quality, uploads, visits
 from footfall.plans import jobs
-from footfall.plans.session import new_folder, work_dir
+from footfall.plans.session import materialize, new_folder
 from footfall.plans.views import views
 from footfall.functions.rates import json_records
 from footfall.sources.readers import read_probe_log, read_upload_lines, read_visit_log, typed_visits
@@ -269,11 +269,10 @@ def adhoc_sql_views(spark: SparkSession, folder: str) -> DataFrame:
     pings = _pings(spark, folder)
     visit = _visits(spark, folder)
     flow = metrics.people_flow(pings)
-    work_dir(spark)
     with views(spark, data=pings, visit=visit, people_flow=flow):
         # Materialized inside the block, while the views are cached; the
         # result (one row per device) outlives the released caches.
-        return spark.sql(
+        profile = spark.sql(
             """
             WITH heard AS (
               SELECT mac, count(*) AS pings FROM data GROUP BY mac
@@ -288,7 +287,8 @@ def adhoc_sql_views(spark: SparkSession, folder: str) -> DataFrame:
                    (SELECT max(num) FROM people_flow) AS peak_flow
             FROM heard h FULL OUTER JOIN stays s ON h.mac = s.mac
             """
-        ).checkpoint()
+        )
+        return materialize(profile, "device-profile")
 
 
 # ------------------------------------------------------------------ operations

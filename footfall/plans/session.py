@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit these jobs at any scale; AQE re-plans joins and
 # partition counts from the sizes it measures at run time.
@@ -61,3 +61,15 @@ def work_dir(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the work folder (not created yet)."""
     return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the work folder and read it back.
+
+    Cuts the lineage: later actions read the written rows instead of
+    recomputing (or re-reading caches of) the inputs, and the rows survive
+    the loss of any executor.
+    """
+    path = new_folder(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

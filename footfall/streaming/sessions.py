@@ -83,11 +83,26 @@ class ProbeSessions:
     """``foreachBatch`` body for live visits, foot traffic and late pings.
 
     ``out_dir`` receives ``visits``, ``flow``, ``flow_approx`` and ``late``
-    (rows per batch id) and ``state`` (open visits, minutes and sketches and
-    the running maximum, per batch id).
+    (rows per batch id; ``outputs`` selects which are kept) and ``state``
+    (open visits, minutes and sketches and the running maximum, per batch
+    id).
     """
 
-    def __init__(self, out_dir: str, gap: int = 300, lateness: int = 600, width: int = 60, lg_k: int = HLL_LG_K):
+    OUTPUTS = ("visits", "flow", "flow_approx", "late")
+
+    def __init__(
+        self,
+        out_dir: str,
+        gap: int = 300,
+        lateness: int = 600,
+        width: int = 60,
+        lg_k: int = HLL_LG_K,
+        outputs=OUTPUTS,
+    ):
+        unknown = set(outputs) - set(self.OUTPUTS)
+        if unknown:
+            raise ValueError(f"unknown outputs: {sorted(unknown)}")
+        self.outputs = set(outputs)
         self.root = out_dir.rstrip("/")
         self.gap = int(gap)
         self.lateness = int(lateness)
@@ -121,12 +136,18 @@ class ProbeSessions:
         pings = clean_probes(batch, keep=("received_at",))
         tagged = mark_late(pings, carried, self.lateness).persist()
         try:
-            write_batch(tagged.filter("late").select("tanzhen_id", "mac", "time", "received_at"), self.path("late"), batch_id)
+            if "late" in self.outputs:
+                late = tagged.filter("late").select("tanzhen_id", "mac", "time", "received_at")
+                write_batch(late, self.path("late"), batch_id)
             ok = tagged.filter(~F.col("late")).select("mac", "time")
             batch_max = tagged.agg(F.max("time")).first()[0]
             new_max = max([v for v in (carried, batch_max) if v is not None], default=None)
-            self._visits(spark, ok, new_max, batch_id)
-            self._flow(spark, ok, new_max, batch_id)
+            if "visits" in self.outputs:
+                self._visits(spark, ok, new_max, batch_id)
+            if "flow" in self.outputs:
+                self._flow(spark, ok, new_max, batch_id)
+            if "flow_approx" in self.outputs:
+                self._flow_approx(spark, ok, new_max, batch_id)
             write_batch(spark.createDataFrame([(new_max,)], _PROGRESS), self.path("state/progress"), batch_id)
         finally:
             tagged.unpersist()
@@ -155,10 +176,13 @@ class ProbeSessions:
         finally:
             merged.unpersist()
 
+    def _minute_final(self, new_max):
+        bound = self._bound(new_max)
+        return (F.col("time") + F.lit(self.width)) <= F.lit(bound) if bound is not None else F.lit(False)
+
     def _flow(self, spark, ok: DataFrame, new_max, batch_id) -> None:
         minute = bucket_start("time", self.width, 0).alias("time")
-        bound = self._bound(new_max)
-        final = (F.col("time") + F.lit(self.width)) <= F.lit(bound) if bound is not None else F.lit(False)
+        final = self._minute_final(new_max)
 
         pairs = ok.select(minute, "mac").unionByName(self._open(spark, "pairs", _OPEN_PAIRS, batch_id)).distinct()
         pairs = pairs.persist()
@@ -169,6 +193,9 @@ class ProbeSessions:
         finally:
             pairs.unpersist()
 
+    def _flow_approx(self, spark, ok: DataFrame, new_max, batch_id) -> None:
+        minute = bucket_start("time", self.width, 0).alias("time")
+        final = self._minute_final(new_max)
         sketches = ok.groupBy(minute).agg(F.hll_sketch_agg("mac", self.lg_k).alias("sketch"))
         sketches = sketches.unionByName(self._open(spark, "sketches", _OPEN_SKETCHES, batch_id))
         merged = sketches.groupBy("time").agg(F.hll_union_agg("sketch").alias("sketch")).persist()
@@ -193,14 +220,19 @@ class ProbeSessions:
         last = progress.agg(F.max("batch")).first()[0]
         if last is None:
             return
-        visits = self._state(spark, "visits", _OPEN_VISITS, last)
-        write_batch(visits.withColumn("stay_time", F.col("out_time") - F.col("in_time")), self.path("visits"), _FINAL)
-        pairs = self._state(spark, "pairs", _OPEN_PAIRS, last)
-        write_batch(pairs.groupBy("time").agg(F.count(F.lit(1)).alias("num")), self.path("flow"), _FINAL)
-        sketches = self._state(spark, "sketches", _OPEN_SKETCHES, last)
-        write_batch(
-            sketches.select("time", F.hll_sketch_estimate("sketch").alias("num")), self.path("flow_approx"), _FINAL
-        )
+        if "visits" in self.outputs:
+            visits = self._state(spark, "visits", _OPEN_VISITS, last)
+            write_batch(
+                visits.withColumn("stay_time", F.col("out_time") - F.col("in_time")), self.path("visits"), _FINAL
+            )
+        if "flow" in self.outputs:
+            pairs = self._state(spark, "pairs", _OPEN_PAIRS, last)
+            write_batch(pairs.groupBy("time").agg(F.count(F.lit(1)).alias("num")), self.path("flow"), _FINAL)
+        if "flow_approx" in self.outputs:
+            sketches = self._state(spark, "sketches", _OPEN_SKETCHES, last)
+            write_batch(
+                sketches.select("time", F.hll_sketch_estimate("sketch").alias("num")), self.path("flow_approx"), _FINAL
+            )
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """Rows of one output: ``visits``, ``flow``, ``flow_approx`` or ``late``."""
