@@ -38,9 +38,20 @@ def stream_probes(spark: SparkSession, path: str, fmt: str = "parquet", max_file
     raise ValueError(f"unsupported probe format: {fmt}")
 
 
+# Largest magnitude of epoch seconds a Spark timestamp (microseconds in 64
+# bits) can hold.
+MAX_TIMESTAMP_SECONDS = 9_223_372_036_854
+
+
 def with_event_time(pings: DataFrame) -> DataFrame:
-    """Add ``event_time``, the ping's epoch seconds as a UTC timestamp."""
-    return pings.withColumn("event_time", F.timestamp_seconds(F.col("time")))
+    """Add ``event_time``, the ping's epoch seconds as a UTC timestamp.
+
+    Times beyond the timestamp range (a corrupt clock) get a null event
+    time instead of failing the stream.
+    """
+    t = F.col("time")
+    in_range = t.between(F.lit(-MAX_TIMESTAMP_SECONDS), F.lit(MAX_TIMESTAMP_SECONDS))
+    return pings.withColumn("event_time", F.when(in_range, F.timestamp_seconds(t)))
 
 
 def clean_probe_stream(raw: DataFrame) -> DataFrame:
