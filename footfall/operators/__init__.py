@@ -1,6 +1,6 @@
 """DataFrame -> DataFrame operators; compose them with ``DataFrame.transform``."""
 
-from footfall.operators.buckets import bucket, bucket_spine, fill_buckets, origin_of
+from footfall.operators.buckets import bucket, bucket_spine, fill_buckets, ordered_series, origin_of, with_origin
 from footfall.operators.customers import customer_activity, visit_cycle
 from footfall.operators.daily import (
     cumulative_visitors,
@@ -47,7 +47,9 @@ __all__ = [
     "bucket",
     "bucket_spine",
     "fill_buckets",
+    "ordered_series",
     "origin_of",
+    "with_origin",
     "customer_activity",
     "visit_cycle",
     "cumulative_visitors",

@@ -101,3 +101,11 @@ def fill_buckets(series: DataFrame, width: int, counts=(), on: str = "time") ->
         else:
             cols.append(F.col(c))
     return filled.select(*cols)
+
+
+def ordered_series(series: DataFrame, on: str = "time") -> DataFrame:
+    """The series in ascending ``on``, as reports are delivered.
+
+    Sort once, right before a sink; every operator upstream is order-free.
+    """
+    return series.orderBy(on)
