@@ -11,9 +11,7 @@ from footfall.functions.buckets import bucket_start, on_closed_edge
 def origin_of(df: DataFrame, on: str) -> DataFrame:
     """The earliest value of ``on`` as a one-row, one-column DataFrame.
 
-    A global aggregate has exactly one row, so joining it to every row by
-    broadcast is safe at any scale; Spark reuses the input's shuffle for it
-    instead of evaluating the input twice.
+    Pass it as ``origin`` to put several series on one grid.
     """
     return df.agg(F.min(on).alias("_origin"))
 
@@ -23,13 +21,14 @@ def with_origin(df: DataFrame, on: str, origin, name: str = "_origin") -> DataFr
 
     ``origin`` may be None (the earliest ``on`` in ``df``), a number, a
     Column, or a one-row DataFrame such as ``origin_of(other, col)`` when
-    several series must share one grid.
+    several series must share one grid. A DataFrame origin becomes a scalar
+    subquery: Spark runs the one-row aggregate first, reusing the input's
+    shuffle, and projects the value once per row.
     """
     if origin is None:
         origin = origin_of(df, on)
     if isinstance(origin, DataFrame):
-        one = origin.select(F.col(origin.columns[0]).cast("long").alias(name))
-        return df.crossJoin(F.broadcast(one))
+        origin = origin.select(F.col(origin.columns[0]).cast("long")).scalar()
     if isinstance(origin, Column):
         return df.withColumn(name, origin.cast("long"))
     return df.withColumn(name, F.lit(int(origin)).cast("long"))

@@ -38,8 +38,7 @@ def customer_activity(visits: DataFrame, as_of=None, tiers=(1, 7, 14)) -> DataFr
     """
     last = visits.filter(F.col("stay_time") > 0).groupBy("mac").agg(F.max("in_time").alias("_last"))
     if as_of is None:
-        # One row: broadcasting it to every device is safe at any scale.
-        last = last.crossJoin(F.broadcast(visits.agg(F.max("in_time").alias("_as_of"))))
+        last = last.withColumn("_as_of", visits.agg(F.max("in_time")).scalar())
     else:
         last = last.withColumn("_as_of", F.lit(int(as_of)).cast("long"))
     idle = F.col("_as_of") - F.col("_last")
