@@ -22,10 +22,9 @@ DataFrame operations:
 A visit can no longer change once ``out_time + gap`` is below the current
 maximum minus ``lateness``: every later non-late ping is at least that
 recent. A minute ``[b, b + 60)`` is final once ``b + 60`` is at or below
-that bound. Every output and state folder is written per batch id and
-replaced if the batch is replayed, so a restart from the checkpoint loses
-and duplicates nothing. ``finish`` closes what is still open when the
-stream has ended.
+that bound. Every table is written per batch id and replaced if the batch
+is replayed, so a restart from the checkpoint loses and duplicates
+nothing. ``finish`` closes what is still open when the stream has ended.
 """
 
 from __future__ import annotations
@@ -43,9 +42,12 @@ from footfall.streaming.ingest import stream_probes, write_batch
 LATE = "tanzhen_id STRING, mac STRING, `time` BIGINT, received_at TIMESTAMP"
 VISITS = "mac STRING, in_time BIGINT, out_time BIGINT, stay_time BIGINT"
 FLOW = "`time` BIGINT, num BIGINT"
-_OPEN_VISITS = "mac STRING, in_time BIGINT, out_time BIGINT"
-_OPEN_PAIRS = "`time` BIGINT, mac STRING"
-_OPEN_SKETCHES = "`time` BIGINT, sketch BINARY"
+# Tables written per batch id. ``closed`` separates rows that are final
+# (emitted) from rows carried to the next batch as state.
+_PINGS = "tanzhen_id STRING, mac STRING, `time` BIGINT, received_at TIMESTAMP, late BOOLEAN"
+_VISIT_ROWS = "mac STRING, in_time BIGINT, out_time BIGINT, closed BOOLEAN"
+_PAIR_ROWS = "`time` BIGINT, mac STRING, closed BOOLEAN"
+_SKETCH_ROWS = "`time` BIGINT, sketch BINARY, closed BOOLEAN"
 _PROGRESS = "max_time BIGINT"
 _FINAL = "end"
 
@@ -82,10 +84,17 @@ def mark_late(pings: DataFrame, carried_max, lateness: int, arrival: str = "rece
 class ProbeSessions:
     """``foreachBatch`` body for live visits, foot traffic and late pings.
 
-    ``out_dir`` receives ``visits``, ``flow``, ``flow_approx`` and ``late``
-    (rows per batch id; ``outputs`` selects which are kept) and ``state``
-    (open visits, minutes and sketches and the running maximum, per batch
-    id).
+    Under ``out_dir``, per batch id: ``pings`` (the batch's pings with their
+    ``late`` flag), ``visits``, ``pairs`` (distinct devices per minute) and
+    ``sketches`` (one HLL sketch per minute), each with a ``closed`` flag,
+    and ``progress`` (the running maximum ping time). Rows with
+    ``closed = false`` are the state the next batch starts from. ``outputs``
+    selects which of ``visits``, ``flow``, ``flow_approx`` are kept; late
+    pings are always recorded.
+
+    Nothing is cached across a shuffle: each table is written once, so the
+    batch restarts from written rows if an executor is lost, and every
+    stage keeps Spark's adaptive partitioning.
     """
 
     OUTPUTS = ("visits", "flow", "flow_approx", "late")
@@ -112,45 +121,39 @@ class ProbeSessions:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    # -------------------------------------------------------------- state
-
-    def _state(self, spark: SparkSession, name: str, schema: str, batch_id) -> DataFrame:
-        return spark.read.schema(schema).parquet(self.path(f"state/{name}/batch={batch_id}"))
+    def _batch(self, spark: SparkSession, name: str, schema: str, batch_id) -> DataFrame:
+        return spark.read.schema(schema).parquet(self.path(f"{name}/batch={batch_id}"))
 
     def _carried_max(self, spark: SparkSession, batch_id: int):
         if batch_id == 0:
             return None
-        row = self._state(spark, "progress", _PROGRESS, batch_id - 1).first()
+        row = self._batch(spark, "progress", _PROGRESS, batch_id - 1).first()
         return None if row is None else row["max_time"]
 
     def _open(self, spark: SparkSession, name: str, schema: str, batch_id: int) -> DataFrame:
+        """Rows still open after the previous batch."""
         if batch_id == 0:
             return spark.createDataFrame([], schema)
-        return self._state(spark, name, schema, batch_id - 1)
+        return self._batch(spark, name, schema, batch_id - 1).filter(~F.col("closed"))
 
     # -------------------------------------------------------------- batches
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         carried = self._carried_max(spark, batch_id)
-        pings = clean_probes(batch, keep=("received_at",))
-        tagged = mark_late(pings, carried, self.lateness).persist()
-        try:
-            if "late" in self.outputs:
-                late = tagged.filter("late").select("tanzhen_id", "mac", "time", "received_at")
-                write_batch(late, self.path("late"), batch_id)
-            ok = tagged.filter(~F.col("late")).select("mac", "time")
-            batch_max = tagged.agg(F.max("time")).first()[0]
-            new_max = max([v for v in (carried, batch_max) if v is not None], default=None)
-            if "visits" in self.outputs:
-                self._visits(spark, ok, new_max, batch_id)
-            if "flow" in self.outputs:
-                self._flow(spark, ok, new_max, batch_id)
-            if "flow_approx" in self.outputs:
-                self._flow_approx(spark, ok, new_max, batch_id)
-            write_batch(spark.createDataFrame([(new_max,)], _PROGRESS), self.path("state/progress"), batch_id)
-        finally:
-            tagged.unpersist()
+        tagged = mark_late(clean_probes(batch, keep=("received_at",)), carried, self.lateness)
+        write_batch(tagged.select("tanzhen_id", "mac", "time", "received_at", "late"), self.path("pings"), batch_id)
+        pings = self._batch(spark, "pings", _PINGS, batch_id)
+        batch_max = pings.agg(F.max("time")).first()[0]
+        new_max = max([v for v in (carried, batch_max) if v is not None], default=None)
+        ok = pings.filter(~F.col("late")).select("mac", "time")
+        if "visits" in self.outputs:
+            self._visits(spark, ok, new_max, batch_id)
+        if "flow" in self.outputs:
+            self._flow(spark, ok, new_max, batch_id)
+        if "flow_approx" in self.outputs:
+            self._flow_approx(spark, ok, new_max, batch_id)
+        write_batch(spark.createDataFrame([(new_max,)], _PROGRESS), self.path("progress"), batch_id)
 
     def _bound(self, new_max):
         return None if new_max is None else new_max - self.lateness
@@ -159,86 +162,70 @@ class ProbeSessions:
         cells = ok.groupBy("mac", bucket_start("time", self.gap, 0).alias("_cell")).agg(
             F.min("time").alias("lo"), F.max("time").alias("hi")
         )
-        prior = self._open(spark, "visits", _OPEN_VISITS, batch_id).select(
+        prior = self._open(spark, "visits", _VISIT_ROWS, batch_id).select(
             "mac", F.col("in_time").alias("lo"), F.col("out_time").alias("hi")
         )
         merged = _sessionize_intervals(cells.select("mac", "lo", "hi").unionByName(prior), self.gap)
-        merged = merged.select("mac", "in_time", "out_time").persist()
-        try:
-            bound = self._bound(new_max)
-            final = (F.col("out_time") + F.lit(self.gap)) < F.lit(bound) if bound is not None else F.lit(False)
-            write_batch(
-                merged.filter(final).withColumn("stay_time", F.col("out_time") - F.col("in_time")),
-                self.path("visits"),
-                batch_id,
-            )
-            write_batch(merged.filter(~final), self.path("state/visits"), batch_id)
-        finally:
-            merged.unpersist()
-
-    def _minute_final(self, new_max):
+        bound = self._bound(new_max)
+        closed = (F.col("out_time") + F.lit(self.gap)) < F.lit(bound) if bound is not None else F.lit(False)
+        write_batch(merged.select("mac", "in_time", "out_time", closed.alias("closed")), self.path("visits"), batch_id)
+
+    def _minute_closed(self, new_max):
         bound = self._bound(new_max)
         return (F.col("time") + F.lit(self.width)) <= F.lit(bound) if bound is not None else F.lit(False)
 
     def _flow(self, spark, ok: DataFrame, new_max, batch_id) -> None:
         minute = bucket_start("time", self.width, 0).alias("time")
-        final = self._minute_final(new_max)
-
-        pairs = ok.select(minute, "mac").unionByName(self._open(spark, "pairs", _OPEN_PAIRS, batch_id)).distinct()
-        pairs = pairs.persist()
-        try:
-            closed = pairs.filter(final).groupBy("time").agg(F.count(F.lit(1)).alias("num"))
-            write_batch(closed, self.path("flow"), batch_id)
-            write_batch(pairs.filter(~final), self.path("state/pairs"), batch_id)
-        finally:
-            pairs.unpersist()
+        prior = self._open(spark, "pairs", _PAIR_ROWS, batch_id).select("time", "mac")
+        pairs = ok.select(minute, "mac").unionByName(prior).distinct()
+        write_batch(pairs.withColumn("closed", self._minute_closed(new_max)), self.path("pairs"), batch_id)
 
     def _flow_approx(self, spark, ok: DataFrame, new_max, batch_id) -> None:
         minute = bucket_start("time", self.width, 0).alias("time")
-        final = self._minute_final(new_max)
         sketches = ok.groupBy(minute).agg(F.hll_sketch_agg("mac", self.lg_k).alias("sketch"))
-        sketches = sketches.unionByName(self._open(spark, "sketches", _OPEN_SKETCHES, batch_id))
-        merged = sketches.groupBy("time").agg(F.hll_union_agg("sketch").alias("sketch")).persist()
-        try:
-            write_batch(
-                merged.filter(final).select("time", F.hll_sketch_estimate("sketch").alias("num")),
-                self.path("flow_approx"),
-                batch_id,
-            )
-            write_batch(merged.filter(~final), self.path("state/sketches"), batch_id)
-        finally:
-            merged.unpersist()
+        prior = self._open(spark, "sketches", _SKETCH_ROWS, batch_id).select("time", "sketch")
+        merged = sketches.unionByName(prior).groupBy("time").agg(F.hll_union_agg("sketch").alias("sketch"))
+        write_batch(merged.withColumn("closed", self._minute_closed(new_max)), self.path("sketches"), batch_id)
 
     # -------------------------------------------------------------- end of stream
 
     def finish(self, spark: SparkSession) -> None:
         """Close every open visit and minute after the stream has ended."""
         try:
-            progress = spark.read.parquet(self.path("state/progress"))
+            progress = spark.read.parquet(self.path("progress"))
         except AnalysisException:
             return
         last = progress.agg(F.max("batch")).first()[0]
         if last is None:
             return
-        if "visits" in self.outputs:
-            visits = self._state(spark, "visits", _OPEN_VISITS, last)
-            write_batch(
-                visits.withColumn("stay_time", F.col("out_time") - F.col("in_time")), self.path("visits"), _FINAL
-            )
-        if "flow" in self.outputs:
-            pairs = self._state(spark, "pairs", _OPEN_PAIRS, last)
-            write_batch(pairs.groupBy("time").agg(F.count(F.lit(1)).alias("num")), self.path("flow"), _FINAL)
-        if "flow_approx" in self.outputs:
-            sketches = self._state(spark, "sketches", _OPEN_SKETCHES, last)
-            write_batch(
-                sketches.select("time", F.hll_sketch_estimate("sketch").alias("num")), self.path("flow_approx"), _FINAL
-            )
+        for name, schema, wanted in (
+            ("visits", _VISIT_ROWS, "visits"),
+            ("pairs", _PAIR_ROWS, "flow"),
+            ("sketches", _SKETCH_ROWS, "flow_approx"),
+        ):
+            if wanted in self.outputs:
+                still_open = self._batch(spark, name, schema, last).filter(~F.col("closed"))
+                write_batch(still_open.withColumn("closed", F.lit(True)), self.path(name), _FINAL)
+
+    def _closed(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
+        cols = [c.strip().split(" ")[0].strip("`") for c in schema.split(",")]
+        return spark.read.schema(schema).parquet(self.path(name)).filter(F.col("closed")).select(*cols)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """Rows of one output: ``visits``, ``flow``, ``flow_approx`` or ``late``."""
-        schema = {"visits": VISITS, "flow": FLOW, "flow_approx": FLOW, "late": LATE}[name]
-        cols = [c.strip().split(" ")[0].strip("`") for c in schema.split(",")]
-        return spark.read.schema(schema).parquet(self.path(name)).select(*cols)
+        if name == "late":
+            late = spark.read.schema(_PINGS).parquet(self.path("pings")).filter(F.col("late"))
+            return late.select("tanzhen_id", "mac", "time", "received_at")
+        if name == "visits":
+            v = self._closed(spark, "visits", _VISIT_ROWS)
+            return v.select("mac", "in_time", "out_time", (F.col("out_time") - F.col("in_time")).alias("stay_time"))
+        if name == "flow":
+            pairs = self._closed(spark, "pairs", _PAIR_ROWS)
+            return pairs.groupBy("time").agg(F.count(F.lit(1)).alias("num"))
+        if name == "flow_approx":
+            sk = self._closed(spark, "sketches", _SKETCH_ROWS)
+            return sk.select("time", F.hll_sketch_estimate("sketch").alias("num"))
+        raise ValueError(f"unknown output: {name}")
 
 
 def run_probe_sessions(
