@@ -32,16 +32,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 from footfall.functions.buckets import bucket_start
 from footfall.operators.metrics import HLL_LG_K
 from footfall.operators.probes import clean_probes
 from footfall.streaming.ingest import stream_probes, write_batch
 
-LATE = "tanzhen_id STRING, mac STRING, `time` BIGINT, received_at TIMESTAMP"
-VISITS = "mac STRING, in_time BIGINT, out_time BIGINT, stay_time BIGINT"
-FLOW = "`time` BIGINT, num BIGINT"
 # Tables written per batch id. ``closed`` separates rows that are final
 # (emitted) from rows carried to the next batch as state.
 _PINGS = "tanzhen_id STRING, mac STRING, `time` BIGINT, received_at TIMESTAMP, late BOOLEAN"
