@@ -16,7 +16,7 @@ from footfall.operators.metrics import bounce_rate, departures, entries, entry_r
 from footfall.operators.buckets import origin_of
 from footfall.operators.probes import clean_probes, distinct_pings
 from footfall.operators.visits import build_visits, visits_from_log
-from footfall.plans.session import new_folder
+from footfall.plans.session import discard, new_folder
 from footfall.sources.readers import (
     JSON_READ_OPTIONS,
     read_probe_log,
@@ -49,14 +49,15 @@ def load_visit_file(spark: SparkSession, path, fmt: str = "json") -> DataFrame:
     return visits_from_log(raw)
 
 
-def collapsed_pings(spark: SparkSession, probe_path, fmt: str = "json") -> DataFrame:
-    """Distinct ``(mac, time)`` pings with repeat counts, written once to the work folder.
+def collapsed_pings(spark: SparkSession, probe_path, fmt: str = "json", path: str | None = None) -> DataFrame:
+    """Distinct ``(mac, time)`` pings with repeat counts, written once to ``path``.
 
     Visits and flow both derive from this table, so the raw log is parsed
     once; the written copy also cuts the lineage back to the raw scan.
+    ``path`` defaults to a new folder under the work folder.
     """
     dp = distinct_pings(clean_probes(load_probes(spark, probe_path, fmt)))
-    path = new_folder(spark, "pings")
+    path = path or new_folder(spark, "pings")
     dp.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -90,8 +91,11 @@ def _entry_rate_of(visits: DataFrame, pings: DataFrame, width: int) -> DataFrame
 
 def entry_rate_job(spark: SparkSession, probe_path, out_dir: str, fmt: str = "json", width: int = 60):
     """Entries per minute and their share of measured flow, on one origin, as JSON lines."""
-    pings = collapsed_pings(spark, probe_path, fmt)
-    return _write_series(_entry_rate_of(build_visits(pings), pings, width), out_dir, schemas.ENTRY_RATE)
+    scratch = new_folder(spark, "pings")
+    pings = collapsed_pings(spark, probe_path, fmt, scratch)
+    written = _write_series(_entry_rate_of(build_visits(pings), pings, width), out_dir, schemas.ENTRY_RATE)
+    discard(spark, scratch)
+    return written
 
 
 def bounce_rate_job(spark: SparkSession, visit_path, out_dir: str, fmt: str = "json", width: int = 300):
@@ -120,11 +124,13 @@ def run_pipeline(spark: SparkSession, probe_path, out_dir: str, fmt: str = "json
     visit-based reports read that copy, so each stage restarts from a
     durable table rather than from the raw log. Entry rate joins the
     written foot-traffic series, which lies on the same grid (the earliest
-    ping is the earliest arrival).
+    ping is the earliest arrival). The intermediates are deleted once every
+    report is written.
     """
     root = out_dir.rstrip("/")
-    pings = collapsed_pings(spark, probe_path, fmt)
-    kept = new_folder(spark, "visits")
+    scratch = new_folder(spark, "pipeline")
+    pings = collapsed_pings(spark, probe_path, fmt, f"{scratch}/pings")
+    kept = f"{scratch}/visits"
     build_visits(pings).write.mode("overwrite").parquet(kept)
     visits = spark.read.schema(schemas.VISITS).parquet(kept)
     _write_visits(visits, f"{root}/visits")
@@ -133,4 +139,6 @@ def run_pipeline(spark: SparkSession, probe_path, out_dir: str, fmt: str = "json
     _write_series(rates, f"{root}/entry_rate", schemas.ENTRY_RATE)
     _write_series(bounce_rate(visits), f"{root}/bounce_rate", schemas.BOUNCE)
     _write_series(departures(visits), f"{root}/departures", schemas.SERIES)
-    return _write_series(daily_summary(visits), f"{root}/daily_summary", schemas.DAILY_SUMMARY)
+    daily = _write_series(daily_summary(visits), f"{root}/daily_summary", schemas.DAILY_SUMMARY)
+    discard(spark, scratch)
+    return daily
