@@ -133,3 +133,29 @@ def test_probe_ingest_restart_without_loss_or_duplicates(spark, tmp_path, golden
     assert got.filter(F.col("event_time") != F.timestamp_seconds("time")).count() == 0
     expected = ops.clean_probes(read_probes(spark, str(src)))
     assert sorted(got.drop("event_time").collect()) == sorted(expected.collect())
+
+
+def test_command_line_daily_report(spark, tmp_path):
+    from footfall.__main__ import main
+
+    # Made-up visit file with a quoted, a bare and a broken record.
+    vis = tmp_path / "visits.json"
+    vis.write_text(
+        '{"mac":"m","in_time":"100","out_time":"400","stay_time":"300"}\n'
+        '{"mac":"n","in_time":200,"out_time":200,"stay_time":0}\n'
+        '{"mac":"o","in_time":"xxxxxx","out_time":"5","stay_time":"5"}\n'
+    )
+    out = tmp_path / "daily"
+    main(["daily", str(vis), str(out)])
+    rows = [json.loads(x) for f in sorted(os.listdir(out)) if f.startswith("part-") for x in open(out / f)]
+    assert rows == [
+        {
+            "time": 100,
+            "jump_out_rate": 0.5,
+            "deep_in_rate": 0.0,
+            "avg_stay_time": 150,
+            "new_num": 1,
+            "old_num": 0,
+            "customer_num": 2,
+        }
+    ]
