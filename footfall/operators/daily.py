@@ -1,10 +1,10 @@
 """Daily report: unique visitors, dwell, bounce and deep-visit rates, new and
 returning customers, cumulative visitors and the seven-column summary.
 
-The original report ran five queries per day and recomputed the cumulative
-distinct count from the start every day. Here each measure is one aggregate
-over all days: conditional counts by day, a first-seen day per device, and
-a join onto a spine of days.
+Each measure is one aggregate over all days, however many days there are:
+conditional counts by day, a first-seen day per device (so cumulative
+distinct counts are a running sum, not a recount from the start for every
+day), and a join onto a spine of days.
 """
 
 from __future__ import annotations

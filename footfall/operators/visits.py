@@ -73,9 +73,9 @@ def build_visits(
     before a gap of more than ``gap`` seconds; a gap of exactly ``gap`` does
     not split and a lone ping gives a zero-length visit.
 
-    ``boundaries="chained"`` reproduces the original extraction loop: a
-    visit ends at the next visit's first ping, a device's last ping never
-    opens a visit, and a device with one ping row yields nothing.
+    ``boundaries="chained"`` chains visits instead: a visit ends at the
+    next visit's first ping, a device's last ping never opens a visit, and
+    a device with one ping row yields nothing.
 
     ``min_device_pings`` drops devices with fewer ping rows (repeats and all
     probes counted).

@@ -210,7 +210,7 @@ CUSTOMER_ACTIVITY_FROM_PROBES_SQL = _with(_PROBE_VISITS) + _CUSTOMER_ACTIVITY
 
 VISIT_CYCLE_FROM_PROBES_SQL = _with(_PROBE_VISITS) + _VISIT_CYCLE
 
-REFERENCE_LOGIC_DAILY_SUMMARY_SQL = _with(
+CHAINED_CLOSED_DAILY_SUMMARY_SQL = _with(
     _CHAINED.replace("\nvisits AS (", "\nchain AS ("),
     "visits AS (SELECT mac, in_time, out_time, out_time - in_time AS stay_time FROM chain)",
 ) + "," + _daily_summary("both").lstrip("\n")

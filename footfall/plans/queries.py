@@ -102,8 +102,8 @@ def visit_cycle_from_probes(spark: SparkSession, folder: str) -> DataFrame:
     return customers.visit_cycle(_probe_visits(spark, folder))
 
 
-def reference_logic_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily report with chained visit boundaries and days closed at both ends."""
+def chained_closed_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily report over chained visits, with days closed at both ends."""
     return daily.daily_summary(_probe_visits(spark, folder, boundaries="chained"), closed="both")
 
 

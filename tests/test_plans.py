@@ -18,7 +18,7 @@ REPORTS = [
     q.entries_per_minute,
     q.bounce_rate_job,
     q.daily_summary_job,
-    q.reference_logic_daily_summary,
+    q.chained_closed_daily_summary,
     q.customer_activity_from_probes,
     q.probe_health,
 ]
