@@ -8,6 +8,8 @@ back from the written folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall import schemas
@@ -133,12 +135,20 @@ def run_pipeline(spark: SparkSession, probe_path, out_dir: str, fmt: str = "json
     kept = f"{scratch}/visits"
     build_visits(pings).write.mode("overwrite").parquet(kept)
     visits = spark.read.schema(schemas.VISITS).parquet(kept)
-    _write_visits(visits, f"{root}/visits")
-    flow = _write_series(people_flow(pings), f"{root}/people_flow", schemas.SERIES)
+    # The reports are independent Spark jobs over the same two tables;
+    # submitted together, their small stages share the executors instead of
+    # waiting on one another.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        written = [
+            pool.submit(_write_visits, visits, f"{root}/visits"),
+            pool.submit(_write_series, people_flow(pings), f"{root}/people_flow", schemas.SERIES),
+            pool.submit(_write_series, bounce_rate(visits), f"{root}/bounce_rate", schemas.BOUNCE),
+            pool.submit(_write_series, departures(visits), f"{root}/departures", schemas.SERIES),
+            pool.submit(_write_series, daily_summary(visits), f"{root}/daily_summary", schemas.DAILY_SUMMARY),
+        ]
+        results = [w.result() for w in written]
+    flow, daily = results[1], results[4]
     rates = entry_rate(entries(visits, 60, origin_of(visits, "in_time")), flow)
     _write_series(rates, f"{root}/entry_rate", schemas.ENTRY_RATE)
-    _write_series(bounce_rate(visits), f"{root}/bounce_rate", schemas.BOUNCE)
-    _write_series(departures(visits), f"{root}/departures", schemas.SERIES)
-    daily = _write_series(daily_summary(visits), f"{root}/daily_summary", schemas.DAILY_SUMMARY)
     discard(spark, scratch)
     return daily
