@@ -159,3 +159,31 @@ def test_command_line_daily_report(spark, tmp_path):
             "customer_num": 2,
         }
     ]
+
+
+def test_pipeline_writes_six_reports(spark, tmp_path, golden_files):
+    from footfall.plans.jobs import REPORTS, run_pipeline
+
+    src, first, rest = golden_files
+    _write_lines(src / "log.json", first + rest, 1_700_000_000)
+    out = tmp_path / "reports"
+    daily = run_pipeline(spark, str(src), str(out), fmt="json")
+    assert sorted(os.listdir(out)) == sorted(REPORTS)
+    batch = spark.createDataFrame([(m, T0 + t) for m, ts in PINGS.items() for t in ts], "mac string, time bigint")
+    visits = ops.build_visits(batch)
+    expected = {
+        "visits": (visits, schemas.VISITS),
+        "people_flow": (ops.people_flow(batch), schemas.SERIES),
+        "entry_rate": (ops.entry_rate_from(visits, batch), schemas.ENTRY_RATE),
+        "bounce_rate": (ops.bounce_rate(visits), schemas.BOUNCE),
+        "departures": (ops.departures(visits), schemas.SERIES),
+        "daily_summary": (ops.daily_summary(visits), schemas.DAILY_SUMMARY),
+    }
+    for name, (df, schema) in expected.items():
+        got = read_jsonl(spark, str(out / name), schema)
+        assert sorted(got.collect()) == sorted(df.collect()), name
+        if name != "visits":
+            parts = [f for f in os.listdir(out / name) if f.startswith("part-")]
+            times = [json.loads(x)["time"] for x in open(out / name / parts[0])]
+            assert len(parts) == 1 and times == sorted(times), name
+    assert sorted(daily.collect()) == sorted(expected["daily_summary"][0].collect())
