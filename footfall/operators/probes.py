@@ -22,15 +22,22 @@ def clean_probes(raw: DataFrame, keep=()) -> DataFrame:
     Repeated rows are kept. ``tanzhen_id`` and ``mac`` are as given;
     columns named in ``keep`` (such as the arrival time) are carried along.
     """
-    typed = raw.select(
+    with_mac = raw.filter(_has_mac())
+    # The time is parsed once per row: a one-element explode keeps the
+    # "parsed time is not null" filter above the parse instead of letting
+    # the optimizer repeat the parse below it. The mac test stays a plain
+    # filter, so it still reaches the Parquet scan.
+    timed = with_mac.select(
+        "tanzhen_id", "mac", "rssi", "range", *keep, F.explode(F.array(whole_number("time"))).alias("time")
+    )
+    return timed.filter(F.col("time").isNotNull()).select(
         F.col("tanzhen_id"),
         F.col("mac"),
-        whole_number("time").alias("time"),
+        F.col("time"),
         int32("rssi").alias("rssi"),
         int32("range").alias("range"),
         *[F.col(c) for c in keep],
     )
-    return typed.filter(_has_mac() & F.col("time").isNotNull())
 
 
 def probe_quarantine(raw: DataFrame) -> DataFrame:

@@ -98,12 +98,12 @@ def parse_upload_lines(lines: DataFrame) -> DataFrame:
     rec = F.from_json(F.col("line"), _UPLOAD_RECORD, opts)
     trimmed = F.trim(F.col("line"), F.lit(" \t\r\n"))
     shaped = trimmed.startswith("{") & trimmed.endswith("}")
-    return lines.select(
-        "*",
-        rec.alias("_rec"),
-    ).select(
+    # Parse once per line: the one-element explode keeps later filters on
+    # the parsed fields above the parse instead of repeating it below them.
+    parsed = lines.select("*", shaped.alias("_shaped"), F.explode(F.array(rec)).alias("_rec"))
+    return parsed.select(
         *lines.columns,
-        (F.col("_rec").isNotNull() & F.col("_rec._bad_record").isNull() & F.coalesce(shaped, F.lit(False))).alias(
+        (F.col("_rec").isNotNull() & F.col("_rec._bad_record").isNull() & F.coalesce("_shaped", F.lit(False))).alias(
             "is_object"
         ),
         *[F.col(f"_rec.{f.name}").alias(f.name) for f in schemas.RAW_PROBES.fields],
