@@ -226,7 +226,7 @@ def upload_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def visits_from_uploads(spark: SparkSession, folder: str) -> DataFrame:
     pings = uploads.upload_pings(read_upload_lines(spark, upload_lines_path(folder)))
-    return visits.build_visits(probes.distinct_pings(pings.select("mac", "time")))
+    return visits.build_visits(pings.select("mac", "time"))
 
 
 # ------------------------------------------------------------------ jobs
