@@ -196,3 +196,16 @@ def test_bucket_before_origin(spark):
     df = spark.createDataFrame([(-1,), (0,), (59,), (60,)], "t long")
     got = [r[0] for r in ops.bucket(df, "t", 60, origin=0).select("time").collect()]
     assert got == [-60, 0, 0, 60]
+
+
+def test_spine_over_many_chunks(spark):
+    # 10,001 buckets span three generation chunks; every bucket appears once.
+    bounds = spark.createDataFrame([(-3600, -3600 + 60 * 10000)], "lo long, hi long")
+    times = sorted(r.time for r in ops.bucket_spine(bounds, 60).collect())
+    assert times == list(range(-3600, -3600 + 60 * 10001, 60))
+
+
+def test_fill_buckets_counts_and_nulls(spark):
+    series = spark.createDataFrame([(0, 2, 0.5), (180, 1, None)], "time long, num long, rate double")
+    got = sorted(tuple(r) for r in ops.fill_buckets(series, 60, counts=("num",)).collect())
+    assert got == [(0, 2, 0.5), (60, 0, None), (120, 0, None), (180, 1, None)]
