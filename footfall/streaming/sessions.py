@@ -11,10 +11,11 @@ side output for what it drops. The stream therefore runs through
 ``foreachBatch``, and each micro-batch is a set of ordinary distributed
 DataFrame operations:
 
-* the running maximum before each ping is a prefix maximum over arrival
-  time, computed per arrival second (a window within each second, and one
-  over the seconds of the batch, whose count is bounded by the batch's
-  duration) and seeded with the maximum carried from earlier batches;
+* the running maximum before each ping is a prefix maximum over distinct
+  arrival instants (a window within each arrival second, and one over the
+  seconds of the batch, whose count is bounded by the batch's duration),
+  seeded with the maximum carried from earlier batches and joined back to
+  the pings by instant;
 * open visits and open minutes are the state. Each batch merges its pings
   into them, emits what can no longer change and writes the rest as the
   state of that batch id.
@@ -63,19 +64,29 @@ def _sessionize_intervals(intervals: DataFrame, gap: int) -> DataFrame:
 def mark_late(pings: DataFrame, carried_max, lateness: int, arrival: str = "received_at") -> DataFrame:
     """Add ``late``: the ping is more than ``lateness`` s below the largest
     ping time received strictly before it (including ``carried_max``, the
-    largest time of earlier batches, or null)."""
-    us = F.unix_micros(F.col(arrival))
-    p = pings.withColumn("_us", us).withColumn("_sec", F.floor(F.col("_us") / F.lit(1_000_000)))
-    per_sec = p.groupBy("_sec").agg(F.max("time").alias("_sec_max"))
-    before_sec = per_sec.select(
-        "_sec",
-        F.max("_sec_max").over(Window.orderBy("_sec").rowsBetween(Window.unboundedPreceding, -1)).alias("_before_sec"),
+    largest time of earlier batches, or null).
+
+    The prefix maximum runs over distinct arrival instants, not over rows:
+    pings are first reduced to the largest time per instant (map-side), the
+    instants are ordered within each arrival second, the seconds are ordered
+    across the batch (one row each), and the result is joined back to the
+    pings by instant. A burst of rows sharing one arrival instant costs one
+    row in the ordering.
+    """
+    p = pings.withColumn("_us", F.unix_micros(F.col(arrival)))
+    per_us = p.groupBy("_us").agg(F.max("time").alias("_us_max"))
+    per_us = per_us.withColumn("_sec", F.floor(F.col("_us") / F.lit(1_000_000)))
+    earlier_in_sec = Window.partitionBy("_sec").orderBy("_us").rowsBetween(Window.unboundedPreceding, -1)
+    per_us = per_us.withColumn("_within", F.max("_us_max").over(earlier_in_sec))
+    per_sec = per_us.groupBy("_sec").agg(F.max("_us_max").alias("_sec_max"))
+    earlier_secs = Window.orderBy("_sec").rowsBetween(Window.unboundedPreceding, -1)
+    before_sec = per_sec.select("_sec", F.max("_sec_max").over(earlier_secs).alias("_before_sec"))
+    before = per_us.join(before_sec, "_sec").select(
+        "_us",
+        F.greatest(F.lit(carried_max).cast("long"), F.col("_before_sec"), F.col("_within")).alias("_before"),
     )
-    within = Window.partitionBy("_sec").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
-    p = p.withColumn("_within", F.max("time").over(within)).join(before_sec, "_sec")
-    before = F.greatest(F.lit(carried_max).cast("long"), F.col("_before_sec"), F.col("_within"))
-    late = F.coalesce(F.col("time") < before - F.lit(lateness), F.lit(False))
-    return p.withColumn("late", late).drop("_us", "_sec", "_within", "_before_sec")
+    late = F.coalesce(F.col("time") < F.col("_before") - F.lit(lateness), F.lit(False))
+    return p.join(before, "_us").withColumn("late", late).drop("_us", "_before")
 
 
 class ProbeSessions:
