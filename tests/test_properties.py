@@ -138,3 +138,37 @@ def test_measured_entry_rate_at_most_one(spark, rows):
     pings = frame(spark, rows)
     rates = [r.in_rate for r in ops.entry_rate_from(ops.build_visits(pings), pings).collect()]
     assert all(x is not None and x <= 1.0 for x in rates)
+
+
+visits_strategy = st.lists(
+    st.tuples(
+        st.sampled_from(["a", "b", "c"]),
+        st.integers(min_value=-400, max_value=2000),
+        st.sampled_from([0, 1, 180, 181, 1199, 1200]),
+    ),
+    min_size=1,
+    max_size=40,
+)
+
+
+def brute_closed_both(rows, width):
+    origin = min(t for _, t, _ in rows)
+    visits = defaultdict(int)
+    jumps = defaultdict(int)
+    for _, t, stay in set(rows):
+        b = origin + width * ((t - origin) // width)
+        buckets = [b] + ([b - width] if t > origin and (t - origin) % width == 0 else [])
+        for x in buckets:
+            visits[x] += 1
+            jumps[x] += stay <= 180
+    return sorted((x, jumps[x], visits[x]) for x in visits)
+
+
+@SETTINGS
+@given(rows=visits_strategy)
+def test_closed_both_bounce_matches_brute_force(spark, rows):
+    df = spark.createDataFrame(
+        [(m, t, t + s, s) for m, t, s in rows], "mac string, in_time bigint, out_time bigint, stay_time bigint"
+    ).dropDuplicates()
+    got = sorted((r.time, r.jump_num, r.visit_num) for r in ops.bounce_rate(df, width=60, closed="both").collect())
+    assert got == brute_closed_both(rows, 60)
