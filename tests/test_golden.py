@@ -209,3 +209,23 @@ def test_fill_buckets_counts_and_nulls(spark):
     series = spark.createDataFrame([(0, 2, 0.5), (180, 1, None)], "time long, num long, rate double")
     got = sorted(tuple(r) for r in ops.fill_buckets(series, 60, counts=("num",)).collect())
     assert got == [(0, 2, 0.5), (60, 0, None), (120, 0, None), (180, 1, None)]
+
+
+def test_activity_tier_boundaries(spark):
+    day = 86400
+    # One entered visit per made-up device, ending the given whole days before the latest arrival.
+    idle = {"d0": 0, "d1": 1, "d2": 2, "d7": 7, "d8": 8, "d14": 14, "d15": 15}
+    rows = [(m, 100 * day - d * day - (1 if d else 0), 100 * day - d * day + 10, 10 + (1 if d else 0)) for m, d in idle.items()]
+    rows.append(("latest", 100 * day, 100 * day, 0))
+    visits = spark.createDataFrame(rows, "mac string, in_time bigint, out_time bigint, stay_time bigint")
+    got = {r.mac: (r.idle_days, r.tier) for r in ops.customer_activity(visits).collect()}
+    assert "latest" not in got
+    assert got == {
+        "d0": (0, "high"),
+        "d1": (1, "high"),
+        "d2": (2, "medium"),
+        "d7": (7, "medium"),
+        "d8": (8, "low"),
+        "d14": (14, "low"),
+        "d15": (15, "dormant"),
+    }
