@@ -87,7 +87,10 @@ def people_flow_job(spark: SparkSession, probe_path, out_dir: str, fmt: str = "j
 
 
 def _entry_rate_of(visits: DataFrame, pings: DataFrame, width: int) -> DataFrame:
-    origin = origin_of(visits, "in_time")
+    # Every ping opens or extends a visit, so the earliest arrival is the
+    # earliest ping: taking it from the (written) pings avoids building the
+    # visits a second time just for their minimum.
+    origin = origin_of(pings, "time")
     return entry_rate(entries(visits, width, origin), people_flow(pings, width, origin))
 
 
