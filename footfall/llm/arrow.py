@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 3 << 20
 
 
 def text_slices(
@@ -44,3 +44,27 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
     return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
+
+
+def find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of ``values`` that are among ``wanted``, and where each stands there.
+
+    Both hold unsigned 64-bit integers; ``wanted`` is sorted and unique. A
+    small table of hashes rules most values out before the exact search.
+    """
+    if not len(wanted):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    mix, shift = np.uint64(0x9E3779B97F4A7C15), np.uint64(42)
+    seen = np.zeros(1 << 22, bool)
+    seen[(wanted * mix) >> shift] = True
+    at = np.flatnonzero(seen[(values * mix) >> shift])
+    slot = np.searchsorted(wanted, values[at])
+    slot[slot == len(wanted)] = 0
+    hit = wanted[slot] == values[at]
+    return at[hit], slot[hit]
+
+
+def repeated_values(values: np.ndarray) -> np.ndarray:
+    """The values that occur twice or more, sorted, each once."""
+    ordered = np.sort(values)
+    return np.unique(ordered[1:][ordered[1:] == ordered[:-1]])

@@ -147,14 +147,13 @@ def _fill(state: DataFrame, max_copies: int) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The documents of a mix, each as often as ``plan`` takes it, by finish time.
+    """The documents of a mix, each as often as ``plan`` takes it.
 
-    ``plan`` comes from ``mix`` over the same rows; ``doc_id`` must be unique.
-    Returns the columns of ``docs``.
+    ``plan`` comes from ``mix`` over the same rows. Returns the columns of
+    ``docs``. Rows that share a ``doc_id`` are each taken as often as the
+    most frequent of them.
     """
-    taken = plan.where("copies > 0").select(
-        F.col("doc_id").alias("_id"), F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"), "finish", "source_size", "target"
-    )
-    ends = F.col("finish") + (F.col("_copy") - 1) * F.col("source_size") / F.col("target")
-    joined = docs.join(taken, docs["doc_id"] == taken["_id"])
-    return joined.withColumn("_ends", ends).repartitionByRange("_ends").sortWithinPartitions("_ends").select(*docs.columns)
+    taken = plan.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    taken = taken.withColumnRenamed("doc_id", "_id")
+    joined = docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"]))
+    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)

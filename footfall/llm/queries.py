@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import language, mixing, packing, simhash
+from footfall.llm import language, line_quality, mixing, neighbours, packing, repeats, secret_scan, simhash, token_totals
 from footfall.llm.storage import scratch
+from footfall.plans.session import new_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -41,7 +42,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     with scratch(spark) as space:
         plan = mixing.mix(table(spark, folder, "documents"), space)
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return plan.select("doc_id", "size", "source_size", "target", taken)
+    return plan.orderBy("finish").select("doc_id", "size", "source_size", "target", taken)
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,3 +52,51 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit(docs.where(~held_out))
     found = language.identify(docs.select("doc_id", "text", held_out.alias("held_out")), model)
     return found.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Word and line counts of every document, and whether its share of content lines keeps it."""
+    docs = table(spark, folder, "documents")
+    labeller = line_quality.train(docs, table(spark, folder, "labels"))
+    return line_quality.judge(docs, labeller)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds what looks like a password, key or token."""
+    found = secret_scan.scan(table(spark, folder, "documents").select("doc_id", "text"))
+    general = [rule.kind for rule in secret_scan.RULES[:3]]
+    base = F.filter("secrets", lambda s: s["kind"].isin(general))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in general],
+        F.sha2(secret_scan.written(base), 256).alias("base_sha256"),
+        secret_scan.written(F.col("secrets")).alias("spans"),
+    )
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document once strings of 100 bytes that start earlier too are removed."""
+    left = repeats.without_repeats(table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    with scratch(spark) as space:
+        return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, space)
+
+
+def corpus_token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Token totals of all documents, after those whose text occurs before have been withdrawn."""
+    ledger = new_folder(spark, "token-totals")
+    with scratch(spark) as space:
+        documents = space.keep(token_totals.counted(table(spark, folder, "documents"), tokenizer_path()), "counted")
+        token_totals.commit(ledger, "load", token_totals.changes(added=documents))
+        copies = token_totals.later_copies(documents)
+        token_totals.commit(ledger, "copies", token_totals.changes(withdrawn=copies))
+        space.drop("counted")
+    return token_totals.totals(spark, ledger)

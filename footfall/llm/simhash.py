@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrow import text_slices
+from footfall.llm.arrow import find, repeated_values, text_slices
 from footfall.llm.components import connected_components
 from footfall.llm.storage import Scratch
 
@@ -142,23 +142,14 @@ def meet(prints: np.ndarray, left: np.ndarray, bits: int, parts: int = 1, part:
                 blocks.append((variants[row, column], block[row]))
             else:
                 blocks.append((variants.ravel(), (block, len(masks))))
-    ordered = np.sort(np.concatenate([v for v, _ in blocks]))
-    shared = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    del ordered
-    none = np.empty(0, np.uint64)
+    shared = repeated_values(np.concatenate([v for v, _ in blocks]))
     if not len(shared):
-        return none, none
-    # A small table of hashes rules out most variants before the exact search.
-    seen = np.zeros(1 << 22, bool)
-    seen[(shared * mix) >> np.uint64(42)] = True
+        return np.empty(0, np.uint64), np.empty(0, np.uint64)
     slots, owners = [], []
     for variants, owner in blocks:
-        at = np.flatnonzero(seen[(variants * mix) >> np.uint64(42)])
-        slot = np.searchsorted(shared, variants[at])
-        slot[slot == len(shared)] = 0
-        hit = shared[slot] == variants[at]
-        slots.append(slot[hit])
-        owners.append(owner[at[hit]] if isinstance(owner, np.ndarray) else owner[0][at[hit] // owner[1]])
+        at, slot = find(variants, shared)
+        slots.append(slot)
+        owners.append(owner[at] if isinstance(owner, np.ndarray) else owner[0][at // owner[1]])
     slot, owner = np.concatenate(slots), np.concatenate(owners)
     first = np.full(len(shared), len(prints))
     np.minimum.at(first, slot, owner)

@@ -64,7 +64,7 @@ class WordTokenizer:
         )
         rest = pc.replace_substring_regex(lower.filter(pc.invert(plain)), pattern=PIECES, replacement=rf"\1{END}")
         marked = pc.replace_with_mask(marked, pc.invert(plain), rest)
-        ids = np.array(self.fast.encode_ordinary("\n".join(marked.to_pylist()) + "\n"), np.uint32)
+        ids = self.fast.encode_to_numpy("\n".join(marked.to_pylist()) + "\n")
         ends = np.flatnonzero(ids == self.newline)
         ids_usual = np.delete(ids, ends)
         lengths[~unusual] = np.diff(ends, prepend=-1)[: len(usual)] - 1
