@@ -31,6 +31,9 @@ PART_BYTES = 6 << 20
 # names a part only if a suffix has no other.
 CROWDED_SHARE = 1e-4
 NO_ID = (1 << 63) - 1
+CODEC = pa.Codec("zstd", compression_level=3)
+# Suffixes that are hashed at a time.
+BLOCK = 1 << 20
 
 SPANS = "part int, docs binary, starts binary, sizes binary, which binary, lengths binary, data binary"
 
@@ -78,8 +81,11 @@ def cut_spans(
     return text[first], position[first], np.diff(first, append=len(digit)), digit[first]
 
 
-def crowded_digits(docs: DataFrame, depth: int = DEPTH) -> np.ndarray:
-    """First digits behind more than ``CROWDED_SHARE`` of all spans; there are at most its inverse."""
+def crowded_digits(docs: DataFrame, size: int, depth: int = DEPTH) -> np.ndarray:
+    """First digits behind more than ``CROWDED_SHARE`` of the spans of ``size`` bytes of text.
+
+    There are at most its inverse of them.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_slices(batches):
@@ -88,25 +94,23 @@ def crowded_digits(docs: DataFrame, depth: int = DEPTH) -> np.ndarray:
             # What is crowded overall is crowded in some slice as well.
             often = counts > max(1, CROWDED_SHARE * len(digit))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(values[often], 0).view(np.int64)), pa.array(np.append(counts[often], len(digit)))],
-                names=["digit", "n"],
+                [pa.array(values[often].view(np.int64)), pa.array(counts[often])], names=["digit", "n"]
             )
 
+    # A span starts after half a depth or so.
+    limit = CROWDED_SHARE * size / (depth / 2)
     found = docs.select("text").mapInArrow(count, "digit bigint, n bigint").groupBy("digit").agg(F.sum("n").alias("n"))
-    total = found.where("digit = 0").first()
-    if total is None:
-        return np.empty(0, np.uint64)
-    crowded = found.where((F.col("digit") != 0) & (F.col("n") > CROWDED_SHARE * total["n"])).select("digit").toPandas()
+    crowded = found.where(F.col("n") > max(limit, 2)).select("digit").toPandas()
     return np.sort(crowded["digit"].to_numpy(np.int64).view(np.uint64))
 
 
 def _pack(values: np.ndarray) -> bytes:
-    return pa.compress(np.ascontiguousarray(values).tobytes(), "zstd", asbytes=True) if len(values) else b""
+    return CODEC.compress(np.ascontiguousarray(values).tobytes(), asbytes=True) if len(values) else b""
 
 
 def _unpack(data: bytes, count: int, kind: type) -> np.ndarray:
     size = count * np.dtype(kind).itemsize
-    return np.frombuffer(pa.decompress(data, size, "zstd", asbytes=True) if size else b"", kind)
+    return np.frombuffer(CODEC.decompress(data, size, asbytes=True) if size else b"", kind)
 
 
 def removals(docs: DataFrame, parts: int, crowded: np.ndarray, depth: int = DEPTH) -> DataFrame:
@@ -185,18 +189,25 @@ def later_ranges(
     text = np.frombuffer(b"".join([pieces[c] for c in code[kept].tolist()]), np.uint8)
     lengths = sizes[kept] + depth - 1
     at = spread(np.cumsum(lengths) - lengths, sizes[kept])
-    span = np.repeat(kept, sizes[kept])
-    start = starts[span] + spread(np.zeros(len(kept), np.int64), sizes[kept])
-    hashes = suffix_hashes(text, depth)[at]
+    hashes = np.empty(len(at), np.uint64)
+    for i in range(0, len(text), BLOCK):
+        a, b = np.searchsorted(at, (i, i + BLOCK))
+        if b > a:
+            hashes[a:b] = suffix_hashes(text[i : i + BLOCK + depth - 1], depth)[at[a:b] - i]
     chosen = np.sort(find(hashes, repeated_values(hashes))[0])
-    group, member = equal_suffixes(text, at[chosen], depth)
+    del hashes
+    # From here on only the suffixes that seem to occur again.
+    at = at[chosen]
+    before = np.cumsum(sizes[kept]) - sizes[kept]
+    place = np.searchsorted(before, chosen, side="right") - 1
+    span, start = kept[place], starts[kept[place]] + chosen - before[place]
+    group, member = equal_suffixes(text, at, depth)
     if len(member):
         lead = np.full(group.max() + 1, len(at))
-        np.minimum.at(lead, group, chosen[member])
-        later = chosen[member][chosen[member] != lead[group]]
-        later.sort()
+        np.minimum.at(lead, group, member)
+        later = np.sort(member[member != lead[group]])
         # Suffixes in a row give one range.
-        new = np.append(True, (np.diff(later) != 1) | (np.diff(span[later]) != 0))[: len(later)]
+        new = np.append(True, (np.diff(start[later]) != 1) | (np.diff(span[later]) != 0))[: len(later)]
         a, b = later[new], later[np.append(new[1:], True)[: len(later)]]
         ranges.append((docs[span[a]], start[a], start[b] + depth))
     return tuple(np.concatenate(c) for c in zip(*ranges))
@@ -216,7 +227,8 @@ def suffix_hashes(text: np.ndarray, depth: int) -> np.ndarray:
         if 2 * have > depth:
             return out
         hashes = hashes[:-have] * power + hashes[have:]
-        power = power * power
+        with np.errstate(over="ignore"):
+            power = power * power
         have *= 2
 
 
@@ -252,7 +264,7 @@ def without_repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = removals(docs, int(size // PART_BYTES) + 1, crowded_digits(docs, depth), depth)
+    ranges = removals(docs, int(size // PART_BYTES) + 1, crowded_digits(docs, size, depth), depth)
     listed = ranges.groupBy("doc_id").agg(
         F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")
     ).withColumnRenamed("doc_id", "_id")
