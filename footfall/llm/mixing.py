@@ -84,7 +84,7 @@ def mix(
     )
     place = F.xxhash64(F.lit(seed), "doc_id")
     queued = (
-        sizes.join(sources, sizes["source"].eqNullSafe(sources["source"]))
+        sizes.join(F.broadcast(sources), sizes["source"].eqNullSafe(sources["source"]))
         .select("doc_id", "size", "source_no", "source_size", "target", place.alias("place"))
         .withColumn("part", F.shiftrightunsigned("place", 64 - QUEUE_BITS))
     )
@@ -132,7 +132,9 @@ def _fill(state: DataFrame, max_copies: int) -> DataFrame:
     taken = state.groupBy("source_no").agg(
         F.sum(F.col("size") * F.col("copies")).alias("taken"), F.min("copies").alias("fewest")
     )
-    open_ = state.join(taken, "source_no").withColumn("gap", F.col("target") - F.col("taken"))
+    # One row per source, as in the list of targets: joined where the rows lie.
+    taken = state.sparkSession.createDataFrame(taken.collect(), taken.schema)
+    open_ = state.join(F.broadcast(taken), "source_no").withColumn("gap", F.col("target") - F.col("taken"))
     fits = (
         (F.col("size") > 0)
         & (F.col("copies") == F.col("fewest"))
