@@ -33,10 +33,13 @@ def unique_visitors(visits: DataFrame, width: int = DAY, origin=None, closed: st
 def unique_visitors_approx(
     visits: DataFrame, width: int = DAY, origin=None, closed: str = "left", lg_k: int = HLL_LG_K
 ) -> DataFrame:
-    """As ``unique_visitors`` with an HLL sketch per day instead of an exact set."""
+    """As ``unique_visitors`` with an HLL sketch per day instead of an exact set.
+
+    Sketches skip empty strings, so addresses are prefixed to count an empty one.
+    """
     b = bucket(visits, "in_time", width, origin, closed)
     return b.filter(_entered()).groupBy("time").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("mac", lg_k)).alias("num")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("m"), "mac"), lg_k)).alias("num")
     )
 
 

@@ -65,7 +65,7 @@ def collapsed_pings(spark: SparkSession, probe_path, fmt: str = "json", path: st
 
 
 def _write_series(df: DataFrame, out_dir: str, schema) -> DataFrame:
-    write_jsonl(df, out_dir, single_file=True, sort_by="time")
+    write_jsonl(df, out_dir, sort_by="time")
     return read_jsonl(df.sparkSession, out_dir, schema)
 
 

@@ -266,7 +266,7 @@ def adhoc_sql_views(spark: SparkSession, folder: str) -> DataFrame:
     Per device: ping rows heard in the probe log, visits in the visit file
     and their total stay, next to the log's peak per-minute foot traffic.
     """
-    pings = _pings(spark, folder)
+    pings = _pings(spark, folder).select("mac", "time")  # all that the statement and the flow read
     visit = _visits(spark, folder)
     flow = metrics.people_flow(pings)
     with views(spark, data=pings, visit=visit, people_flow=flow):

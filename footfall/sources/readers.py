@@ -29,9 +29,13 @@ JSON_READ_OPTIONS = {
 def read_probes(spark: SparkSession, path) -> DataFrame:
     """Read JSON-lines probe records with the all-string probe schema.
 
-    Lines that are not JSON give rows of nulls, which ``clean_probes`` drops.
+    Lines that are not one JSON object give rows of nulls, which
+    ``clean_probes`` drops; blank lines are skipped.
     """
-    return spark.read.schema(schemas.RAW_PROBES).options(**JSON_READ_OPTIONS).json(path)
+    lines = spark.read.text(path).toDF("line").where(F.trim(F.col("line"), F.lit(" \t\r\n")) != "")
+    return parse_upload_lines(lines).select(
+        *[F.when(F.col("is_object"), F.col(f.name)).alias(f.name) for f in schemas.RAW_PROBES.fields]
+    )
 
 
 def read_probe_log(spark: SparkSession, path) -> DataFrame:
@@ -83,28 +87,41 @@ def read_flow(spark: SparkSession, path) -> DataFrame:
     return raw.select(whole_number("time").alias("time"), whole_number("num").alias("num"))
 
 
-_UPLOAD_RECORD = StructType(schemas.RAW_PROBES.fields + [StructField("_bad_record", StringType())])
+_UPLOAD_RECORD = StructType(
+    [StructField("record", schemas.RAW_PROBES), StructField("_bad_record", StringType())]
+)
 
 
 def parse_upload_lines(lines: DataFrame) -> DataFrame:
     """Parse each uploaded line as a JSON probe record with all-string fields.
 
-    Adds ``is_object`` (the line, without surrounding white space, is a JSON
-    object) and the five probe fields: a JSON string gives its value, a bare
-    number its JSON text, a missing field or JSON null gives null. Extra
-    fields are ignored.
+    Adds ``is_object`` (the line, without surrounding white space, is one
+    JSON object and nothing else), ``mac_is_text`` (``mac`` is a JSON string)
+    and the five probe fields: a JSON string gives its value, a bare number
+    its JSON text, a missing field or JSON null gives null. Extra fields are
+    ignored.
     """
     opts = dict(JSON_READ_OPTIONS, columnNameOfCorruptRecord="_bad_record")
-    rec = F.from_json(F.col("line"), _UPLOAD_RECORD, opts)
     trimmed = F.trim(F.col("line"), F.lit(" \t\r\n"))
-    shaped = trimmed.startswith("{") & trimmed.endswith("}")
+    # The parser ignores what follows a complete value. Inside an object,
+    # only a comma or a brace may follow the line; inside an array, a comma
+    # would start a second element.
+    rec = F.from_json(F.concat(F.lit('{"record":'), trimmed, F.lit("}")), _UPLOAD_RECORD, opts)
+    alone = F.json_array_length(F.concat(F.lit("["), trimmed, F.lit("]"))) == 1
+    shaped = trimmed.startswith("{") & trimmed.endswith("}") & alone
+    mac_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(trimmed), "$.mac", "variant"))
     # Parse once per line: the one-element explode keeps later filters on
     # the parsed fields above the parse instead of repeating it below them.
-    parsed = lines.select("*", shaped.alias("_shaped"), F.explode(F.array(rec)).alias("_rec"))
+    parsed = lines.select(
+        "*",
+        shaped.alias("_shaped"),
+        F.coalesce(mac_type == "STRING", F.lit(True)).alias("mac_is_text"),
+        F.explode(F.array(rec)).alias("_rec"),
+    )
+    valid = F.col("_rec.record").isNotNull() & F.col("_rec._bad_record").isNull()
     return parsed.select(
         *lines.columns,
-        (F.col("_rec").isNotNull() & F.col("_rec._bad_record").isNull() & F.coalesce("_shaped", F.lit(False))).alias(
-            "is_object"
-        ),
-        *[F.col(f"_rec.{f.name}").alias(f.name) for f in schemas.RAW_PROBES.fields],
+        (valid & F.coalesce("_shaped", F.lit(False))).alias("is_object"),
+        "mac_is_text",
+        *[F.col(f"_rec.record.{f.name}").alias(f.name) for f in schemas.RAW_PROBES.fields],
     )

@@ -14,9 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall import schemas
 from footfall.operators.probes import clean_probes
-from footfall.operators.uploads import usable_line
-from footfall.sources.readers import parse_upload_lines
-from footfall.functions.parse import int32, whole_number
+from footfall.operators.uploads import upload_pings, upload_quarantine
 from footfall.sources.readers import JSON_READ_OPTIONS
 
 
@@ -99,21 +97,8 @@ class UploadIngest:
         self.quarantine_dir = quarantine_dir
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_upload_lines(batch).withColumn("_usable", F.coalesce(usable_line(), F.lit(False)))
-        parsed = parsed.persist()
-        try:
-            pings = parsed.filter("_usable").select(
-                "line_id",
-                "tanzhen_id",
-                "mac",
-                whole_number("time").alias("time"),
-                int32("rssi").alias("rssi"),
-                int32("range").alias("range"),
-            )
-            write_batch(pings, self.pings_dir, batch_id)
-            write_batch(parsed.filter(~F.col("_usable")).select("line_id", "file", "line"), self.quarantine_dir, batch_id)
-        finally:
-            parsed.unpersist()
+        write_batch(upload_pings(batch), self.pings_dir, batch_id)
+        write_batch(upload_quarantine(batch), self.quarantine_dir, batch_id)
 
 
 def run_upload_ingest(
