@@ -30,6 +30,8 @@ LIST_LIMIT = 20_000
 # How much farther than the nearest centroid another may be, in distance.
 STORE_RATIO, SEARCH_RATIO = 1.05, 1.2
 MAX_COPIES = 8
+# Lists that a query reads at least, so that it finds enough neighbours.
+LEAST_LISTS = 8
 LINKS, BEAM = 16, 32
 
 
@@ -40,10 +42,11 @@ class CentroidGraph:
     centres: np.ndarray
     links: np.ndarray
 
-    def near(self, points: np.ndarray, ratio: float, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def near(self, points: np.ndarray, ratio: float, most: int | None = None, least: int = 1) -> tuple[np.ndarray, np.ndarray]:
         """For each point, the centroids within ``ratio`` of its nearest one's distance.
 
-        Returns row numbers and, beside them, centroids. The search widens
+        Returns row numbers and, beside them, centroids, ``least`` for each
+        point in any case if there are as many. The search widens
         its beam until the farthest centroid in it is out of reach, so a
         point gets all lists the ratio names, unless ``most`` limits them.
         """
@@ -52,6 +55,7 @@ class CentroidGraph:
         while len(todo):
             found, distance = self._search(points[todo], beam)
             within = distance <= ratio * distance[:, :1] + 1e-9
+            within[:, :least] = True
             done = ~within[:, -1] | (beam == len(self.centres)) | (most is not None and most <= beam)
             if most is not None:
                 within[:, most:] = False
@@ -178,7 +182,7 @@ def nearest(vectors: DataFrame, is_query: Column, space: Scratch, count: int = N
                 asking = np.flatnonzero(asks)
                 if len(asking):
                     x = x[asking] * (longest / np.linalg.norm(x[asking], axis=1, keepdims=True))
-                    row, place = graph.near(np.column_stack([x, np.zeros(len(x))]), SEARCH_RATIO)
+                    row, place = graph.near(np.column_stack([x, np.zeros(len(x))]), SEARCH_RATIO, least=LEAST_LISTS)
                     yield _listed(batch, asking[row], place, True)
 
     posted = space.keep(rows.withColumn("asks", is_query).mapInArrow(post, "list int, asks boolean, vec_id bigint, embedding array<double>"), "postings")
