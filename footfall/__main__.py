@@ -39,6 +39,16 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("visits", help="visit file: JSON lines, or a Parquet table of strings with --format parquet")
         s.add_argument("out", help="output folder (replaced)")
         s.add_argument("--format", default="json", choices=("json", "parquet"))
+    s = sub.add_parser("estimated-flow", help="foot traffic estimated from the entries of a visit file")
+    s.add_argument("visits", help="visit file")
+    s.add_argument("out", help="output folder (replaced)")
+    s.add_argument("--factor", type=int, required=True, help="passers-by for each visit that entered")
+    s.add_argument("--format", default="json", choices=("json", "parquet"))
+    s = sub.add_parser("stored-entry-rate", help="entry rate from a visit file and a flow file")
+    s.add_argument("visits", help="visit file")
+    s.add_argument("flow", help="flow file, as people-flow or estimated-flow write it")
+    s.add_argument("out", help="output folder (replaced)")
+    s.add_argument("--format", default="json", choices=("json", "parquet"))
     for name, what in (
         ("ingest-stream", "append cleaned pings from new probe files"),
         ("live-stream", "live visits, foot traffic and late pings from new probe files"),
@@ -61,6 +71,10 @@ def main(argv=None) -> None:
         PROBE_JOBS[args.job](spark, args.probes, args.out, fmt=args.format)
     elif args.job in VISIT_JOBS:
         VISIT_JOBS[args.job](spark, args.visits, args.out, fmt=args.format)
+    elif args.job == "estimated-flow":
+        jobs.estimated_flow_job(spark, args.visits, args.out, args.factor, fmt=args.format)
+    elif args.job == "stored-entry-rate":
+        jobs.stored_entry_rate_job(spark, args.visits, args.flow, args.out, fmt=args.format)
     elif args.job == "ingest-stream":
         run_probe_ingest(spark, args.source, args.out, args.checkpoint, args.format, None, args.available_now).awaitTermination()
     elif args.job == "upload-stream":

@@ -1,7 +1,7 @@
 """DataFrame -> DataFrame operators; compose them with ``DataFrame.transform``."""
 
 from footfall.operators.buckets import bucket, bucket_spine, fill_buckets, ordered_series, origin_of, with_origin
-from footfall.operators.customers import customer_activity, visit_cycle
+from footfall.operators.customers import customer_activity, visit_cycle, visitor_retention
 from footfall.operators.daily import (
     cumulative_visitors,
     daily_summary,
@@ -9,6 +9,7 @@ from footfall.operators.daily import (
     dense_visits,
     dwell,
     new_vs_returning,
+    peak_occupancy,
     unique_visitors,
     stay_histogram,
     unique_visitors_approx,
@@ -19,6 +20,7 @@ from footfall.operators.metrics import (
     entries,
     entry_rate,
     entry_rate_from,
+    entry_rate_from_flow,
     estimated_flow,
     people_flow,
     people_flow_approx,
@@ -37,11 +39,14 @@ from footfall.operators.uploads import upload_pings, upload_quarantine
 from footfall.operators.visits import (
     build_visits,
     flag_visits,
+    merge_intervals,
     time_bounds,
+    update_visits,
     visit_log_quarantine,
     visits_between,
     visits_from_log,
 )
+from footfall.operators.zones import probe_coverage, shop_visits, visit_funnel
 
 __all__ = [
     "bucket",
@@ -85,4 +90,12 @@ __all__ = [
     "visit_log_quarantine",
     "visits_between",
     "visits_from_log",
+    "visitor_retention",
+    "peak_occupancy",
+    "entry_rate_from_flow",
+    "merge_intervals",
+    "update_visits",
+    "probe_coverage",
+    "shop_visits",
+    "visit_funnel",
 ]

@@ -1,11 +1,15 @@
-"""Per-device measures: visit cycle and customer activity."""
+"""Measures of customers over time: visit cycle, activity and retention."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.rates import rate
+from footfall.operators.buckets import bucket
+
 DAY = 86400
+WEEK = 7 * DAY
 
 
 def visit_cycle(visits: DataFrame) -> DataFrame:
@@ -52,3 +56,21 @@ def customer_activity(visits: DataFrame, as_of=None, tiers=(1, 7, 14)) -> DataFr
         .otherwise(F.lit("dormant"))
     )
     return last.select("mac", days.alias("idle_days")).select("mac", "idle_days", tier.alias("tier"))
+
+
+def visitor_retention(visits: DataFrame, width: int = WEEK, origin=None) -> DataFrame:
+    """How many of the devices that first entered in a week come back: ``cohort, week, num, return_rate``.
+
+    ``cohort`` is the start of the week of a device's first entered visit,
+    ``week`` counts the weeks since then, ``num`` the cohort's devices that
+    enter in that week and ``return_rate`` their share of the cohort. Weeks
+    in which none of a cohort enters are left out.
+    """
+    entered = bucket(visits, "in_time", width, origin).where(F.col("stay_time") > 0)
+    weeks = entered.select("mac", "time").distinct()
+    first = F.min("time").over(Window.partitionBy("mac"))
+    counts = weeks.withColumn("cohort", first).groupBy("cohort", "time").agg(F.count(F.lit(1)).alias("num"))
+    # Every device of a cohort enters in its first week.
+    size = F.max(F.when(F.col("time") == F.col("cohort"), F.col("num"))).over(Window.partitionBy("cohort"))
+    week = F.expr(f"(time - cohort) div {int(width)}")
+    return counts.withColumn("_size", size).select("cohort", week.alias("week"), "num", rate("num", "_size").alias("return_rate"))

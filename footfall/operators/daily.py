@@ -2,18 +2,19 @@
 returning customers, cumulative visitors and the seven-column summary.
 
 Each measure is one aggregate over all days, however many days there are:
-conditional counts by day, a first-seen day per device (so cumulative
-distinct counts are a running sum, not a recount from the start for every
-day), and a join onto a spine of days.
+conditional counts by device and day, and a first-seen day per device (so
+cumulative distinct counts are a running sum, not a recount from the start
+for every day).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.buckets import bucket_start
 from footfall.functions.rates import rate
-from footfall.operators.buckets import bucket, bucket_spine, fill_buckets
+from footfall.operators.buckets import bucket, fill_buckets, with_origin
 from footfall.operators.metrics import HLL_LG_K
 from footfall.operators.metrics import bounce_rate as _bounce_rate
 
@@ -74,15 +75,39 @@ def dense_visits(visits: DataFrame, width: int = DAY, origin=None, closed: str =
     return fill_buckets(counts, width, counts=("num",))
 
 
-def _entered_device_days(bucketed: DataFrame) -> DataFrame:
-    """Distinct ``(time, mac)`` of entered visits."""
-    return bucketed.filter(_entered()).select("time", "mac").distinct()
+def _device_days(bucketed: DataFrame, *measures: Column) -> DataFrame:
+    """One row per ``(time, mac)`` with ``_entered``, ``_new`` and ``measures``.
+
+    ``_entered`` tells whether the device entered that day, ``_new`` whether
+    it is the first day it did. Rows are combined before the shuffle, so the
+    window over a device sees one row per day, however busy the device.
+    """
+    entered = F.max(_entered()).alias("_entered")
+    days = bucketed.groupBy("time", "mac").agg(entered, *measures)
+    first = F.min(F.when(F.col("_entered"), F.col("time"))).over(Window.partitionBy("mac"))
+    return days.withColumn("_new", F.col("_entered") & (F.col("time") == first))
+
+
+# Empty days generated at a time; keeps arrays small if a clock fault leaves decades between two days.
+_DAYS_PER_STEP = 4096
 
 
-def _new_counts(device_days: DataFrame) -> DataFrame:
-    """Devices per day whose first entered day it is: ``time, new_num``."""
-    first = device_days.groupBy("mac").agg(F.min("time").alias("time"))
-    return first.groupBy("time").agg(F.count(F.lit(1)).alias("new_num"))
+def _with_empty_days(days: DataFrame, width: int) -> DataFrame:
+    """Fill the gaps of ``days``, which has one row per ``time``.
+
+    Each row is repeated for the empty days after it, with their ``time`` and
+    ``_empty`` set, so the days need not be computed a second time to find
+    the first and the last.
+    """
+    one = F.lit(int(width))
+    step = F.lit(int(width) * _DAYS_PER_STEP)
+    following = F.coalesce(F.lead("time").over(Window.orderBy("time")), F.col("time") + one)
+    reach = days.withColumn("_last", following - one)
+    steps = reach.withColumn("_from", F.explode(F.sequence("time", "_last", step)))
+    until = F.least(F.col("_from") + step - one, F.col("_last"))
+    every = steps.withColumn("_day", F.explode(F.sequence("_from", until, one)))
+    filled = every.withColumn("_empty", F.col("_day") != F.col("time"))
+    return filled.withColumn("time", F.col("_day")).drop("_last", "_from", "_day")
 
 
 def new_vs_returning(visits: DataFrame, width: int = DAY, origin=None, closed: str = "left") -> DataFrame:
@@ -92,11 +117,10 @@ def new_vs_returning(visits: DataFrame, width: int = DAY, origin=None, closed: s
     ``old_num`` the other devices that entered that day. "New" is relative
     to the input, so a truncated history overstates it.
     """
-    dd = _entered_device_days(bucket(visits, "in_time", width, origin, closed))
-    per_day = dd.groupBy("time").agg(F.count(F.lit(1)).alias("_devices"))
-    joined = per_day.join(_new_counts(dd), "time", "left")
-    new = F.coalesce(F.col("new_num"), F.lit(0).cast("long"))
-    return joined.select("time", new.alias("new_num"), (F.col("_devices") - new).alias("old_num"))
+    entered = _device_days(bucket(visits, "in_time", width, origin, closed)).where("_entered")
+    return entered.groupBy("time").agg(
+        F.count_if(F.col("_new")).alias("new_num"), F.count_if(~F.col("_new")).alias("old_num")
+    )
 
 
 def cumulative_visitors(visits: DataFrame, width: int = DAY, origin=None, closed: str = "left") -> DataFrame:
@@ -106,13 +130,10 @@ def cumulative_visitors(visits: DataFrame, width: int = DAY, origin=None, closed
     Computed as a running sum of first-seen counts; the running window is
     over one row per day.
     """
-    b = bucket(visits, "in_time", width, origin, closed)
-    bounds = b.agg(F.min("time").alias("lo"), F.max("time").alias("hi"))
-    spine = bucket_spine(bounds, width)
-    new = _new_counts(_entered_device_days(b))
-    days = spine.join(new, "time", "left").select("time", F.coalesce("new_num", F.lit(0).cast("long")).alias("n"))
+    devices = _device_days(bucket(visits, "in_time", width, origin, closed))
+    new = devices.groupBy("time").agg(F.count_if(F.col("_new")).alias("_n"))
     running = Window.orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return days.select("time", F.sum("n").over(running).alias("num"))
+    return _with_empty_days(new.select("time", F.sum("_n").over(running).alias("num")), width).drop("_empty")
 
 
 def daily_summary(
@@ -127,36 +148,72 @@ def daily_summary(
 
     ``customer_num`` is the number of visits. Rates are rounded half up to
     two decimals and, like the mean stay, null on empty days; counts are 0
-    there. New and returning customers follow ``new_vs_returning``.
+    there. New and returning customers follow ``new_vs_returning``. All
+    columns come from one aggregate by device and day, rolled up by day.
     """
-    b = bucket(visits, "in_time", width, origin, closed)
     stay = F.col("stay_time")
-    per_day = b.groupBy("time").agg(
-        F.count(F.lit(1)).alias("customer_num"),
+    devices = _device_days(
+        bucket(visits, "in_time", width, origin, closed),
+        F.count(F.lit(1)).alias("_visits"),
         F.count_if(stay <= F.lit(bounce_max)).alias("_jump"),
         F.count_if(stay >= F.lit(deep_min)).alias("_deep"),
         F.sum(stay).alias("_stay"),
     )
-    dd = _entered_device_days(b)
-    devices = dd.groupBy("time").agg(F.count(F.lit(1)).alias("_devices"))
-    bounds = per_day.agg(F.min("time").alias("lo"), F.max("time").alias("hi"))
-    spine = bucket_spine(bounds, width)
-    joined = (
-        spine.join(per_day, "time", "left")
-        .join(devices, "time", "left")
-        .join(_new_counts(dd), "time", "left")
+    totals = [F.sum(c).alias(c) for c in ("_visits", "_jump", "_deep", "_stay")]
+    per_day = devices.groupBy("time").agg(
+        *totals,
+        F.count_if(F.col("_new")).alias("_new"),
+        F.count_if(F.col("_entered") & ~F.col("_new")).alias("_old"),
     )
-    zero = F.lit(0).cast("long")
-    visits_n = F.coalesce(F.col("customer_num"), zero)
-    new = F.coalesce(F.col("new_num"), zero)
-    return joined.select(
+    days = _with_empty_days(per_day, width)
+    empty = F.col("_empty")
+    return days.select(
         "time",
-        rate("_jump", "customer_num").alias("jump_out_rate"),
-        rate("_deep", "customer_num").alias("deep_in_rate"),
-        F.expr("_stay div customer_num").alias("avg_stay_time"),
-        new.alias("new_num"),
-        (F.coalesce(F.col("_devices"), zero) - new).alias("old_num"),
-        visits_n.alias("customer_num"),
+        F.when(~empty, rate("_jump", "_visits")).alias("jump_out_rate"),
+        F.when(~empty, rate("_deep", "_visits")).alias("deep_in_rate"),
+        F.when(~empty, F.expr("_stay div _visits")).alias("avg_stay_time"),
+        *[
+            F.when(empty, F.lit(0).cast("long")).otherwise(F.col(c)).alias(name)
+            for c, name in (("_new", "new_num"), ("_old", "old_num"), ("_visits", "customer_num"))
+        ],
+    )
+
+
+def peak_occupancy(visits: DataFrame, width: int = DAY, origin=None) -> DataFrame:
+    """The most visits present at one second of each day: ``time, peak_num, peak_time``.
+
+    A visit with a positive stay is present from ``in_time`` to ``out_time``,
+    both included. Days on which such a visit arrives are returned, with the
+    earliest second of the peak; visits that began on earlier days count.
+
+    Arrivals and departures are netted per second and summed up within each
+    day, on top of what the days before left behind. A window thus orders at
+    most one row per second of a day, or one row per day.
+    """
+    anchored = with_origin(visits, "in_time", origin)
+    present = anchored.where(_entered() & (F.col("out_time") >= F.col("in_time")))
+    day = bucket_start("in_time", width, F.col("_origin"))
+
+    def change(second: Column, by: int, arrives: int) -> Column:
+        return F.struct(second.alias("second"), F.lit(by).alias("by"), F.lit(arrives).alias("arrives"))
+
+    # The first second of a day counts too if nobody comes or goes then.
+    changes = F.array(change(F.col("in_time"), 1, 1), change(F.col("out_time") + 1, -1, 0), change(day, 0, 0))
+    events = present.select("_origin", F.explode(changes).alias("e")).select("_origin", "e.*")
+    seconds = (
+        events.withColumn("time", bucket_start("second", width, F.col("_origin")))
+        .groupBy("time", "second")
+        .agg(F.sum("by").alias("_by"), F.max("arrives").alias("_arrives"))
+    )
+    so_far = Window.partitionBy("time").orderBy("second").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = seconds.withColumn("_inside", F.sum("_by").over(so_far))
+    peak = F.max(F.struct(F.col("_inside").alias("num"), (-F.col("second")).alias("before")))
+    days = inside.groupBy("time").agg(peak.alias("_peak"), F.sum("_by").alias("_net"), F.max("_arrives").alias("_arrives"))
+    earlier = Window.orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
+    left = F.coalesce(F.sum("_net").over(earlier), F.lit(0))
+    carried = days.withColumn("_left", left).where(F.col("_arrives") == 1)
+    return carried.select(
+        "time", (F.col("_peak.num") + F.col("_left")).alias("peak_num"), (-F.col("_peak.before")).alias("peak_time")
     )
 
 

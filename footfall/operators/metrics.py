@@ -97,6 +97,18 @@ def entry_rate_from(visits: DataFrame, pings: DataFrame, width: int = 60, origin
     return entry_rate(entries(visits, width, o), people_flow(pings, width, o))
 
 
+def entry_rate_from_flow(visits: DataFrame, flow: DataFrame, width: int = 60) -> DataFrame:
+    """Entry rate with a stored flow series (``time, num``), both on the visits' origin.
+
+    Several flow rows in one bucket add up. The rate is null where a bucket
+    has no flow or a total that is not above 0.
+    """
+    o = origin_of(visits, "in_time")
+    usable = flow.where(F.col("time").isNotNull() & F.col("num").isNotNull()).withColumnRenamed("time", "_at")
+    per_bucket = bucket(usable, "_at", width, o).groupBy("time").agg(F.sum("num").alias("num"))
+    return entry_rate(entries(visits, width, o), per_bucket.where(F.col("num") > 0))
+
+
 def traffic_profile(pings: DataFrame, utc_offset: int = 8 * 3600, width: int = 60) -> DataFrame:
     """Foot traffic by local hour of day: ``hour, minutes, avg_devices, max_devices``.
 

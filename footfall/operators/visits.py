@@ -120,6 +120,53 @@ def _chain(sessions: DataFrame) -> DataFrame:
     )
 
 
+def merge_intervals(intervals: DataFrame, gap: int, *measures) -> DataFrame:
+    """Join each device's intervals (``mac, lo, hi``) that are at most ``gap`` apart.
+
+    Returns ``mac, in_time, out_time`` and ``measures``, aggregates over the
+    intervals of a visit. Merging visits of some pings with those of others
+    gives the visits of all the pings.
+    """
+    ordered = Window.partitionBy("mac").orderBy("lo", "hi")
+    before = F.max("hi").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(before.isNull() | ((F.col("lo") - before) > F.lit(gap)), 1).otherwise(0)
+    marked = intervals.withColumn("_open", opens)
+    runs = marked.withColumn("_sid", F.sum("_open").over(ordered.rowsBetween(*_RUNNING)))
+    visits = runs.groupBy("mac", "_sid").agg(F.min("lo").alias("in_time"), F.max("hi").alias("out_time"), *measures)
+    return visits.drop("_sid")
+
+
+def update_visits(stored: DataFrame, pings: DataFrame, gap: int = 300) -> DataFrame:
+    """Stored visits brought up to date with further pings, late ones included.
+
+    Returns ``mac, in_time, out_time, stay_time, replaced_num``, the visits
+    of all pings old and new. ``replaced_num`` is null where a stored visit
+    stays as it was; elsewhere it counts the stored visits that the row takes
+    the place of, 0 for a new visit. Pings that are in the visits already
+    change nothing. Both must have been built with the same ``gap``.
+    """
+    sides = [
+        df.select("mac", F.col("in_time").alias("lo"), F.col("out_time").alias("hi"), F.lit(n).cast("long").alias("_stored"))
+        for df, n in ((stored, 1), (build_visits(pings, gap), 0))
+    ]
+    was = F.col("_stored") == 1
+    merged = merge_intervals(
+        sides[0].union(sides[1]),
+        gap,
+        F.sum("_stored").alias("_stored"),
+        F.min(F.when(was, F.col("lo"))).alias("_lo"),
+        F.max(F.when(was, F.col("hi"))).alias("_hi"),
+    )
+    same = (F.col("_stored") == 1) & (F.col("_lo") == F.col("in_time")) & (F.col("_hi") == F.col("out_time"))
+    return merged.select(
+        "mac",
+        "in_time",
+        "out_time",
+        (F.col("out_time") - F.col("in_time")).alias("stay_time"),
+        F.when(~F.coalesce(same, F.lit(False)), F.col("_stored")).alias("replaced_num"),
+    )
+
+
 # ---------------------------------------------------------------- visit tables
 
 

@@ -1,7 +1,7 @@
 """Independent DuckDB SQL for the reports in ``footfall.plans.queries``.
 
 Each constant states, in plain SQL over the tables ``probe_log``,
-``visit_log`` and ``upload_lines`` (registered as views under those names),
+``visit_log``, ``upload_lines``, ``flow_log`` and ``probe_sites`` (views under those names),
 what the report of the same name returns. The tests run both and compare
 rows. The SQL is deliberately naive (global windows, exact distincts); it
 is a statement of the result, not a plan for large data.
@@ -321,6 +321,108 @@ SELECT '{"mac":' || to_json(mac) || ',"in_time":' || in_time || ',"out_time":' |
 FROM visits
 """
 
+# ------------------------------------------------------------------ visits over time, stored flow
+
+PEAK_OCCUPANCY_SQL = _with(_LOG_VISITS) + """,
+origin AS (SELECT min(in_time) AS o FROM visits),
+present AS (SELECT in_time, out_time FROM visits WHERE stay_time > 0 AND out_time >= in_time),
+days AS (SELECT DISTINCT o + 86400 * CAST(floor((in_time - o) / 86400) AS BIGINT) AS d FROM present, origin),
+moments AS (
+  SELECT d, d AS t FROM days
+  UNION SELECT d, in_time FROM days JOIN present ON in_time >= d AND in_time < d + 86400
+),
+occupied AS (
+  SELECT d, t, count(*) AS n FROM moments JOIN present ON t BETWEEN in_time AND out_time GROUP BY d, t
+)
+SELECT d AS "time", max(n) AS peak_num, arg_max(t, (n, -t)) AS peak_time FROM occupied GROUP BY d
+"""
+
+VISITOR_RETENTION_SQL = _with(_LOG_VISITS, _bucketed(604800)) + """,
+weeks AS (SELECT DISTINCT mac, "time" AS w FROM b WHERE stay_time > 0),
+cohorts AS (SELECT mac, min(w) AS cohort FROM weeks GROUP BY mac),
+sizes AS (SELECT cohort, count(*) AS size FROM cohorts GROUP BY cohort)
+SELECT cohort, (w - cohort) // 604800 AS week, count(*) AS num,
+       floor((200 * count(*) + any_value(size)) / (2 * any_value(size))) / 100.0 AS return_rate
+FROM weeks JOIN cohorts ON weeks.mac IS NOT DISTINCT FROM cohorts.mac JOIN sizes USING (cohort)
+GROUP BY cohort, w
+"""
+
+STORED_ENTRY_RATE_SQL = _with(_LOG_VISITS, _bucketed(60)) + f""",
+flow AS (
+  SELECT {_bucket('t', 60)} AS "time", sum(n) AS f
+  FROM (SELECT {_whole('"time"')} AS t, {_whole('num')} AS n FROM flow_log), origin
+  WHERE t IS NOT NULL AND n IS NOT NULL GROUP BY 1
+),
+entered AS ({_ENTRIES})
+SELECT e."time", e.num, CASE WHEN f > 0 THEN floor((200 * e.num + f) / (2 * f)) / 100.0 END AS in_rate
+FROM entered e LEFT JOIN flow USING ("time")
+"""
+
+# ------------------------------------------------------------------ visits by zone, updated visits
+
+
+def _sessions(pings: str, name: str) -> str:
+    """CTE ``name``: the visits of the relation ``pings`` (``mac, time``)."""
+    return f"""
+{name}_marks AS (
+  SELECT mac, "time",
+         CASE WHEN "time" - lag("time") OVER (PARTITION BY mac ORDER BY "time") <= 300 THEN 0 ELSE 1 END AS brk
+  FROM (SELECT DISTINCT mac, "time" FROM {pings})
+),
+{name}_runs AS (
+  SELECT mac, "time", sum(brk) OVER (PARTITION BY mac ORDER BY "time" ROWS UNBOUNDED PRECEDING) AS sid
+  FROM {name}_marks
+),
+{name} AS (
+  SELECT mac, min("time") AS in_time, max("time") AS out_time, max("time") - min("time") AS stay_time
+  FROM {name}_runs GROUP BY mac, sid
+)"""
+
+
+_SHOP_VISITS = """
+heard AS (SELECT tanzhen_id, lower(mac) AS mac, "time" FROM probes),
+inside AS (SELECT mac, "time" FROM heard WHERE tanzhen_id IN (SELECT tanzhen_id FROM probe_sites WHERE zone = 'shop'))"""
+
+VISIT_FUNNEL_SQL = _with(_PROBES, _SHOP_VISITS, _sessions("inside", "stays")) + f""",
+days AS (SELECT DISTINCT {_bucket('"time"', 86400, '-28800')} AS d, mac FROM heard),
+entered AS (
+  SELECT {_bucket('in_time', 86400, '-28800')} AS d, mac, max(stay_time) AS stay FROM stays GROUP BY 1, 2
+)
+SELECT d AS "time", count(*) AS heard_num, CAST(count_if(stay > 0) AS BIGINT) AS enter_num,
+       CAST(count_if(stay >= 1200) AS BIGINT) AS deep_num
+FROM days LEFT JOIN entered USING (d, mac) GROUP BY d
+"""
+
+PROBE_COVERAGE_SQL = _with(_PROBES, _SHOP_VISITS, _sessions("inside", "stays")) + """,
+met AS (
+  SELECT tanzhen_id, count(DISTINCT (s.mac, s.in_time)) AS n
+  FROM stays s JOIN heard h ON h.mac = s.mac AND h."time" BETWEEN s.in_time AND s.out_time
+  GROUP BY tanzhen_id
+),
+every AS (SELECT count(*) AS c FROM stays)
+SELECT tanzhen_id, coalesce(n, 0) AS visit_num,
+       CASE WHEN c > 0 THEN floor((200 * coalesce(n, 0) + c) / (2 * c)) / 100.0 END AS coverage
+FROM (SELECT DISTINCT tanzhen_id FROM probe_sites) LEFT JOIN met USING (tanzhen_id), every
+"""
+
+VISIT_UPDATE_SQL = _with(
+    f"""
+pings AS (
+  SELECT mac, {_whole('"time"')} AS "time", received_at FROM probe_log
+  WHERE mac <> '' AND {_whole('"time"')} IS NOT NULL
+),
+known AS (SELECT mac, "time" FROM pings WHERE received_at < TIMESTAMP '2025-03-31 16:00:00')""",
+    _sessions("known", "stored"),
+    _sessions("pings", "updated"),
+) + """
+SELECT u.*, (SELECT count(*) FROM stored s
+             WHERE s.mac = u.mac AND s.in_time >= u.in_time AND s.out_time <= u.out_time) AS replaced_num
+FROM updated u
+WHERE NOT EXISTS (
+  SELECT 1 FROM stored s WHERE s.mac = u.mac AND s.in_time = u.in_time AND s.out_time = u.out_time
+)
+"""
+
 # ------------------------------------------------------------------ uploads
 
 _UPLOADS = f"""
@@ -394,9 +496,13 @@ SELECT tanzhen_id,
 FROM p GROUP BY tanzhen_id
 """
 
-HOURLY_TRAFFIC_PROFILE_SQL = _with(_PROBES) + f"""
-, flow AS (
-  SELECT {_bucket('"time"', 60, '-28800')} AS "time", count(DISTINCT mac) AS num FROM probes GROUP BY 1
+HOURLY_TRAFFIC_PROFILE_SQL = f"""
+WITH sound AS (
+  SELECT mac, t AS "time" FROM (SELECT *, {_whole('"time"')} AS t FROM probe_log)
+  WHERE mac <> '' AND t IS NOT NULL
+    AND (received_at IS NULL OR CAST(floor(epoch(received_at)) AS BIGINT) - t <= 30 * 86400)
+), flow AS (
+  SELECT {_bucket('"time"', 60, '-28800')} AS "time", count(DISTINCT mac) AS num FROM sound GROUP BY 1
 ), hours AS (
   SELECT CAST((((("time" + 28800) % 86400) + 86400) % 86400) // 3600 AS INTEGER) AS hour, num FROM flow
 )

@@ -11,16 +11,26 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.operators.daily import daily_summary
-from footfall.operators.metrics import bounce_rate, departures, entries, entry_rate, people_flow
+from footfall.operators.metrics import (
+    bounce_rate,
+    departures,
+    entries,
+    entry_rate,
+    entry_rate_from_flow,
+    estimated_flow,
+    people_flow,
+)
 from footfall.operators.buckets import origin_of
 from footfall.operators.probes import clean_probes, distinct_pings
-from footfall.operators.visits import build_visits, visits_from_log
+from footfall.operators.visits import build_visits, update_visits, visits_from_log
 from footfall.plans.session import discard, new_folder
 from footfall.sources.readers import (
     JSON_READ_OPTIONS,
+    read_flow,
     read_probe_log,
     read_probes,
     read_visit_log,
@@ -97,10 +107,41 @@ def _entry_rate_of(visits: DataFrame, pings: DataFrame, width: int) -> DataFrame
 def entry_rate_job(spark: SparkSession, probe_path, out_dir: str, fmt: str = "json", width: int = 60):
     """Entries per minute and their share of measured flow, on one origin, as JSON lines."""
     scratch = new_folder(spark, "pings")
-    pings = collapsed_pings(spark, probe_path, fmt, scratch)
-    written = _write_series(_entry_rate_of(build_visits(pings), pings, width), out_dir, schemas.ENTRY_RATE)
-    discard(spark, scratch)
-    return written
+    try:
+        pings = collapsed_pings(spark, probe_path, fmt, scratch)
+        return _write_series(_entry_rate_of(build_visits(pings), pings, width), out_dir, schemas.ENTRY_RATE)
+    finally:
+        discard(spark, scratch)
+
+
+def estimated_flow_job(spark: SparkSession, visit_path, out_dir: str, factor: int, fmt: str = "json", width: int = 60):
+    """Flow per minute estimated as ``factor`` times the entries, as JSON lines.
+
+    ``stored_entry_rate_job`` takes the written folder as its flow file.
+    """
+    visits = load_visit_file(spark, visit_path, fmt)
+    return _write_series(estimated_flow(entries(visits, width), factor), out_dir, schemas.SERIES)
+
+
+def stored_entry_rate_job(
+    spark: SparkSession, visit_path, flow_path, out_dir: str, fmt: str = "json", width: int = 60
+) -> DataFrame:
+    """Entries per minute and their share of flow, from a visit file and a flow file, as JSON lines."""
+    visits, flow = load_visit_file(spark, visit_path, fmt), read_flow(spark, flow_path, fmt)
+    return _write_series(entry_rate_from_flow(visits, flow, width), out_dir, schemas.ENTRY_RATE)
+
+
+def visit_update_job(spark: SparkSession, stored_path: str, pings: DataFrame, out_dir: str, gap: int = 300) -> DataFrame:
+    """Bring a stored visit table up to date with new pings; returns the visits that are new or changed.
+
+    Reads the visits at ``stored_path`` (Parquet) and writes the updated
+    table to ``out_dir``, another folder, which the next update reads. The
+    old pings are not needed, the result equals a rebuild from all pings, and
+    applying the same pings again changes nothing.
+    """
+    stored = spark.read.schema(schemas.VISITS).parquet(stored_path)
+    update_visits(stored, pings, gap).write.mode("overwrite").parquet(out_dir)
+    return spark.read.schema(schemas.UPDATED_VISITS).parquet(out_dir).where(F.col("replaced_num").isNotNull())
 
 
 def bounce_rate_job(spark: SparkSession, visit_path, out_dir: str, fmt: str = "json", width: int = 300):
@@ -134,6 +175,13 @@ def run_pipeline(spark: SparkSession, probe_path, out_dir: str, fmt: str = "json
     """
     root = out_dir.rstrip("/")
     scratch = new_folder(spark, "pipeline")
+    try:
+        return _write_reports(spark, probe_path, out_dir.rstrip("/"), fmt, scratch)
+    finally:
+        discard(spark, scratch)
+
+
+def _write_reports(spark: SparkSession, probe_path, root: str, fmt: str, scratch: str) -> DataFrame:
     pings = collapsed_pings(spark, probe_path, fmt, f"{scratch}/pings")
     kept = f"{scratch}/visits"
     build_visits(pings).write.mode("overwrite").parquet(kept)
@@ -153,5 +201,4 @@ def run_pipeline(spark: SparkSession, probe_path, out_dir: str, fmt: str = "json
     flow, daily = results[1], results[4]
     rates = entry_rate(entries(visits, 60, origin_of(visits, "in_time")), flow)
     _write_series(rates, f"{root}/entry_rate", schemas.ENTRY_RATE)
-    discard(spark, scratch)
     return daily

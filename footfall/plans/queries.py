@@ -12,14 +12,15 @@ return the rows they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.operators import buckets as bk
-from footfall.operators import customers, daily, metrics, probes, quality, uploads, visits
+from footfall.operators import customers, daily, metrics, probes, quality, uploads, visits, zones
 from footfall.plans import jobs
 from footfall.plans.session import materialize, new_folder
 from footfall.plans.views import views
 from footfall.functions.rates import json_records
-from footfall.sources.readers import read_probe_log, read_upload_lines, read_visit_log, typed_visits
+from footfall.sources.readers import read_probe_log, read_probe_sites, read_upload_lines, read_visit_log, typed_visits
 
 # Address of the always-on device whose timeline ``device_timeline`` reports.
 TIMELINE_MAC = "0e:7c:51:a3:09:d2"
@@ -29,6 +30,10 @@ WEEK_START, WEEK_END = 1741968000, 1742572799
 # calendar-day grids.
 UTC_OFFSET = 8 * 3600
 LOCAL_MIDNIGHT = -UTC_OFFSET
+# Entries are taken to be one in so many passers-by where only visits are known.
+FLOW_FACTOR = 7
+# Pings received from this instant on (2025-03-31 16:00 UTC) update the visits of the others.
+UPDATE_CUTOFF = 1743436800
 
 
 def probe_log_path(folder: str) -> str:
@@ -39,6 +44,14 @@ def visit_log_path(folder: str) -> str:
     return f"{folder.rstrip('/')}/visit_log.parquet"
 
 
+def flow_log_path(folder: str) -> str:
+    return f"{folder.rstrip('/')}/flow_log.parquet"
+
+
+def probe_sites_path(folder: str) -> str:
+    return f"{folder.rstrip('/')}/probe_sites.parquet"
+
+
 def upload_lines_path(folder: str) -> str:
     return f"{folder.rstrip('/')}/upload_lines.parquet"
 
@@ -104,13 +117,26 @@ def visit_cycle_from_probes(spark: SparkSession, folder: str) -> DataFrame:
 
 def chained_closed_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The daily report over chained visits, with days closed at both ends."""
-    return daily.daily_summary(_probe_visits(spark, folder, boundaries="chained"), closed="both")
+    chained = materialize(_probe_visits(spark, folder, boundaries="chained"), "visits")  # read for origin and report
+    return daily.daily_summary(chained, closed="both")
 
 
 def people_flow_approx(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.people_flow_approx(_pings(spark, folder))
 
 
+def visit_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices heard, entered and staying deep per local day."""
+    sites = read_probe_sites(spark, probe_sites_path(folder))
+    return zones.visit_funnel(_pings(spark, folder), sites, LOCAL_MIDNIGHT)
+
+
+def probe_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the shop's visits that each probe heard."""
+    pings, sites = _pings(spark, folder), read_probe_sites(spark, probe_sites_path(folder))
+    return zones.probe_coverage(pings, sites, materialize(zones.shop_visits(pings, sites), "shop-visits"))
+
+
 # ------------------------------------------------------------------ visit log
 
 
@@ -147,7 +173,7 @@ def entries_closed_both(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def estimated_flow(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.estimated_flow(metrics.entries(_visits(spark, folder)), 7)
+    return metrics.estimated_flow(metrics.entries(_visits(spark, folder)), FLOW_FACTOR)
 
 
 def bounce_closed_both(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,6 +228,14 @@ def customer_activity(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_activity(_visits(spark, folder))
 
 
+def peak_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    return daily.peak_occupancy(_visits(spark, folder))
+
+
+def visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.visitor_retention(_visits(spark, folder))
+
+
 def visit_json_records(spark: SparkSession, folder: str) -> DataFrame:
     return json_records(_visits(spark, folder))
 
@@ -256,6 +290,25 @@ def daily_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.daily_summary_job(spark, visit_log_path(folder), new_folder(spark, "daily"), fmt="parquet")
 
 
+def estimated_flow_job(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_folder(spark, "estimated-flow")
+    return jobs.estimated_flow_job(spark, visit_log_path(folder), out, FLOW_FACTOR, fmt="parquet")
+
+
+def stored_entry_rate_job(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_folder(spark, "stored-entry-rate")
+    return jobs.stored_entry_rate_job(spark, visit_log_path(folder), flow_log_path(folder), out, fmt="parquet")
+
+
+def visit_update_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits of the pings received before the cutoff, updated with the pings received since."""
+    pings = probes.clean_probes(read_probe_log(spark, probe_log_path(folder)), keep=("received_at",))
+    known = F.coalesce(F.col("received_at") < F.timestamp_seconds(F.lit(UPDATE_CUTOFF)), F.lit(False))
+    stored, updated = new_folder(spark, "stored-visits"), new_folder(spark, "updated-visits")
+    visits.build_visits(pings.where(known).select("mac", "time")).write.parquet(stored)
+    return jobs.visit_update_job(spark, stored, pings.where(~known), updated)
+
+
 def all_reports_run(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_pipeline(spark, probe_log_path(folder), new_folder(spark, "reports"), fmt="parquet")
 
@@ -300,8 +353,9 @@ def probe_health(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_traffic_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Foot traffic by local hour of day over the whole probe log."""
-    return metrics.traffic_profile(_pings(spark, folder), UTC_OFFSET)
+    """Foot traffic by local hour of day over the whole probe log, without pings of faulty clocks."""
+    pings = probes.clean_probes(read_probe_log(spark, probe_log_path(folder)), keep=("received_at",))
+    return metrics.traffic_profile(quality.without_clock_faults(pings), UTC_OFFSET)
 
 
 def stay_time_bands(spark: SparkSession, folder: str) -> DataFrame:

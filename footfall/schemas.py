@@ -61,6 +61,12 @@ VISITS = T.StructType(
 
 RAW_FLOW = T.StructType([T.StructField("time", T.StringType()), T.StructField("num", T.StringType())])
 
+# Where each probe hangs.
+PROBE_SITES = T.StructType([T.StructField("tanzhen_id", T.StringType()), T.StructField("zone", T.StringType())])
+
+# Visits after an update, with the number of stored visits that a new or changed one replaces.
+UPDATED_VISITS = T.StructType(VISITS.fields + [T.StructField("replaced_num", T.LongType())])
+
 # A count per time bucket: people flow, entries, departures.
 SERIES = T.StructType([T.StructField("time", T.LongType()), T.StructField("num", T.LongType())])
 

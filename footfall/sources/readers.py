@@ -81,12 +81,25 @@ def read_visits(spark: SparkSession, path, fmt: str = "json") -> DataFrame:
     return typed_visits(raw)
 
 
-def read_flow(spark: SparkSession, path) -> DataFrame:
-    """Read a ``time, num`` flow series written as JSON lines."""
-    raw = spark.read.schema(schemas.RAW_FLOW).options(**JSON_READ_OPTIONS).json(path)
+def read_flow(spark: SparkSession, path, fmt: str = "json") -> DataFrame:
+    """Read a ``time, num`` flow series: JSON lines, or with ``"parquet"`` a stored table of strings.
+
+    Unparsable values become null.
+    """
+    if fmt == "json":
+        raw = spark.read.schema(schemas.RAW_FLOW).options(**JSON_READ_OPTIONS).json(path)
+    elif fmt == "parquet":
+        raw = spark.read.schema(schemas.RAW_FLOW).parquet(path)
+    else:
+        raise ValueError(f"unsupported flow format: {fmt}")
     return raw.select(whole_number("time").alias("time"), whole_number("num").alias("num"))
 
 
+def read_probe_sites(spark: SparkSession, path) -> DataFrame:
+    """Read where each probe hangs (Parquet: tanzhen_id, zone)."""
+    return spark.read.schema(schemas.PROBE_SITES).parquet(path)
+
+
 _UPLOAD_RECORD = StructType(
     [StructField("record", schemas.RAW_PROBES), StructField("_bad_record", StringType())]
 )

@@ -25,7 +25,8 @@ maximum minus ``lateness``: every later non-late ping is at least that
 recent. A minute ``[b, b + 60)`` is final once ``b + 60`` is at or below
 that bound. Every table is written per batch id and replaced if the batch
 is replayed, so a restart from the checkpoint loses and duplicates
-nothing. ``finish`` closes what is still open when the stream has ended.
+nothing. ``finish`` closes what is still open when the stream has ended; if
+the stream is resumed after all, those rows no longer count.
 """
 
 from __future__ import annotations
@@ -38,27 +39,19 @@ from pyspark.errors import AnalysisException
 from footfall.functions.buckets import bucket_start
 from footfall.operators.metrics import HLL_LG_K
 from footfall.operators.probes import clean_probes
+from footfall.operators.visits import merge_intervals
+from footfall.plans.session import discard
 from footfall.streaming.ingest import stream_probes, write_batch
 
 # Tables written per batch id. ``closed`` separates rows that are final
-# (emitted) from rows carried to the next batch as state.
+# (emitted) from rows carried to the next batch as state; it is a folder
+# level, so that old state can be deleted.
 _PINGS = "tanzhen_id STRING, mac STRING, `time` BIGINT, received_at TIMESTAMP, late BOOLEAN"
 _VISIT_ROWS = "mac STRING, in_time BIGINT, out_time BIGINT, closed BOOLEAN"
 _PAIR_ROWS = "`time` BIGINT, mac STRING, closed BOOLEAN"
 _SKETCH_ROWS = "`time` BIGINT, sketch BINARY, closed BOOLEAN"
+_FLOW_ROWS = "`time` BIGINT, num BIGINT"
 _PROGRESS = "max_time BIGINT"
-_FINAL = "end"
-
-
-def _sessionize_intervals(intervals: DataFrame, gap: int) -> DataFrame:
-    """Merge per-device intervals ``(mac, lo, hi)`` closer than ``gap`` into visits."""
-    ordered = Window.partitionBy("mac").orderBy("lo", "hi")
-    prev_hi = F.max("hi").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(prev_hi.isNull() | ((F.col("lo") - prev_hi) > F.lit(gap)), 1).otherwise(0)
-    marked = intervals.withColumn("_open", opens).withColumn(
-        "_sid", F.sum("_open").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    return marked.groupBy("mac", "_sid").agg(F.min("lo").alias("in_time"), F.max("hi").alias("out_time"))
 
 
 def mark_late(pings: DataFrame, carried_max, lateness: int, arrival: str = "received_at") -> DataFrame:
@@ -95,10 +88,16 @@ class ProbeSessions:
     Under ``out_dir``, per batch id: ``pings`` (the batch's pings with their
     ``late`` flag), ``visits``, ``pairs`` (distinct devices per minute) and
     ``sketches`` (one HLL sketch per minute), each with a ``closed`` flag,
-    and ``progress`` (the running maximum ping time). Rows with
-    ``closed = false`` are the state the next batch starts from. ``outputs``
-    selects which of ``visits``, ``flow``, ``flow_approx`` are kept; late
-    pings are always recorded.
+    ``flow`` (one row for each minute that closed) and ``progress`` (the
+    running maximum ping time, written last). Rows with ``closed = false``
+    are the state the next batch starts from; a run deletes the state that it
+    wrote once the batch after it is complete. ``outputs`` selects which of
+    ``visits``, ``flow``, ``flow_approx`` are kept; late pings are always
+    recorded.
+
+    ``finish`` writes what the last batch left open to tables of their own
+    (``visits-ended`` and so on) under that batch's id. ``read`` takes them
+    in only while no later batch is complete.
 
     Nothing is cached across a shuffle: each table is written once, so the
     batch restarts from written rows if an executor is lost, and every
@@ -125,6 +124,7 @@ class ProbeSessions:
         self.lateness = int(lateness)
         self.width = int(width)
         self.lg_k = int(lg_k)
+        self._written: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -144,6 +144,19 @@ class ProbeSessions:
             return spark.createDataFrame([], schema)
         return self._batch(spark, name, schema, batch_id - 1).filter(~F.col("closed"))
 
+    def _write_state(self, df: DataFrame, name: str, batch_id: int) -> None:
+        path = self.path(f"{name}/batch={batch_id}")
+        # Replace the whole batch, whichever of the two folders it had.
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("closed").parquet(path)
+        self._written.add(f"{path}/closed=false")
+
+    def _drop_state(self, spark: SparkSession, name: str, batch_id: int) -> None:
+        """Delete the open rows of a batch if this run wrote them."""
+        path = self.path(f"{name}/batch={batch_id}/closed=false")
+        if path in self._written:
+            self._written.remove(path)
+            discard(spark, path)
+
     # -------------------------------------------------------------- batches
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -162,6 +175,9 @@ class ProbeSessions:
         if "flow_approx" in self.outputs:
             self._flow_approx(spark, ok, new_max, batch_id)
         write_batch(spark.createDataFrame([(new_max,)], _PROGRESS), self.path("progress"), batch_id)
+        # A replay of this batch needs the state of the one before, but nothing older.
+        for name in ("visits", "pairs", "sketches"):
+            self._drop_state(spark, name, batch_id - 2)
 
     def _bound(self, new_max):
         return None if new_max is None else new_max - self.lateness
@@ -173,10 +189,10 @@ class ProbeSessions:
         prior = self._open(spark, "visits", _VISIT_ROWS, batch_id).select(
             "mac", F.col("in_time").alias("lo"), F.col("out_time").alias("hi")
         )
-        merged = _sessionize_intervals(cells.select("mac", "lo", "hi").unionByName(prior), self.gap)
+        merged = merge_intervals(cells.select("mac", "lo", "hi").unionByName(prior), self.gap)
         bound = self._bound(new_max)
         closed = (F.col("out_time") + F.lit(self.gap)) < F.lit(bound) if bound is not None else F.lit(False)
-        write_batch(merged.select("mac", "in_time", "out_time", closed.alias("closed")), self.path("visits"), batch_id)
+        self._write_state(merged.withColumn("closed", closed), "visits", batch_id)
 
     def _minute_closed(self, new_max):
         bound = self._bound(new_max)
@@ -186,38 +202,58 @@ class ProbeSessions:
         minute = bucket_start("time", self.width, 0).alias("time")
         prior = self._open(spark, "pairs", _PAIR_ROWS, batch_id).select("time", "mac")
         pairs = ok.select(minute, "mac").unionByName(prior).distinct()
-        write_batch(pairs.withColumn("closed", self._minute_closed(new_max)), self.path("pairs"), batch_id)
+        self._write_state(pairs.withColumn("closed", self._minute_closed(new_max)), "pairs", batch_id)
+        final = self._batch(spark, "pairs", _PAIR_ROWS, batch_id).filter("closed")
+        write_batch(self._per_minute(final), self.path("flow"), batch_id)
+
+    @staticmethod
+    def _per_minute(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("time").agg(F.count(F.lit(1)).alias("num"))
 
     def _flow_approx(self, spark, ok: DataFrame, new_max, batch_id) -> None:
         minute = bucket_start("time", self.width, 0).alias("time")
         sketches = ok.groupBy(minute).agg(F.hll_sketch_agg("mac", self.lg_k).alias("sketch"))
         prior = self._open(spark, "sketches", _SKETCH_ROWS, batch_id).select("time", "sketch")
         merged = sketches.unionByName(prior).groupBy("time").agg(F.hll_union_agg("sketch").alias("sketch"))
-        write_batch(merged.withColumn("closed", self._minute_closed(new_max)), self.path("sketches"), batch_id)
+        self._write_state(merged.withColumn("closed", self._minute_closed(new_max)), "sketches", batch_id)
 
     # -------------------------------------------------------------- end of stream
 
-    def finish(self, spark: SparkSession) -> None:
-        """Close every open visit and minute after the stream has ended."""
+    def _last_batch(self, spark: SparkSession) -> int | None:
+        """The last complete batch, or None."""
         try:
-            progress = spark.read.parquet(self.path("progress"))
+            return spark.read.parquet(self.path("progress")).agg(F.max("batch")).first()[0]
         except AnalysisException:
-            return
-        last = progress.agg(F.max("batch")).first()[0]
+            return None
+
+    def finish(self, spark: SparkSession) -> None:
+        """Close every open visit and minute after the stream has ended."""
+        last = self._last_batch(spark)
         if last is None:
             return
-        for name, schema, wanted in (
-            ("visits", _VISIT_ROWS, "visits"),
-            ("pairs", _PAIR_ROWS, "flow"),
-            ("sketches", _SKETCH_ROWS, "flow_approx"),
-        ):
-            if wanted in self.outputs:
-                still_open = self._batch(spark, name, schema, last).filter(~F.col("closed"))
-                write_batch(still_open.withColumn("closed", F.lit(True)), self.path(name), _FINAL)
-
-    def _closed(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
-        cols = [c.strip().split(" ")[0].strip("`") for c in schema.split(",")]
-        return spark.read.schema(schema).parquet(self.path(name)).filter(F.col("closed")).select(*cols)
+        if "visits" in self.outputs:
+            still_open = self._batch(spark, "visits", _VISIT_ROWS, last).filter("not closed")
+            write_batch(still_open.drop("closed"), self.path("visits-ended"), last)
+        if "flow" in self.outputs:
+            still_open = self._batch(spark, "pairs", _PAIR_ROWS, last).filter("not closed")
+            write_batch(self._per_minute(still_open), self.path("flow-ended"), last)
+        if "flow_approx" in self.outputs:
+            still_open = self._batch(spark, "sketches", _SKETCH_ROWS, last).filter("not closed")
+            write_batch(still_open.drop("closed"), self.path("sketches-ended"), last)
+
+    def _final(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
+        """Final rows of the complete batches, and those that ``finish`` closed after the last one."""
+        last = self._last_batch(spark)
+        rows = spark.read.schema(f"{schema}, batch BIGINT").parquet(self.path(name))
+        rows = rows.filter(F.col("batch") <= F.lit(last))
+        if "closed" in rows.columns:
+            rows = rows.filter("closed").drop("closed")
+        rows = rows.drop("batch")
+        try:
+            ended = spark.read.schema(rows.schema).parquet(self.path(f"{name}-ended/batch={last}"))
+        except AnalysisException:
+            return rows
+        return rows.unionByName(ended)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """Rows of one output: ``visits``, ``flow``, ``flow_approx`` or ``late``."""
@@ -225,13 +261,12 @@ class ProbeSessions:
             late = spark.read.schema(_PINGS).parquet(self.path("pings")).filter(F.col("late"))
             return late.select("tanzhen_id", "mac", "time", "received_at")
         if name == "visits":
-            v = self._closed(spark, "visits", _VISIT_ROWS)
+            v = self._final(spark, "visits", _VISIT_ROWS)
             return v.select("mac", "in_time", "out_time", (F.col("out_time") - F.col("in_time")).alias("stay_time"))
         if name == "flow":
-            pairs = self._closed(spark, "pairs", _PAIR_ROWS)
-            return pairs.groupBy("time").agg(F.count(F.lit(1)).alias("num"))
+            return self._final(spark, "flow", _FLOW_ROWS)
         if name == "flow_approx":
-            sk = self._closed(spark, "sketches", _SKETCH_ROWS)
+            sk = self._final(spark, "sketches", _SKETCH_ROWS)
             return sk.select("time", F.hll_sketch_estimate("sketch").alias("num"))
         raise ValueError(f"unknown output: {name}")
 

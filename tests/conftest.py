@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("probe_log", "upload_lines", "visit_log")
+TABLES = ("probe_log", "upload_lines", "visit_log", "flow_log", "probe_sites")
 
 
 def data_root() -> str:

@@ -102,6 +102,63 @@ def test_probe_sessions_equal_batch_across_a_restart(spark, tmp_path, golden_fil
     assert job.read(spark, "late").count() == 0
 
 
+def test_resuming_a_finished_stream_repeats_nothing(spark, tmp_path):
+    src, out, ckpt = tmp_path / "incoming", str(tmp_path / "live"), str(tmp_path / "ckpt")
+    src.mkdir()
+
+    def run(name, pings, at):
+        _write_lines(src / name, [{"tanzhen_id": "p", "mac": m, "time": str(T0 + t)} for m, t in pings], at)
+        query, job = run_probe_sessions(spark, str(src), out, ckpt, fmt="json")
+        query.awaitTermination()
+        return job
+
+    def found(job, name):
+        return sorted(tuple(r) for r in job.read(spark, name).collect())
+
+    minute = T0 - T0 % 60
+    job = run("a.json", [("A", 0), ("A", 60), ("B", 10)], 1_700_000_000)
+    assert found(job, "visits") == found(job, "flow") == []
+    for _ in range(2):
+        job.finish(spark)
+        assert found(job, "visits") == [("A", T0, T0 + 60, 60), ("B", T0 + 10, T0 + 10, 0)]
+        assert found(job, "flow") == [(minute, 2), (minute + 60, 1)]
+    # A stays on, B leaves and an hour later C closes everything before it.
+    job = run("b.json", [("A", 120)], 1_700_000_100)
+    assert found(job, "visits") == found(job, "flow") == []
+    job = run("c.json", [("C", 3600)], 1_700_000_200)
+    job = run("d.json", [("C", 7200)], 1_700_000_300)
+    before = found(job, "visits")
+    assert before == [("A", T0, T0 + 120, 120), ("B", T0 + 10, T0 + 10, 0), ("C", T0 + 3600, T0 + 3600, 0)]
+    assert found(job, "flow") == [(minute + t, n) for t, n in ((0, 2), (60, 1), (120, 1), (3600, 1))]
+    assert found(job, "flow_approx") == found(job, "flow")
+    job.finish(spark)
+    assert found(job, "visits") == [*before, ("C", T0 + 7200, T0 + 7200, 0)]
+
+
+def test_old_stream_state_is_deleted(spark, tmp_path, golden_files):
+    src, first, rest = golden_files
+    for i, rows in enumerate((first, rest[:5], rest[5:8], rest[8:])):
+        _write_lines(src / f"{i}.json", rows, 1_700_000_000 + 100 * i)
+    out = tmp_path / "live"
+    query, _ = run_probe_sessions(spark, str(src), str(out), str(tmp_path / "ckpt"), fmt="json", max_files_per_trigger=1)
+    query.awaitTermination()
+    kept = {p.parent.name for p in (out / "visits").glob("batch=*/closed=false")}
+    assert "batch=3" in kept and not kept & {"batch=0", "batch=1"}
+
+
+def test_part_files_in_name_order_are_in_ascending_time(spark, tmp_path):
+    out = tmp_path / "series"
+    # Separate partitions, as large series have them.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_jsonl(spark.range(1000).selectExpr("(id * 7919) % 1000 AS time", "id AS num"), str(out), sort_by="time")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = sorted(p for p in os.listdir(out) if p.startswith("part-"))
+    assert len(parts) > 1
+    assert [json.loads(x)["time"] for p in parts for x in open(out / p)] == list(range(1000))
+
+
 def test_late_pings_go_to_the_side_output(spark, tmp_path, golden_files):
     src, first, rest = golden_files
     out, ckpt = str(tmp_path / "live"), str(tmp_path / "ckpt")
