@@ -22,8 +22,8 @@ def with_origin(df: DataFrame, on: str, origin, name: str = "_origin") -> DataFr
     ``origin`` may be None (the earliest ``on`` in ``df``), a number, a
     Column, or a one-row DataFrame such as ``origin_of(other, col)`` when
     several series must share one grid. A DataFrame origin becomes a scalar
-    subquery: Spark runs the one-row aggregate first, reusing the input's
-    shuffle, and projects the value once per row.
+    subquery: Spark runs the one-row aggregate first, with a narrow scan of
+    its own, and projects the value once per row.
     """
     if origin is None:
         origin = origin_of(df, on)
