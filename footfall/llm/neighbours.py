@@ -27,11 +27,12 @@ SAMPLE = 50_000
 LIST_TARGET = 256
 # Rows of one list that one task compares at a time.
 LIST_LIMIT = 20_000
-# How much farther than the nearest centroid another may be, in distance.
-STORE_RATIO, SEARCH_RATIO = 1.05, 1.2
+# How much farther than the nearest centroid another may be, in distance. In
+# many dimensions distances differ little: at 1.2, nearly all lists are near.
+STORE_RATIO, SEARCH_RATIO = 1.05, 1.05
 MAX_COPIES = 8
-# Lists that a query reads at least, so that it finds enough neighbours.
-LEAST_LISTS = 8
+# Lists that a query reads at least; with fewer, recall drops.
+LEAST_LISTS = 32
 LINKS, BEAM = 16, 32
 
 
@@ -99,7 +100,11 @@ class CentroidGraph:
 
 
 def balanced_centres(points: np.ndarray, parts: int) -> np.ndarray:
-    """Means of ``parts`` groups of nearly equal size, halved along the direction of most spread."""
+    """Means of ``parts`` groups of nearly equal size.
+
+    Points are halved along the direction of most spread, then along the line
+    between the means of the halves until these settle.
+    """
     if parts <= 1 or len(points) < 2:
         return points.mean(0, keepdims=True)
     centred = points - points.mean(0)
@@ -110,6 +115,11 @@ def balanced_centres(points: np.ndarray, parts: int) -> np.ndarray:
     left = parts // 2
     order = np.argsort(centred @ direction, kind="stable")
     cut = len(points) * left // parts
+    for _ in range(10):
+        direction = centred[order[cut:]].mean(0) - centred[order[:cut]].mean(0)
+        earlier, order = order, np.argsort(centred @ direction, kind="stable")
+        if np.array_equal(order, earlier):
+            break
     return np.vstack([balanced_centres(points[order[:cut]], left), balanced_centres(points[order[cut:]], parts - left)])
 
 
