@@ -96,7 +96,7 @@ def corpus_token_totals(spark: SparkSession, folder: str) -> DataFrame:
     with scratch(spark) as space:
         documents = space.keep(token_totals.counted(table(spark, folder, "documents"), tokenizer_path()), "counted")
         token_totals.commit(ledger, "load", token_totals.changes(added=documents))
-        copies = token_totals.later_copies(documents)
+        copies = token_totals.later_copies(documents, space)
         token_totals.commit(ledger, "copies", token_totals.changes(withdrawn=copies))
-        space.drop("counted")
+        space.drop("counted", "first-copies")
     return token_totals.totals(spark, ledger)

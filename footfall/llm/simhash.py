@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.arrow import find, repeated_values, text_slices
 from footfall.llm.components import connected_components
+from footfall.llm.groups import join_groups
 from footfall.llm.storage import Scratch
 
 SHINGLE_WORDS = 4
@@ -184,10 +185,17 @@ def near_duplicates(
     empty result; other columns are ignored.
     """
     prints = space.keep(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = space.keep(prints.select("fingerprint").distinct(), "distinct-fingerprints")
-    links = close_links(distinct, distinct.count(), max_distance)
+    counts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("members"))
+    distinct = space.keep(counts, "distinct-fingerprints")
+    size = distinct.agg(F.count("*").alias("prints"), F.sum("members").alias("rows")).first()
+    links = close_links(distinct.select("fingerprint"), size["prints"], max_distance)
     roots = connected_components(links, space, "fingerprint-groups").toDF("fingerprint", "root")
-    rooted = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    space.drop("distinct-fingerprints")
-    return rooted.join(smallest, "root").select("doc_id", "fingerprint", "component_id")
+    rooted = space.keep(
+        distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")), "rooted"
+    )
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"), F.count("*").alias("members"))
+    smallest = space.keep(smallest, "smallest")
+    named = join_groups(rooted.withColumnRenamed("members", "rows"), smallest, "root", size["prints"])
+    groups = space.keep(named.select("fingerprint", "component_id", F.col("rows").alias("members")), "groups")
+    space.drop("distinct-fingerprints", "fingerprint-groups", "rooted", "smallest")
+    return join_groups(prints, groups, "fingerprint", size["rows"] or 0).select("doc_id", "fingerprint", "component_id")

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.arrow import text_slices
+from footfall.llm.groups import join_groups
+from footfall.llm.storage import Scratch
 from footfall.llm.tokens import word_tokenizer
 
 GROUP = ["source", "lang", "tokenizer"]
@@ -90,7 +92,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
 
 
-def later_copies(documents: DataFrame) -> DataFrame:
+def later_copies(documents: DataFrame, space: Scratch) -> DataFrame:
     """The rows of ``counted`` documents whose text a smaller ``doc_id`` has too."""
-    first = documents.groupBy("text_hash").agg(F.min("doc_id").alias("first"))
-    return documents.join(first, "text_hash").where(F.col("doc_id") > F.col("first")).select(*documents.columns)
+    first = documents.groupBy("text_hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("members"))
+    first = space.keep(first, "first-copies")
+    found = join_groups(documents, first, "text_hash", first.agg(F.sum("members")).first()[0] or 0)
+    return found.where(F.col("doc_id") > F.col("first")).select(*documents.columns)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm import language, line_quality, mixing, packing, repeats, secret_scan, simhash, token_totals
 from footfall.llm.components import connected_components
+from footfall.llm.groups import join_groups
 from footfall.llm.storage import scratch
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, secrets int, size string"
@@ -243,7 +244,16 @@ def test_totals_follow_changes_once(spark, docs, tokenizer, tmp_path):
     got = token_totals.totals(spark, table).agg(F.sum("documents"), F.sum("tokens")).first()
     rows = {r["doc_id"]: r["tokens"] for r in counted.collect()}
     assert tuple(got) == (12, sum(rows.values()) + 5 - rows[13])
-    assert {r["doc_id"] for r in token_totals.later_copies(counted).collect()} == {3, 5}
+    with scratch(spark) as space:
+        assert {r["doc_id"] for r in token_totals.later_copies(counted, space).collect()} == {3, 5}
+
+
+def test_large_and_small_groups_join_alike(spark):
+    keys = [0] * 3000 + list(range(1, 2001))
+    rows = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "id int, key int")
+    groups = rows.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("members"))
+    got = {(r["id"], r["key"], r["first"]) for r in join_groups(rows, groups, "key", len(keys)).collect()}
+    assert got == {(i, k, keys.index(k)) for i, k in enumerate(keys)}
 
 
 def test_empty_tables(spark, tokenizer):
