@@ -5,8 +5,9 @@ holds as many; the means of the parts are the centroids, each with a posting
 list. Every vector is listed with its nearest centroid and with others
 nearly as near, so that a neighbour just across a border is not missed. A
 graph that links each centroid to those around it finds the centroids near a
-vector; a query reads the lists whose distance is within a ratio of the
-nearest one's.
+vector. A query reads its nearest lists, as many as it takes to find nearly
+all true neighbours; how many that is differs from table to table, so it is
+measured on some of the queries, which are compared with every vector.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +34,11 @@ LIST_LIMIT = 20_000
 # many dimensions distances differ little: at 1.2, nearly all lists are near.
 STORE_RATIO, SEARCH_RATIO = 1.05, 1.05
 MAX_COPIES = 8
-# Lists that a query reads at least; with fewer, recall drops.
+# Lists that a query reads at least, however few would do.
 LEAST_LISTS = 32
+# Share of their true neighbours that queries find on average, and the number
+# of queries, at most, on which the lists needed for that are measured.
+RECALL, JUDGED = 0.99, 500
 LINKS, BEAM = 16, 32
 
 
@@ -52,7 +58,8 @@ class CentroidGraph:
         point gets all lists the ratio names, unless ``most`` limits them.
         """
         rows, lists = [], []
-        todo, beam = np.arange(len(points)), min(BEAM, len(self.centres))
+        # For many lists, measuring every centroid is exact and less work than a wide beam.
+        todo, beam = np.arange(len(points)), min(BEAM, len(self.centres)) if least < BEAM else len(self.centres)
         while len(todo):
             found, distance = self._search(points[todo], beam)
             within = distance <= ratio * distance[:, :1] + 1e-9
@@ -66,6 +73,10 @@ class CentroidGraph:
             todo, beam = todo[~done], min(4 * beam, len(self.centres))
         return np.concatenate([*rows, np.empty(0, int)]).astype(int), np.concatenate([*lists, np.empty(0, int)]).astype(int)
 
+    def places(self, points: np.ndarray) -> np.ndarray:
+        """For each point and centroid, how many centroids are nearer to the point."""
+        return np.argsort(self._search(points, len(self.centres))[0], axis=1)
+
     def _search(self, points: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """Best-first search over the graph for all points at once; nearest first."""
         count, every = len(points), np.arange(len(points))[:, None]
@@ -182,26 +193,34 @@ def nearest(vectors: DataFrame, is_query: Column, space: Scratch, count: int = N
     lists = max(1, min(most["n"] // LIST_TARGET, len(points) // 8))
     graph = link_centres(balanced_centres(stretched(points), lists))
 
+    def facing(x: np.ndarray) -> np.ndarray:
+        """Queries among the stretched vectors; their length does not change what is nearest."""
+        return np.column_stack([x * (longest / np.linalg.norm(x, axis=1, keepdims=True)), np.zeros(len(x))])
+
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for i in range(0, whole.num_rows, 1000):
-                batch = whole.slice(i, 1000)
-                x, asks = _matrix(batch.column("embedding")), batch.column("asks").to_numpy(zero_copy_only=False)
-                row, place = graph.near(stretched(x), STORE_RATIO, MAX_COPIES)
-                yield _listed(batch, row, place, False)
-                asking = np.flatnonzero(asks)
-                if len(asking):
-                    x = x[asking] * (longest / np.linalg.norm(x[asking], axis=1, keepdims=True))
-                    row, place = graph.near(np.column_stack([x, np.zeros(len(x))]), SEARCH_RATIO, least=LEAST_LISTS)
-                    yield _listed(batch, asking[row], place, True)
-
-    posted = space.keep(rows.withColumn("asks", is_query).mapInArrow(post, "list int, asks boolean, vec_id bigint, embedding array<double>"), "postings")
+        for batch in _slices(batches, 1000):
+            yield _listed(batch, *graph.near(stretched(_matrix(batch.column("embedding"))), STORE_RATIO, MAX_COPIES))
+
+    posting = "list int, vec_id bigint, embedding array<double>"
+    posted = space.keep(rows.mapInArrow(post, posting), "postings")
+    queries = rows.where(is_query)
+    least = LEAST_LISTS
+    if lists > least:
+        judged = queries.orderBy(F.xxhash64(F.lit(1), "vec_id")).limit(JUDGED).toPandas().drop_duplicates("vec_id")
+        if len(judged):
+            places = graph.places(facing(np.stack(judged["embedding"].to_list())))
+            least = max(least, lists_needed(judged, places, rows, posted, count))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches, 200):
+            yield _listed(batch, *graph.near(facing(_matrix(batch.column("embedding"))), SEARCH_RATIO, least=least))
+
     # At most one row per centroid; long lists are compared in several parts.
-    long = posted.where("not asks").groupBy("list").count().where(F.col("count") > LIST_LIMIT)
+    long = posted.groupBy("list").count().where(F.col("count") > LIST_LIMIT)
     parts = F.coalesce(F.ceil(F.col("count") / LIST_LIMIT), F.lit(1)).cast("int")
-    dealt = posted.join(long, "list", "left").withColumn("parts", parts)
-    stored = dealt.where("not asks").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
-    asking = dealt.where("asks").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    stored = posted.join(long, "list", "left").withColumn("part", F.pmod(F.xxhash64("vec_id"), parts).cast("int"))
+    asking = queries.mapInArrow(ask, posting).join(long, "list", "left")
+    asking = asking.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         return best_pairs(left, right, count)
@@ -214,17 +233,59 @@ def nearest(vectors: DataFrame, is_query: Column, space: Scratch, count: int = N
         .cogroup(stored.select(*columns).groupBy("list", "part"))
         .applyInArrow(compare, "query_id bigint, vec_id bigint, score double")
     )
+    return _ranked(pairs, count).select("query_id", "rank", "vec_id", "score")
+
+
+def _ranked(pairs: DataFrame, count: int) -> DataFrame:
+    """The ``count`` best of each query's pairs, with their ``rank``."""
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = pairs.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    return pairs.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+
 
+def lists_needed(judged: pd.DataFrame, places: np.ndarray, rows: DataFrame, posted: DataFrame, count: int) -> int:
+    """How many of its nearest lists a query has to read to find ``RECALL`` of its neighbours.
 
-def _listed(batch: pa.RecordBatch, row: np.ndarray, place: np.ndarray, asks: bool) -> pa.RecordBatch:
+    ``judged`` are queries that stand for all, ``places`` the place of every
+    list among those near each of them. They are compared with all ``rows``,
+    and ``posted`` tells which lists hold their true neighbours. The mean
+    recall has to exceed the target by two standard errors, as other queries
+    may do worse.
+    """
+    queries = pa.table({"vec_id": judged["vec_id"].to_numpy(), "embedding": pa.array(judged["embedding"].to_list())})
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best, found = None, None
+        for batch in batches:
+            seen = pa.Table.from_batches([batch])
+            best = pa.concat_tables([best, seen]) if best else seen
+            found = best_pairs(queries, best, count)
+            best = best.filter(pc.is_in(best["vec_id"], value_set=found["vec_id"].combine_chunks()))
+        if found:
+            yield from found.to_batches()
+
+    true = _ranked(rows.mapInArrow(compare, "query_id bigint, vec_id bigint, score double"), count)
+    held = posted.join(F.broadcast(true.select("query_id", "vec_id")), "vec_id").select("query_id", "vec_id", "list").toPandas()
+    held["row"] = pd.Index(judged["vec_id"]).get_indexer(held["query_id"])
+    held["place"] = places[held["row"], held["list"]]
+    first = held.groupby(["row", "vec_id"])["place"].min().reset_index()
+    found = np.zeros(places.shape)
+    np.add.at(found, (first["row"], first["place"]), 1)
+    found = found[found.any(1)].cumsum(1)
+    recall = found / found[:, -1:]
+    return int((recall.mean(0) - 2 * recall.std(0) / np.sqrt(len(recall)) >= RECALL).argmax()) + 1
+
+
+def _slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(0, batch.num_rows, rows):
+            yield batch.slice(i, rows)
+
+
+def _listed(batch: pa.RecordBatch, row: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
     taken = pa.array(row)
     return pa.RecordBatch.from_arrays(
-        [pa.array(place, pa.int32()), pa.array([asks] * len(row), pa.bool_())]
-        + [batch.column(c).take(taken) for c in ("vec_id", "embedding")],
-        names=["list", "asks", "vec_id", "embedding"],
+        [pa.array(place, pa.int32())] + [batch.column(c).take(taken) for c in ("vec_id", "embedding")],
+        names=["list", "vec_id", "embedding"],
     )
 
 

@@ -40,6 +40,20 @@ def test_search_in_small_tables(spark):
         assert neighbours.nearest(few.limit(0), F.col("vec_id") == 0, space).isEmpty()
 
 
+def test_search_widens_with_the_number_of_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_TARGET", 16)
+    x = np.random.default_rng(6).normal(size=(6000, 32))
+    with scratch(spark) as space:
+        vectors = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>, label int")
+        got = neighbours.nearest(vectors, F.col("vec_id") % 10 == 0, space).toPandas()
+    hits = 0
+    for query, found in got.groupby("query_id"):
+        score = x @ x[query]
+        score[query] = -np.inf
+        hits += len(set(np.argsort(-score)[:20]) & set(found["vec_id"]))
+    assert hits >= 0.985 * 20 * 600
+
+
 def test_audit_locates_damage(spark):
     pages = [(i, None if i == 3 else f"http://a.example/{i}", None if i == 4 else "é" * (i * 7 % 300)) for i in range(400)]
     records = fixity.warc_records(spark.createDataFrame(pages, "page_id bigint, url string, html string"), "2025-01-01T00:00:00Z", 20_000)
