@@ -4,8 +4,9 @@ A text is a vector of its three-byte sequences, weighted by how rare each
 sequence is among the labelled documents (TF-IDF) and scaled to length 1.
 The labelled vectors of each language are clustered, so that a language
 whose texts differ in kind gets a centroid for each kind, and a text takes
-the language of the centroid with the largest cosine. A text too far from
-every centroid is rejected.
+the language of the centroid with the largest cosine. A text is rejected if
+that cosine is hardly above chance: the longer a text, the more sequences it
+shares with any centroid, in whatever language it is.
 """
 
 from __future__ import annotations
@@ -26,8 +27,11 @@ CENTROIDS = 4
 # Labelled documents per language, at most about as many, whose vectors are
 # clustered. The document frequencies behind the weights cover all of them.
 SAMPLE_PER_LANGUAGE = 400
-# Least cosine with the nearest centroid at which a text is accepted.
-MIN_COSINE = 0.03
+# How far above chance the cosine with the nearest centroid must be for a text
+# to be accepted. Documents in a known language are above that even if they have
+# one line only; random letters and other scripts are near 0, and safely below
+# from about 150 words on.
+MIN_MARGIN = 0.04
 UNDETERMINED = "und"
 
 SLICE_BYTES = 2 << 20
@@ -175,11 +179,12 @@ def cluster(points: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
-def identify(docs: DataFrame, model: Centroids | None, min_cosine: float = MIN_COSINE) -> DataFrame:
+def identify(docs: DataFrame, model: Centroids | None, min_margin: float = MIN_MARGIN) -> DataFrame:
     """Predict the language of every row of ``docs`` from its text alone.
 
     Adds ``lang_pred``, ``score`` (cosine with the nearest centroid, 0 to 1)
-    and ``rejected`` (no letter, or a score below ``min_cosine``). Null texts
+    and ``rejected`` (no letter, or a score less than ``min_margin`` above what
+    sequences spread at random over the buckets would get). Null texts
     and texts without letters get ``und`` and score 0, and so does every text
     if there is no model. Other columns are kept; earlier columns of the
     three names are replaced.
@@ -189,18 +194,23 @@ def identify(docs: DataFrame, model: Centroids | None, min_cosine: float = MIN_C
             {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "rejected": F.lit(True)}
         )
     languages, centres, weights = np.array(model.languages), model.centres, model.weights
+    level = centres.mean(1)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, margin double")
     def nearest(texts: pd.Series) -> pd.DataFrame:
-        names, scores = [], []
+        names, scores, margins = [], [], []
         batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
         for _, part in text_slices(iter([batch]), max_bytes=SLICE_BYTES):
-            cosines = vectors(sequence_counts(part, len(weights)), weights) @ centres.T
-            names.append(languages[cosines.argmax(1)])
+            rows = vectors(sequence_counts(part, len(weights)), weights)
+            cosines = rows @ centres.T
+            best = cosines.argmax(1)
+            names.append(languages[best])
             scores.append(cosines.max(1).clip(0, 1))
+            margins.append(cosines.max(1) - rows.sum(1) * level[best])
         if not names:
-            return pd.DataFrame({"lang_pred": [], "score": []})
-        return pd.DataFrame({"lang_pred": np.concatenate(names), "score": np.concatenate(scores).astype(float)})
+            return pd.DataFrame({"lang_pred": [], "score": [], "margin": []})
+        found = {"score": np.concatenate(scores).astype(float), "margin": np.concatenate(margins).astype(float)}
+        return pd.DataFrame({"lang_pred": np.concatenate(names)} | found)
 
     letter = has_letter(F.col("text"))
     found = docs.withColumn("_nearest", nearest("text"))
@@ -209,6 +219,6 @@ def identify(docs: DataFrame, model: Centroids | None, min_cosine: float = MIN_C
         {
             "lang_pred": F.when(letter, F.col("_nearest.lang_pred")).otherwise(UNDETERMINED),
             "score": score,
-            "rejected": ~letter | (score < min_cosine),
+            "rejected": ~letter | (F.col("_nearest.margin") < min_margin),
         }
     ).drop("_nearest")

@@ -233,6 +233,24 @@ def test_languages_of_held_out_texts(spark):
     assert language.fit(spark.createDataFrame([(1, "", "aa")], "doc_id int, text string, lang string")) is None
 
 
+def test_unknown_languages_are_rejected(spark):
+    # Made-up texts: two known languages, then random letters and another script, short and long.
+    draw = random.Random(8)
+
+    def letters(alphabet: str, count: int) -> str:
+        return " ".join("".join(draw.choices(alphabet, k=draw.randint(2, 9))) for _ in range(count))
+
+    def known(i: int) -> str:
+        return words(i, 60) if i % 2 else " ".join(draw.choice("der und nicht werden schon gegen zwischen markt fluss stein".split()) for _ in range(60))
+
+    docs = [(i, known(i), "en" if i % 2 else "de") for i in range(120)]
+    model = language.fit(spark.createDataFrame(docs[:100], "doc_id int, text string, lang string"))
+    strange = [(1000 + n, letters("abcdefghijklmnopqrstuvwxyz", n), None) for n in (100, 400, 1500)]
+    strange += [(5000 + n, letters("αβγδεζηθικλμνξοπρστυφχψω", n), None) for n in (100, 400, 1500)]
+    got = language.identify(spark.createDataFrame(docs[100:] + strange, "doc_id int, text string, lang string"), model).collect()
+    assert {r["doc_id"] for r in got if r["rejected"]} == {i for i, _, _ in strange}
+
+
 def test_totals_follow_changes_once(spark, docs, tokenizer, tmp_path):
     table = str(tmp_path / "totals")
     counted = token_totals.counted(docs, tokenizer).cache()
