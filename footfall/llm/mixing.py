@@ -23,8 +23,6 @@ MAX_COPIES = 3
 WORD = r"[^\x20\x09-\x0D]+"
 # Leading bits of a row's place that name its part of the source's queue.
 QUEUE_BITS = 8
-# Rounds in which smaller documents fill what a source's target leaves open.
-FILL_ROUNDS = 3
 
 
 def word_count(text: Column) -> Column:
@@ -100,8 +98,9 @@ def mix(
         F.when(F.col("target") > 0, F.col("total") / F.col("target")).alias("finish"),
     )
     state = space.keep(state, "mix")
-    for _ in range(FILL_ROUNDS):
-        state = space.keep(_fill(state, max_copies), "mix")
+    # What is open shrinks by a factor each time, as the queue is shuffled.
+    while (filled := _fill(state, max_copies)) is not None:
+        state = space.keep(filled, "mix")
     space.drop("sizes")
     return state.select("doc_id", "size", "source_size", "target", "copies", "finish")
 
@@ -127,22 +126,23 @@ def running_total(queued: DataFrame, value: Column) -> DataFrame:
     return joined.withColumn("total", F.col("before") + F.sum("value").over(within)).drop("value", "before")
 
 
-def _fill(state: DataFrame, max_copies: int) -> DataFrame:
-    """Give one more copy to queued documents that still fit into their source's target."""
-    taken = state.groupBy("source_no").agg(
-        F.sum(F.col("size") * F.col("copies")).alias("taken"), F.min("copies").alias("fewest")
-    )
+def _fill(state: DataFrame, max_copies: int) -> DataFrame | None:
+    """Give one more copy to queued documents that still fit into their source's target; None if none does.
+
+    Of the documents that fit, those with the fewest copies have their turn.
+    """
+    taken = state.groupBy("source_no").agg((F.first("target") - F.sum(F.col("size") * F.col("copies"))).alias("gap"))
+    fits = (F.col("size") > 0) & (F.col("copies") < max_copies) & (F.col("size") <= F.col("gap"))
+    fitting = state.join(F.broadcast(taken), "source_no").where(fits)
+    turns = fitting.groupBy("source_no", "gap").agg(F.min("copies").alias("turn")).collect()
+    if not turns:
+        return None
     # One row per source, as in the list of targets: joined where the rows lie.
-    taken = state.sparkSession.createDataFrame(taken.collect(), taken.schema)
-    open_ = state.join(F.broadcast(taken), "source_no").withColumn("gap", F.col("target") - F.col("taken"))
-    fits = (
-        (F.col("size") > 0)
-        & (F.col("copies") == F.col("fewest"))
-        & (F.col("copies") < max_copies)
-        & (F.col("size") <= F.col("gap"))
-    )
-    done = running_total(open_, F.when(fits, F.col("size")).otherwise(0))
-    more = fits & (F.col("total") <= F.col("gap"))
+    turns = state.sparkSession.createDataFrame(turns, "source_no int, gap double, turn int")
+    open_ = state.join(F.broadcast(turns), "source_no", "left")
+    due = F.coalesce(fits & (F.col("copies") == F.col("turn")), F.lit(False))
+    done = running_total(open_, F.when(due, F.col("size")).otherwise(0))
+    more = due & (F.col("total") <= F.col("gap"))
     return done.select(
         *[c for c in state.columns if c != "copies"], (F.col("copies") + more.cast("int")).alias("copies")
     )

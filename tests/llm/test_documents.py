@@ -210,6 +210,16 @@ def test_mix_keeps_to_targets(spark):
         assert target - 12 <= taken[s] <= target
 
 
+def test_mix_fills_around_a_dominant_document(spark):
+    sizes = [("a", 90), ("a", 10)] + [("b", 5)] * 20
+    rows = [(i, "word " * n, s) for i, (s, n) in enumerate(sizes)]
+    with scratch(spark) as space:
+        got = mixing.mix(spark.createDataFrame(rows, "doc_id int, text string, source string"), space, weights=(2, 3)).collect()
+    copies = {r["doc_id"]: r["copies"] for r in got}
+    assert copies[0] == 0 and copies[1] == 3
+    assert sum(5 * copies[i] for i in range(2, 22)) == 120
+
+
 def test_targets_stop_at_three_times_the_source():
     targets = mixing.source_targets({"a": 10, "b": 1000, None: 500})
     assert targets["a"] == 30 and sum(targets.values()) == pytest.approx(1510)
