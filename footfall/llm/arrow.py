@@ -12,9 +12,9 @@ SLICE_BYTES = 3 << 20
 
 
 def text_slices(
-    batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES
+    batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES, max_rows: int = 1 << 30
 ) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Cut batches into slices of at most ``max_bytes`` of text and yield each with its texts.
+    """Cut batches into slices of at most ``max_bytes`` of text and ``max_rows``, and yield each with its texts.
 
     A longer text forms a slice of its own, so memory follows the longest
     text and not the batch. Null texts become empty ones.
@@ -26,6 +26,7 @@ def text_slices(
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
+            stop = min(stop, start + max_rows)
             yield batch.slice(start, stop - start), texts.slice(start, stop - start)
             start = stop
 

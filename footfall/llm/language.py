@@ -15,7 +15,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +33,8 @@ SAMPLE_PER_LANGUAGE = 400
 MIN_MARGIN = 0.04
 UNDETERMINED = "und"
 
-SLICE_BYTES = 2 << 20
+# Texts that are counted at a time, at most: each takes a row of all buckets.
+SLICE_BYTES, SLICE_ROWS = 1 << 20, 256
 
 
 @dataclass
@@ -111,7 +111,7 @@ def fit(
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, rows = np.zeros(buckets, np.int64), {}
-        for batch, texts in text_slices(batches, max_bytes=SLICE_BYTES):
+        for batch, texts in text_slices(batches, max_bytes=SLICE_BYTES, max_rows=SLICE_ROWS):
             found += (sequence_counts(texts, buckets) > 0).sum(0)
             for lang, n in _value_counts(batch.column("lang")):
                 rows[lang] = rows.get(lang, 0) + n
@@ -142,7 +142,7 @@ def fit(
     chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
 
     def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches, max_bytes=SLICE_BYTES):
+        for batch, texts in text_slices(batches, max_bytes=SLICE_BYTES, max_rows=SLICE_ROWS):
             rows = vectors(sequence_counts(texts, buckets), weights)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("lang"), pa.array([r.tobytes() for r in rows], pa.binary())], names=["lang", "vector"]
@@ -196,21 +196,20 @@ def identify(docs: DataFrame, model: Centroids | None, min_margin: float = MIN_M
     languages, centres, weights = np.array(model.languages), model.centres, model.weights
     level = centres.mean(1)
 
-    @F.pandas_udf("lang_pred string, score double, margin double")
-    def nearest(texts: pd.Series) -> pd.DataFrame:
-        names, scores, margins = [], [], []
-        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
-        for _, part in text_slices(iter([batch]), max_bytes=SLICE_BYTES):
+    @F.arrow_udf("lang_pred string, score double, margin double")
+    def nearest(texts: pa.Array) -> pa.Array:
+        names, scores, margins = [np.empty(0, "U1")], [np.empty(0)], [np.empty(0)]
+        batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+        for _, part in text_slices(iter([batch]), max_bytes=SLICE_BYTES, max_rows=SLICE_ROWS):
             rows = vectors(sequence_counts(part, len(weights)), weights)
             cosines = rows @ centres.T
             best = cosines.argmax(1)
             names.append(languages[best])
             scores.append(cosines.max(1).clip(0, 1))
             margins.append(cosines.max(1) - rows.sum(1) * level[best])
-        if not names:
-            return pd.DataFrame({"lang_pred": [], "score": [], "margin": []})
-        found = {"score": np.concatenate(scores).astype(float), "margin": np.concatenate(margins).astype(float)}
-        return pd.DataFrame({"lang_pred": np.concatenate(names)} | found)
+        columns = [pa.array(np.concatenate(names), pa.string())]
+        columns += [pa.array(np.concatenate(c).astype(np.float64)) for c in (scores, margins)]
+        return pa.StructArray.from_arrays(columns, names=["lang_pred", "score", "margin"])
 
     letter = has_letter(F.col("text"))
     found = docs.withColumn("_nearest", nearest("text"))

@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import language, line_quality, mixing, neighbours, packing, repeats, secret_scan, simhash, token_totals
+from footfall.llm import (
+    language,
+    line_quality,
+    mixing,
+    neighbours,
+    packing,
+    personal_data,
+    ranked_search,
+    repeats,
+    secret_scan,
+    simhash,
+    token_totals,
+)
 from footfall.llm.storage import scratch
 from footfall.plans.session import new_folder
 
@@ -100,3 +112,26 @@ def corpus_token_totals(spark: SparkSession, folder: str) -> DataFrame:
         token_totals.commit(ledger, "copies", token_totals.changes(withdrawn=copies))
         space.drop("counted", "first-copies")
     return token_totals.totals(spark, ledger)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, by its form or by its context."""
+    with scratch(spark) as space:
+        found = personal_data.scan(table(spark, folder, "documents"), space)
+    seeds = F.filter("spans", lambda s: s["order"] < len(personal_data.KINDS))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in personal_data.KINDS],
+        F.sha2(secret_scan.written(seeds), 256).alias("base_sha256"),
+        secret_scan.written(F.col("spans")).alias("spans"),
+    )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    with scratch(spark) as space:
+        return ranked_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), space)
