@@ -106,7 +106,8 @@ def contexts(text: str, start: int, end: int) -> list[str]:
     """The two words before a span, and the words on both sides of it, as far as there are any."""
     before = text[max(0, start - CONTEXT) : start].lower().split()[-2:]
     after = text[end : end + CONTEXT].lower().split()[:1]
-    return [f"{' '.join(before)} _"] * (len(before) == 2) + [f"{before[-1]} _ {after[0]}"] * bool(before and after)
+    left = [f"{before[0]} {before[1]} _"] if len(before) == 2 else []
+    return left + ([f"{before[-1]} _ {after[0]}"] if before and after else [])
 
 
 MENTION = "struct<kind:int,start:int,end:int,identifier:bigint,contexts:array<string>>"

@@ -64,7 +64,9 @@ def test_contexts_reveal_identifiers_of_other_forms(spark):
     rows += [(100, "You can call me at 5550199-44 today."), (101, "Your order 5550199-77 is paid."), (102, None), (103, ""), (103, "")]
     # Known from one context, an identifier is known in others.
     rows += [(104, "Ring 5550199-44 or not.")]
+    rows += [(105, "u1@site.example"), (106, "at u1@site.example"), (107, "u1@site.example is it")]
     spans = dict(found(spark, rows))
+    assert [spans[i] for i in (105, 106, 107)] == [[("email", s, s + 15)] for s in (0, 3, 0)]
     assert spans[100] == [("likely_phone", 19, 29)]
     assert spans[104] == [("likely_phone", 5, 15)]
     assert spans[101] == spans[102] == spans[103] == []
