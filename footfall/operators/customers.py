@@ -74,3 +74,28 @@ def visitor_retention(visits: DataFrame, width: int = WEEK, origin=None) -> Data
     size = F.max(F.when(F.col("time") == F.col("cohort"), F.col("num"))).over(Window.partitionBy("cohort"))
     week = F.expr(f"(time - cohort) div {int(width)}")
     return counts.withColumn("_size", size).select("cohort", week.alias("week"), "num", rate("num", "_size").alias("return_rate"))
+
+
+def return_survival(visits: DataFrame) -> DataFrame:
+    """The chance that a new customer is back after so many days: ``day, open_num, return_num, return_chance``.
+
+    A device's wait runs in whole days from its first entered visit to its
+    next one, or to the latest arrival of all if it has not come back: until
+    then it counts among those who still may (``open_num``), and after that no
+    longer. ``return_num`` are those who come back on that day.
+    """
+    first = F.min("in_time").over(Window.partitionBy("mac"))
+    entered = visits.where(F.col("stay_time") > 0).select("mac", "in_time", first.alias("first"))
+    again = F.min(F.when(F.col("in_time") > F.col("first"), F.col("in_time")))
+    waits = entered.groupBy("mac").agg(F.min("first").alias("first"), again.alias("second"))
+    until = F.coalesce("second", visits.agg(F.max("in_time")).scalar())
+    day = F.floor((until - F.col("first")) / DAY)
+    counts = waits.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("ended"), F.count("second").alias("return_num"))
+    # One row per day from here on.
+    days = counts.agg(F.max("day").alias("last")).where("last is not null").select(F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("day"))
+    none = F.lit(0).cast("long")
+    days = days.join(counts, "day", "left").select("day", F.coalesce("ended", none).alias("ended"), F.coalesce("return_num", none).alias("return_num"))
+    days = days.withColumn("open_num", F.sum("ended").over(Window.orderBy(F.desc("day"))))
+    stays_away = 1 - F.col("return_num") / F.col("open_num")
+    factor = F.when(stays_away > 0, F.log(stays_away)).otherwise(float("-inf"))
+    return days.select("day", "open_num", "return_num", (1 - F.exp(F.sum(factor).over(Window.orderBy("day")))).alias("return_chance"))

@@ -520,3 +520,81 @@ FROM b WHERE stay_time >= 0 GROUP BY 1, 2
 """
 
 DAILY_SUMMARY_LOCAL_DAYS_SQL = _with(_LOG_VISITS) + "," + _daily_summary("left", origin="-28800").lstrip("\n")
+
+# ------------------------------------------------------------------ zones, companions, returning customers
+
+FLOW_ROLLUP_SQL = _with(_PROBES) + f""",
+placed AS (
+  SELECT lower(mac) AS mac, "time", 'all' AS zone FROM probes
+  UNION ALL SELECT lower(mac), "time", zone FROM probes JOIN probe_sites USING (tanzhen_id) WHERE zone IS NOT NULL
+),
+spans AS (
+  SELECT 'minute' AS level, {_bucket('"time"', 60, '0')} AS "time", zone, mac FROM placed
+  UNION ALL SELECT 'hour', {_bucket('"time"', 3600, '0')}, zone, mac FROM placed
+  UNION ALL SELECT 'day', {_bucket('"time"', 86400, '-28800')}, zone, mac FROM placed
+)
+SELECT level, "time", zone, count(DISTINCT mac) AS num FROM spans GROUP BY ALL
+"""
+
+ZONE_HANDOVER_SQL = _with(
+    _PROBES,
+    _SHOP_VISITS,
+    """
+outside AS (
+  SELECT mac, "time" FROM heard WHERE tanzhen_id IN (SELECT tanzhen_id FROM probe_sites WHERE zone = 'entrance')
+)""",
+    _sessions("outside", "passings"),
+) + f""",
+waits AS (
+  SELECT p.in_time, min(i."time") - p.in_time AS wait
+  FROM passings p LEFT JOIN inside i ON i.mac = p.mac AND i."time" BETWEEN p.in_time AND p.out_time + 300
+  GROUP BY p.mac, p.in_time
+)
+SELECT {_bucket('in_time', 3600, '0')} AS "time", count(*) AS pass_num, count(wait) AS enter_num,
+       {_rate('count(wait)', 'count(*)')} AS enter_rate,
+       CAST(floor(sum(wait) / nullif(count(wait), 0)) AS BIGINT) AS avg_wait
+FROM waits GROUP BY 1
+"""
+
+COMPANION_DEVICES_SQL = _with(_PROBES) + f""",
+slots AS (SELECT DISTINCT lower(mac) AS mac, {_bucket('"time"', 300, '0')} AS slot FROM probes),
+sizes AS (SELECT mac, count(*) AS n FROM slots GROUP BY mac),
+shared AS (
+  SELECT a.mac AS mac_a, b.mac AS mac_b, count(*) AS slot_num, count(DISTINCT {_bucket('slot', 86400, '-28800')}) AS days
+  FROM slots a JOIN slots b USING (slot) WHERE a.mac < b.mac GROUP BY 1, 2
+)
+SELECT mac_a, mac_b, slot_num, {_rate('slot_num', '(a.n + b.n - slot_num)')} AS similarity
+FROM shared JOIN sizes a ON a.mac = mac_a JOIN sizes b ON b.mac = mac_b
+WHERE 2 * slot_num >= a.n + b.n - slot_num AND days >= 2
+"""
+
+RETURN_SURVIVAL_SQL = _with(_LOG_VISITS) + """,
+firsts AS (SELECT mac, min(in_time) AS first FROM visits WHERE stay_time > 0 GROUP BY mac),
+seconds AS (
+  SELECT f.mac, f.first, min(v.in_time) AS second
+  FROM firsts f LEFT JOIN visits v ON v.mac = f.mac AND v.stay_time > 0 AND v.in_time > f.first GROUP BY ALL
+),
+waits AS (
+  SELECT second IS NOT NULL AS returned,
+         (coalesce(second, (SELECT max(in_time) FROM visits)) - first) // 86400 AS wait
+  FROM seconds
+),
+days AS (
+  SELECT day, (SELECT count(*) FROM waits WHERE wait >= day) AS open_num,
+         (SELECT count(*) FROM waits WHERE wait = day AND returned) AS return_num
+  FROM (SELECT unnest(range(0, max(wait) + 1)) AS day FROM waits)
+)
+SELECT a.day, a.open_num, a.return_num, 1 - product(1 - b.return_num / b.open_num) AS return_chance
+FROM days a JOIN days b ON b.day <= a.day GROUP BY ALL
+"""
+
+VISITOR_OVERLAP_SQL = _with(_LOG_VISITS, _bucketed(86400)) + """,
+entered AS (SELECT DISTINCT mac, "time" FROM b WHERE stay_time > 0),
+days AS (SELECT DISTINCT "time" FROM entered),
+returned AS (
+  SELECT a."time", b."time" AS later_time, count(*) AS num
+  FROM entered a JOIN entered b ON a.mac = b.mac AND a."time" < b."time" GROUP BY ALL
+)
+SELECT a."time", b."time" AS later_time, coalesce(num, 0) AS num
+FROM days a JOIN days b ON a."time" < b."time" LEFT JOIN returned c ON c."time" = a."time" AND c.later_time = b."time"
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import buckets as bk
-from footfall.operators import customers, daily, metrics, probes, quality, uploads, visits, zones
+from footfall.operators import companions, customers, daily, metrics, probes, quality, summaries, uploads, visits, zones
 from footfall.plans import jobs
 from footfall.plans.session import materialize, new_folder
 from footfall.plans.views import views
@@ -366,3 +366,44 @@ def stay_time_bands(spark: SparkSession, folder: str) -> DataFrame:
 def daily_summary_local_days(spark: SparkSession, folder: str) -> DataFrame:
     """The seven-column daily report on local calendar days, from the visit file."""
     return daily.daily_summary(_visits(spark, folder), origin=LOCAL_MIDNIGHT)
+
+
+def flow_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Foot traffic by minute, hour and local day, for each zone and for all probes."""
+    return zones.flow_rollup(_pings(spark, folder), read_probe_sites(spark, probe_sites_path(folder)), LOCAL_MIDNIGHT)
+
+
+def zone_handover(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour, devices that pass the entrance, those that go on into the shop, and how soon."""
+    return zones.zone_handover(_pings(spark, folder), read_probe_sites(spark, probe_sites_path(folder)))
+
+
+def fewest_probes(spark: SparkSession, folder: str) -> DataFrame:
+    """The few probes that together hear 95 % of the shop's visits, in the order of what each adds."""
+    pings, sites = _pings(spark, folder), read_probe_sites(spark, probe_sites_path(folder))
+    visits = materialize(zones.shop_visits(pings, sites), "shop-visits")
+    return zones.fewest_probes(materialize(zones.probe_sets(pings, sites, visits), "probe-sets"))
+
+
+def companion_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of devices that keep visiting together, on two local days at least."""
+    devices = materialize(companions.device_slots(_pings(spark, folder), origin=LOCAL_MIDNIGHT), "device-slots")
+    return companions.companion_devices(devices, origin=LOCAL_MIDNIGHT)
+
+
+# ------------------------------------------------------------------ customers over time
+
+
+def return_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that a new customer comes back within so many days, from the visit file."""
+    return customers.return_survival(_visits(spark, folder))
+
+
+def dwell_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 90th percentile stay over the last seven days, from a written summary per day."""
+    return summaries.dwell_quantiles(materialize(summaries.daily_stays(_visits(spark, folder)), "daily-stays"))
+
+
+def visitor_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """For any two days, the devices that entered on both, from a written summary per day."""
+    return summaries.visitor_overlap(materialize(summaries.daily_visitors(_visits(spark, folder)), "daily-visitors"))

@@ -12,9 +12,8 @@ side output for what it drops. The stream therefore runs through
 DataFrame operations:
 
 * the running maximum before each ping is a prefix maximum over distinct
-  arrival instants (a window within each arrival second, and one over the
-  seconds of the batch, whose count is bounded by the batch's duration),
-  seeded with the maximum carried from earlier batches and joined back to
+  arrival instants (windows within each arrival second, over the seconds of
+  each hour and over the hours of the batch), seeded with the maximum carried from earlier batches and joined back to
   the pings by instant;
 * open visits and open minutes are the state. Each batch merges its pings
   into them, emits what can no longer change and writes the rest as the
@@ -40,7 +39,9 @@ from footfall.functions.buckets import bucket_start
 from footfall.operators.metrics import HLL_LG_K
 from footfall.operators.probes import clean_probes
 from footfall.operators.visits import merge_intervals
+from footfall.operators.zones import SHOP, heard_in
 from footfall.plans.session import discard
+from footfall.sources.readers import read_probe_sites
 from footfall.streaming.ingest import stream_probes, write_batch
 
 # Tables written per batch id. ``closed`` separates rows that are final
@@ -59,27 +60,34 @@ def mark_late(pings: DataFrame, carried_max, lateness: int, arrival: str = "rece
     ping time received strictly before it (including ``carried_max``, the
     largest time of earlier batches, or null).
 
+    A ping without an arrival time counts as received before all others of
+    the batch.
+
     The prefix maximum runs over distinct arrival instants, not over rows:
-    pings are first reduced to the largest time per instant (map-side), the
-    instants are ordered within each arrival second, the seconds are ordered
-    across the batch (one row each), and the result is joined back to the
-    pings by instant. A burst of rows sharing one arrival instant costs one
-    row in the ordering.
+    pings are first reduced to the largest time per instant (map-side). The
+    instants are ordered within each arrival second, the seconds within each
+    hour, and the hours across the batch, so a backlog of a year takes one
+    task no more than 9,000 rows. The result is joined back to the pings by
+    instant.
     """
-    p = pings.withColumn("_us", F.unix_micros(F.col(arrival)))
-    per_us = p.groupBy("_us").agg(F.max("time").alias("_us_max"))
-    per_us = per_us.withColumn("_sec", F.floor(F.col("_us") / F.lit(1_000_000)))
-    earlier_in_sec = Window.partitionBy("_sec").orderBy("_us").rowsBetween(Window.unboundedPreceding, -1)
-    per_us = per_us.withColumn("_within", F.max("_us_max").over(earlier_in_sec))
-    per_sec = per_us.groupBy("_sec").agg(F.max("_us_max").alias("_sec_max"))
-    earlier_secs = Window.orderBy("_sec").rowsBetween(Window.unboundedPreceding, -1)
-    before_sec = per_sec.select("_sec", F.max("_sec_max").over(earlier_secs).alias("_before_sec"))
-    before = per_us.join(before_sec, "_sec").select(
-        "_us",
-        F.greatest(F.lit(carried_max).cast("long"), F.col("_before_sec"), F.col("_within")).alias("_before"),
-    )
+    first = F.lit(-(1 << 62))
+    p = pings.withColumn("_us", F.coalesce(F.unix_micros(F.col(arrival)), first))
+    per_us = p.groupBy("_us").agg(F.max("time").alias("_max"))
+    per_us = per_us.withColumn("_sec", F.floor(F.col("_us") / 1_000_000)).withColumn("_hour", F.floor(F.col("_sec") / 3600))
+    per_sec = per_us.groupBy("_hour", "_sec").agg(F.max("_max").alias("_max"))
+    per_hour = per_sec.groupBy("_hour").agg(F.max("_max").alias("_max"))
+
+    def before(rows: DataFrame, place: str, within: str | None) -> DataFrame:
+        """The largest time of the rows before each ``place``, in the same ``within``."""
+        order = (Window.partitionBy(within) if within else Window).orderBy(place)
+        earlier = F.max("_max").over(order.rowsBetween(Window.unboundedPreceding, -1))
+        return rows.select(*rows.columns, earlier.alias(f"_before{place}")).drop("_max")
+
+    seconds = before(per_sec, "_sec", "_hour").join(before(per_hour, "_hour", None), "_hour").drop("_hour")
+    instants = before(per_us.drop("_hour"), "_us", "_sec").join(seconds, "_sec")
+    known = F.greatest(F.lit(carried_max).cast("long"), "_before_hour", "_before_sec", "_before_us")
     late = F.coalesce(F.col("time") < F.col("_before") - F.lit(lateness), F.lit(False))
-    return p.join(before, "_us").withColumn("late", late).drop("_us", "_before")
+    return p.join(instants.select("_us", known.alias("_before")), "_us").withColumn("late", late).drop("_us", "_before")
 
 
 class ProbeSessions:
@@ -92,8 +100,11 @@ class ProbeSessions:
     running maximum ping time, written last). Rows with ``closed = false``
     are the state the next batch starts from; a run deletes the state that it
     wrote once the batch after it is complete. ``outputs`` selects which of
-    ``visits``, ``flow``, ``flow_approx`` are kept; late pings are always
-    recorded.
+    ``visits``, ``flow``, ``flow_approx``, ``occupancy`` are kept; late pings
+    are always recorded. ``occupancy`` counts the devices in the shop at each
+    full minute: those that a probe in the shop heard in the ``gap`` seconds
+    before. It needs ``sites``, the path of the table that says where each
+    probe hangs, and keeps its state in ``present``.
 
     ``finish`` writes what the last batch left open to tables of their own
     (``visits-ended`` and so on) under that batch's id. ``read`` takes them
@@ -104,7 +115,7 @@ class ProbeSessions:
     stage keeps Spark's adaptive partitioning.
     """
 
-    OUTPUTS = ("visits", "flow", "flow_approx", "late")
+    OUTPUTS = ("visits", "flow", "flow_approx", "late", "occupancy")
 
     def __init__(
         self,
@@ -113,11 +124,15 @@ class ProbeSessions:
         lateness: int = 600,
         width: int = 60,
         lg_k: int = HLL_LG_K,
-        outputs=OUTPUTS,
+        outputs=("visits", "flow", "flow_approx", "late"),
+        sites: str | None = None,
     ):
         unknown = set(outputs) - set(self.OUTPUTS)
         if unknown:
             raise ValueError(f"unknown outputs: {sorted(unknown)}")
+        if "occupancy" in outputs and not sites:
+            raise ValueError("occupancy needs the sites of the probes")
+        self.sites = sites
         self.outputs = set(outputs)
         self.root = out_dir.rstrip("/")
         self.gap = int(gap)
@@ -167,16 +182,18 @@ class ProbeSessions:
         pings = self._batch(spark, "pings", _PINGS, batch_id)
         batch_max = pings.agg(F.max("time")).first()[0]
         new_max = max([v for v in (carried, batch_max) if v is not None], default=None)
-        ok = pings.filter(~F.col("late")).select("mac", "time")
+        ok = pings.filter(~F.col("late")).select("tanzhen_id", "mac", "time")
         if "visits" in self.outputs:
             self._visits(spark, ok, new_max, batch_id)
         if "flow" in self.outputs:
             self._flow(spark, ok, new_max, batch_id)
         if "flow_approx" in self.outputs:
             self._flow_approx(spark, ok, new_max, batch_id)
+        if "occupancy" in self.outputs:
+            self._occupancy(spark, ok, new_max, batch_id)
         write_batch(spark.createDataFrame([(new_max,)], _PROGRESS), self.path("progress"), batch_id)
         # A replay of this batch needs the state of the one before, but nothing older.
-        for name in ("visits", "pairs", "sketches"):
+        for name in ("visits", "pairs", "sketches", "present"):
             self._drop_state(spark, name, batch_id - 2)
 
     def _bound(self, new_max):
@@ -200,11 +217,28 @@ class ProbeSessions:
 
     def _flow(self, spark, ok: DataFrame, new_max, batch_id) -> None:
         minute = bucket_start("time", self.width, 0).alias("time")
-        prior = self._open(spark, "pairs", _PAIR_ROWS, batch_id).select("time", "mac")
-        pairs = ok.select(minute, "mac").unionByName(prior).distinct()
-        self._write_state(pairs.withColumn("closed", self._minute_closed(new_max)), "pairs", batch_id)
-        final = self._batch(spark, "pairs", _PAIR_ROWS, batch_id).filter("closed")
-        write_batch(self._per_minute(final), self.path("flow"), batch_id)
+        self._count_devices(spark, ok.select(minute, "mac"), self._minute_closed(new_max), ("pairs", "flow"), batch_id)
+
+    def _occupancy(self, spark, ok: DataFrame, new_max, batch_id) -> None:
+        inside = heard_in(ok, read_probe_sites(spark, self.sites), SHOP)
+        # A device leaves ``gap`` seconds after a ping, whether or not it is heard again.
+        full = F.sequence(
+            bucket_start(F.col("time") + self.width - 1, self.width, 0),
+            bucket_start(F.col("time") + self.gap, self.width, 0),
+            F.lit(self.width).cast("long"),
+        )
+        present = inside.select(F.explode(full).alias("time"), "mac")
+        bound = self._bound(new_max)
+        settled = F.col("time") < F.lit(bound) if bound is not None else F.lit(False)
+        self._count_devices(spark, present, settled, ("present", "occupancy"), batch_id)
+
+    def _count_devices(self, spark, pairs: DataFrame, closed, names: tuple[str, str], batch_id) -> None:
+        """Add ``pairs`` of time and device to the open ones, and count those of times that are closed."""
+        state, counts = names
+        pairs = pairs.unionByName(self._open(spark, state, _PAIR_ROWS, batch_id).select("time", "mac")).distinct()
+        self._write_state(pairs.withColumn("closed", closed), state, batch_id)
+        final = self._batch(spark, state, _PAIR_ROWS, batch_id).filter("closed")
+        write_batch(self._per_minute(final), self.path(counts), batch_id)
 
     @staticmethod
     def _per_minute(pairs: DataFrame) -> DataFrame:
@@ -234,9 +268,10 @@ class ProbeSessions:
         if "visits" in self.outputs:
             still_open = self._batch(spark, "visits", _VISIT_ROWS, last).filter("not closed")
             write_batch(still_open.drop("closed"), self.path("visits-ended"), last)
-        if "flow" in self.outputs:
-            still_open = self._batch(spark, "pairs", _PAIR_ROWS, last).filter("not closed")
-            write_batch(self._per_minute(still_open), self.path("flow-ended"), last)
+        for state, counts in (("pairs", "flow"), ("present", "occupancy")):
+            if counts in self.outputs:
+                still_open = self._batch(spark, state, _PAIR_ROWS, last).filter("not closed")
+                write_batch(self._per_minute(still_open), self.path(f"{counts}-ended"), last)
         if "flow_approx" in self.outputs:
             still_open = self._batch(spark, "sketches", _SKETCH_ROWS, last).filter("not closed")
             write_batch(still_open.drop("closed"), self.path("sketches-ended"), last)
@@ -256,15 +291,15 @@ class ProbeSessions:
         return rows.unionByName(ended)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """Rows of one output: ``visits``, ``flow``, ``flow_approx`` or ``late``."""
+        """Rows of one output: ``visits``, ``flow``, ``flow_approx``, ``late`` or ``occupancy``."""
         if name == "late":
             late = spark.read.schema(_PINGS).parquet(self.path("pings")).filter(F.col("late"))
             return late.select("tanzhen_id", "mac", "time", "received_at")
         if name == "visits":
             v = self._final(spark, "visits", _VISIT_ROWS)
             return v.select("mac", "in_time", "out_time", (F.col("out_time") - F.col("in_time")).alias("stay_time"))
-        if name == "flow":
-            return self._final(spark, "flow", _FLOW_ROWS)
+        if name in ("flow", "occupancy"):
+            return self._final(spark, name, _FLOW_ROWS)
         if name == "flow_approx":
             sk = self._final(spark, "sketches", _SKETCH_ROWS)
             return sk.select("time", F.hll_sketch_estimate("sketch").alias("num"))
