@@ -598,3 +598,27 @@ returned AS (
 SELECT a."time", b."time" AS later_time, coalesce(num, 0) AS num
 FROM days a JOIN days b ON a."time" < b."time" LEFT JOIN returned c ON c."time" = a."time" AND c.later_time = b."time"
 """
+
+# ------------------------------------------------------------------ the log as tables for later jobs
+
+PROBE_ARCHIVE_SQL = _with(_PROBES) + f""",
+days AS (SELECT {_bucket('"time"', 86400, '-28800')} AS d, count(*) AS n FROM probes GROUP BY 1),
+stored AS (SELECT {_bucket('"time"', 86400, '-28800')} AS d, count(*) AS n FROM (SELECT DISTINCT * FROM probes) GROUP BY 1)
+SELECT d AS "time", stored.n AS sighting_num, days.n - stored.n AS repeat_num FROM days JOIN stored USING (d)
+"""
+
+DEVICE_REGISTER_SQL = f"""
+WITH sound AS (
+  SELECT lower(mac) AS mac, t AS "time" FROM (SELECT *, {_whole('"time"')} AS t FROM probe_log)
+  WHERE mac <> '' AND t IS NOT NULL
+    AND (received_at IS NULL OR CAST(floor(epoch(received_at)) AS BIGINT) - t <= 30 * 86400)
+),
+days AS (
+  SELECT mac, {_bucket('"time"', 86400, '-28800')} AS d, count(DISTINCT {_bucket('"time"', 3600, '0')}) AS hours,
+         min("time") AS lo, max("time") AS hi
+  FROM sound GROUP BY 1, 2
+)
+SELECT mac, min(lo) AS first_time, max(hi) AS last_time, count(*) AS day_num,
+       CAST(count_if(hours >= 8) AS BIGINT) AS long_day_num, count_if(hours >= 8) >= 5 AS resident
+FROM days GROUP BY mac
+"""

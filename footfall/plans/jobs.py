@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schemas
+from footfall.functions.buckets import bucket_start
 from footfall.operators.daily import daily_summary
 from footfall.operators.metrics import (
     bounce_rate,
@@ -26,6 +28,8 @@ from footfall.operators.metrics import (
 )
 from footfall.operators.buckets import origin_of
 from footfall.operators.probes import clean_probes, distinct_pings
+from footfall.operators.quality import without_clock_faults
+from footfall.operators.register import device_register, pseudonym
 from footfall.operators.visits import build_visits, update_visits, visits_from_log
 from footfall.plans.session import discard, new_folder
 from footfall.sources.readers import (
@@ -144,6 +148,76 @@ def visit_update_job(spark: SparkSession, stored_path: str, pings: DataFrame, ou
     return spark.read.schema(schemas.UPDATED_VISITS).parquet(out_dir).where(F.col("replaced_num").isNotNull())
 
 
+SIGHTING = ("tanzhen_id", "mac", "time", "rssi", "range")
+
+
+def archive_sightings(pings: DataFrame, archive: str, origin: int = 0, width: int = 86400) -> None:
+    """Add the sightings of ``pings`` to the archive (Parquet), each once, under the day it happened.
+
+    The archive has a folder per day, named ``day`` with the day's start, so a
+    reader that asks for certain days opens no others; adding late sightings
+    reads only the days they belong to. Sightings that are there already are
+    left out, so a run that was cut short is made good by running it again.
+    """
+    spark = pings.sparkSession
+    staged = new_folder(spark, "sightings")
+    try:
+        pings.select(*SIGHTING, bucket_start("time", width, origin).alias("day")).distinct().write.parquet(staged)
+        new = spark.read.parquet(staged)
+        # One row per day.
+        days = [r["day"] for r in new.select("day").distinct().collect()]
+        try:
+            known = spark.read.schema(new.schema).parquet(archive).where(F.col("day").isin(days)).alias("known")
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in new.columns]
+            new = new.alias("new").join(known, same, "left_anti")
+        except AnalysisException:
+            pass  # the first run makes the archive
+        new.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(archive)
+    finally:
+        discard(spark, staged)
+
+
+def probe_archive_job(spark: SparkSession, probe_path, archive: str, fmt: str = "json", origin: int = 0) -> DataFrame:
+    """Archive a probe log; returns the stored sightings and the repeated rows of each of its days.
+
+    ``time, sighting_num, repeat_num``: the archive's sightings of the day, and
+    the rows by which the log exceeds them.
+    """
+    pings = clean_probes(load_probes(spark, probe_path, fmt))
+    archive_sightings(pings, archive, origin)
+    stored = spark.read.parquet(archive).groupBy(F.col("day").cast("bigint").alias("time")).agg(F.count(F.lit(1)).alias("sighting_num"))
+    given = pings.groupBy(bucket_start("time", 86400, origin).alias("time")).agg(F.count(F.lit(1)).alias("_rows"))
+    repeats = F.greatest(F.col("_rows") - F.col("sighting_num"), F.lit(0).cast("long"))
+    return given.join(stored, "time").select("time", "sighting_num", repeats.alias("repeat_num"))
+
+
+def device_register_job(
+    spark: SparkSession, probe_path, out_dir: str, fmt: str = "json", hours: int = 8, days: int = 5, origin: int = 0
+) -> DataFrame:
+    """Write the register of all devices heard to ``out_dir`` (Parquet), replacing the earlier one.
+
+    Pings with clock faults are left out where the log has arrival times.
+    """
+    raw = load_probes(spark, probe_path, fmt)
+    arrival = [c for c in raw.columns if c == "received_at"]
+    pings = clean_probes(raw, keep=arrival)
+    sound = without_clock_faults(pings) if arrival else pings
+    device_register(sound, hours, days, origin).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def pseudonymised_log_job(spark: SparkSession, probe_path, out_dir: str, secret: str, fmt: str = "json") -> DataFrame:
+    """Copy the probe log to ``out_dir`` (Parquet) with pseudonyms for addresses, replacing earlier output.
+
+    One secret gives a device one pseudonym in every copy; only who knows it
+    can tell which device that is. Neither secret nor addresses are written.
+    """
+    pings = clean_probes(load_probes(spark, probe_path, fmt))
+    device = pseudonym(F.col("mac"), secret).alias("device")
+    pings.select("tanzhen_id", device, "time", "rssi", "range").write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def bounce_rate_job(spark: SparkSession, visit_path, out_dir: str, fmt: str = "json", width: int = 300):
     """Visits, bounces and bounce rate per five minutes of arrival, as JSON lines."""
     visits = load_visit_file(spark, visit_path, fmt)

@@ -11,6 +11,8 @@ return the rows they wrote.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -407,3 +409,21 @@ def dwell_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def visitor_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """For any two days, the devices that entered on both, from a written summary per day."""
     return summaries.visitor_overlap(materialize(summaries.daily_visitors(_visits(spark, folder)), "daily-visitors"))
+
+
+# ------------------------------------------------------------------ the log as tables for later jobs
+
+
+def probe_archive_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the probe log by local day, each sighting once."""
+    return jobs.probe_archive_job(spark, probe_log_path(folder), new_folder(spark, "archive"), "parquet", LOCAL_MIDNIGHT)
+
+
+def device_register_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All devices heard, and which of them belong to the shop or its staff."""
+    return jobs.device_register_job(spark, probe_log_path(folder), new_folder(spark, "devices"), "parquet", origin=LOCAL_MIDNIGHT)
+
+
+def pseudonymised_log_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A copy of the probe log with pseudonyms, made with a new secret that nobody keeps."""
+    return jobs.pseudonymised_log_job(spark, probe_log_path(folder), new_folder(spark, "pseudonymised"), secrets.token_hex(), "parquet")
