@@ -155,7 +155,6 @@ def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     ``docs``. Rows that share a ``doc_id`` are each taken as often as the
     most frequent of them.
     """
-    taken = plan.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    taken = taken.withColumnRenamed("doc_id", "_id")
-    joined = docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"]))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    taken = plan.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    joined = docs.select(F.struct(*docs.columns).alias("doc")).join(taken, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")))
+    return joined.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")

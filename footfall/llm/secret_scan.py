@@ -128,30 +128,33 @@ def matches(text: Column, rule: Rule, order: int) -> Column:
     return F.aggregate(found, start, place, lambda done: done["spans"])
 
 
-def scan(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Add ``secrets`` to every row of ``docs`` (``doc_id, text`` and any others).
+def scan(docs: DataFrame, rules: Sequence[Rule] = RULES, name: str = "secrets") -> DataFrame:
+    """Add ``name`` to every row of ``docs`` (``doc_id, text`` and any others).
 
-    ``secrets`` is an array of ``start, order, end, kind``, in characters
+    It is an array of ``start, order, end, kind``, in characters
     with the end exclusive, by start and then by the order of ``rules``.
     Matches of one rule don't overlap; those of different rules may. Null and
-    empty texts have none. An earlier column ``secrets`` is replaced.
+    empty texts have none. Rows that share a ``doc_id`` are searched for what
+    any of them may hold. An earlier column ``name`` is replaced; no other
+    name gets in the way.
     """
-    docs = docs.drop("secrets")
+    docs = docs.drop(name)
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
     trigrams = sorted({t for query in queries.values() for alternative in query for t in alternative})
-    searched = docs
+    searched = docs.select(F.struct(*docs.columns).alias("doc"))
     if trigrams:
-        found = candidates(trigram_index(docs, trigrams), rules).toDF("_id", "_kinds")
-        searched = docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]), "left")
+        found = candidates(trigram_index(docs, trigrams), rules)
+        searched = searched.join(found, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")), "left")
+    text = F.col("doc.text")
     spans = []
     for i, rule in enumerate(rules):
-        found = matches(F.col("text"), rule, i)
+        found = matches(text, rule, i)
         if queries[rule.kind]:
-            found = F.when(F.array_contains("_kinds", rule.kind), found)
+            found = F.when(F.array_contains("kinds", rule.kind), found)
         else:
-            found = F.when(F.col("text").rlike(rule.pattern), found)
+            found = F.when(text.rlike(rule.pattern), found)
         spans.append(F.coalesce(found, F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")))
-    return searched.select(*docs.columns, F.sort_array(F.concat(*spans)).alias("secrets"))
+    return searched.select("doc.*", F.sort_array(F.concat(*spans)).alias(name))
 
 
 def written(spans: Column) -> Column:
