@@ -1,8 +1,12 @@
 """From raw documents to training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame; all but
-the last return the columns of ``docs``. ``run`` writes what each stage
-returns as Parquet to the shared work folder and hands it to the next.
+the last return the columns of ``docs``, whatever further ones it has. Null
+and empty texts are dropped by the first stage. Repeated rows are one group of
+near-duplicates and all stay if they share the smallest id; ties elsewhere are
+settled as the operators say. An empty table stays empty. ``run`` writes what
+each stage returns as Parquet to the shared work folder and hands it to the
+next.
 """
 
 from __future__ import annotations
@@ -17,8 +21,8 @@ from footfall.llm.storage import scratch
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or unlike every language of the labelled ones."""
-    found = language.identify(docs, language.fit(docs))
-    return found.where(~F.col("rejected")).select(*docs.columns)
+    found = language.identify(docs.select("text", F.struct("*").alias("doc")), language.fit(docs))
+    return found.where(~F.col("rejected")).select("doc.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,8 +35,11 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace passwords, keys and tokens in the texts by a marker."""
-    found = secret_scan.scan(docs)
-    text = secret_scan.redacted(F.col("text"), F.col("secrets"))
+    name = "secrets"
+    while name in docs.columns:
+        name += "_found"
+    found = secret_scan.scan(docs, name=name)
+    text = secret_scan.redacted(F.col("text"), F.col(name))
     return found.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
 
 
