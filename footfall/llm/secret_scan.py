@@ -54,7 +54,8 @@ def trigram_query(pattern: str) -> list[frozenset[str]]:
 
 
 def _trigrams(run: str) -> set[str]:
-    return {run[i : i + 3].lower() for i in range(len(run) - 2)}
+    """Trigrams that cover a run; those between them would rule out little more."""
+    return {run[i : i + 3].lower() for i in (*range(0, len(run) - 2, 3), len(run) - 3) if i >= 0}
 
 
 def _runs(tree) -> list[list[str]]:
@@ -80,9 +81,9 @@ def _runs(tree) -> list[list[str]]:
 
 def trigram_index(docs: DataFrame, trigrams: Sequence[str]) -> DataFrame:
     """``trigram, doc_id``: the documents that hold each of ``trigrams``, in any case."""
-    lower = F.lower("text")
-    held = F.array_compact(F.array(*[F.when(lower.contains(t), F.lit(t)) for t in trigrams]))
-    return docs.select(F.explode(held).alias("trigram"), "doc_id")
+    lower = docs.select("doc_id", F.lower("text").alias("lower"))
+    held = F.array(*[F.when(F.contains("lower", F.lit(t)), F.lit(t)) for t in trigrams])
+    return lower.select(F.explode(held).alias("trigram"), "doc_id").where("trigram is not null")
 
 
 def candidates(index: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -98,34 +99,48 @@ def candidates(index: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return lists.select("doc_id", F.array_compact(F.array(*kinds)).alias("kinds")).where(F.size("kinds") > 0)
 
 
+def running_sums(values: Column) -> Column:
+    """The sums of an array's values up to each place.
+
+    Each round adds the sums from twice as far back, so long arrays take few.
+    """
+    rounds = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int"))
+
+    def add(sums: Column, i: Column) -> Column:
+        ahead = F.array_repeat(F.lit(0), F.call_function("shiftleft", F.lit(1), i))
+        return F.zip_with(sums, F.slice(F.concat(ahead, sums), F.lit(1), F.size(sums)), lambda a, b: a + b)
+
+    return F.aggregate(rounds, values, add)
+
+
 def matches(text: Column, rule: Rule, order: int) -> Column:
     """All matches of a rule, left to right: ``start, order, end, kind``, in characters, end exclusive.
 
     The lengths of the matches and of the text between them add up to positions.
     """
     pattern = F.lit(rule.pattern)
+
+    def lengths(group: int) -> Column:
+        return F.transform(F.regexp_extract_all(text, pattern, F.lit(group)), F.char_length)
+
     gaps = F.transform(F.split(text, rule.pattern, -1), F.char_length)
-    whole = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.char_length)
-    checked = F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.char_length) if rule.group else whole
-    found = F.zip_with(
-        F.arrays_zip(F.slice(gaps, 1, F.size(whole)).alias("gap"), whole.alias("length")),
-        checked,
-        lambda m, c: F.struct(m["gap"].alias("gap"), m["length"].alias("length"), (c >= rule.least).alias("counts")),
-    )
-    span = "array<struct<start:int,order:int,end:int,kind:string>>"
-
-    def place(done: Column, m: Column) -> Column:
-        start = done["at"] + m["gap"]
-        end = start + m["length"]
-        this = F.array(
-            F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        ).cast(span)
-        return F.struct(
-            end.alias("at"), F.when(m["counts"], F.concat(done["spans"], this)).otherwise(done["spans"]).alias("spans")
+    # The text after the last match has a gap of its own and no match.
+    parts = F.arrays_zip(gaps.alias("gap"), lengths(0).alias("length"), lengths(rule.group).alias("checked"))
+
+    def place(parts: Column) -> Column:
+        ends = running_sums(F.transform(parts, lambda m: m["gap"] + F.coalesce(m["length"], F.lit(0))))
+        spans = F.zip_with(
+            parts,
+            ends,
+            lambda m, end: F.when(
+                m["checked"] >= rule.least,
+                F.struct((end - m["length"]).alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind")),
+            ),
         )
+        return F.filter(spans, lambda s: s.isNotNull())
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(span).alias("spans"))
-    return F.aggregate(found, start, place, lambda done: done["spans"])
+    # A one-element array gives the parts a name, so that they are found once.
+    return F.element_at(F.transform(F.array(parts), place), 1)
 
 
 def scan(docs: DataFrame, rules: Sequence[Rule] = RULES, name: str = "secrets") -> DataFrame:

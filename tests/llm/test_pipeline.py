@@ -11,7 +11,7 @@ import pytest
 import xxhash
 
 import corpus_pipeline
-from footfall.llm import queries
+from footfall.llm import queries, secret_scan
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, _id int, score string, secrets string, copies int, lang_pred int"
 
@@ -85,3 +85,12 @@ def test_queries_equal_plain_versions(spark, folder):
     assert {r["doc_id"] for r in queries.personal_data_spans(spark, folder).collect()} == {i for i, _ in texts}
     best = queries.ranked_documents(spark, folder).where("rank = 1").collect()
     assert [(r["item_id"], r["doc_id"]) for r in best] == [(0, 7)]
+
+
+def test_many_matches_take_little_more_than_linear_time(spark):
+    # Made-up checksums, as in a list of files.
+    line = "0123456789abcdef0123456789abcdef é\n"
+    docs = spark.createDataFrame([(1, line * 100_000), (2, line * 3)], "doc_id int, text string")
+    found = {r["doc_id"]: r["secrets"] for r in secret_scan.scan(docs).collect()}
+    assert [(s["start"], s["end"]) for s in found[2]] == [(0, 32), (35, 67), (70, 102)]
+    assert len(found[1]) == 100_000 and found[1][-1]["end"] == 99_999 * 35 + 32
