@@ -1,10 +1,12 @@
 """Quality rules over words and lines, and a line labeller that finds boilerplate.
 
 The labeller is a linear-chain conditional random field with two labels,
-content and boilerplate. It is trained on documents with a quality label,
-all lines of a document taking its label, and marks the lines of other
-documents by Viterbi decoding. A document is kept if enough of its words are
-in content lines.
+content and boilerplate. Only whole documents have labels to train it on. So
+it learns from stretches of lines of good documents and of bad ones, one
+behind the other: each line takes the label of its document, and the joints
+show the field where content ends and boilerplate begins. It marks the lines
+of other documents by Viterbi decoding, and a document is kept if enough of
+its words are in content lines.
 """
 
 from __future__ import annotations
@@ -27,8 +29,8 @@ REPEAT_WINDOW = 5
 MIN_CONTENT_SHARE = 0.5
 # Documents, at most about as many of each label, that the labeller is trained on.
 SAMPLE_PER_LABEL = 1000
-# Long documents are trained on in stretches of this many lines.
-TRAINING_LINES = 64
+# Lines of one document, at most, that are trained on in a row.
+TRAINING_LINES = 12
 
 FEATURES = ("bias", "words", "symbols", "exclamations", "digits", "capitals", "word_length", "ends_sentence", "repeated")
 
@@ -45,21 +47,19 @@ class LineLabeller:
     transitions: np.ndarray
 
     def decode(self, lines: np.ndarray) -> np.ndarray:
-        """The most probable labels of one document's lines (a row of features each)."""
+        """The most probable labels of one document's lines (a row of features each, one at least)."""
         (a00, a01), (a10, a11) = self.transitions.tolist()
-        low = high = 0.0
-        came = []
-        for score in (lines @ self.weights).tolist():
+        first, *scores = (lines @ self.weights).tolist()
+        low, high, came = 0.0, first, []
+        for score in scores:
             from_low, from_high = low + a01, high + a11
             stay, back = low + a00, high + a10
             came.append((back > stay, from_high > from_low))
             low, high = max(stay, back), max(from_low, from_high) + score
-        label = high > low
-        labels = np.empty(len(came), bool)
-        for i in range(len(came) - 1, -1, -1):
-            labels[i] = label
-            label = came[i][label]
-        return labels
+        labels = [high > low]
+        for before in reversed(came):
+            labels.append(before[labels[-1]])
+        return np.array(labels[::-1], bool)
 
 
 @dataclass
@@ -212,38 +212,47 @@ def train(docs: DataFrame, labels: DataFrame, sample_per_label: int = SAMPLE_PER
     sample = chosen.select("text", "quality").mapInArrow(describe, "quality int, lines binary").toPandas()
     if sample["quality"].nunique() < 2:
         return None
-    stretches, labels = [], []
+    stretches: dict[int, list[np.ndarray]] = {0: [], 1: []}
     for quality, lines in sorted(zip(sample["quality"], sample["lines"])):
         rows = np.frombuffer(lines).reshape(-1, len(FEATURES))
-        for i in range(0, len(rows), TRAINING_LINES):
-            stretches.append(rows[i : i + TRAINING_LINES])
-            labels.append(quality)
-    return _fit(stretches, np.array(labels))
+        stretches[quality] += [rows[i : i + TRAINING_LINES] for i in range(0, len(rows), TRAINING_LINES)]
+    return _fit(*mixed_sequences(stretches[0], stretches[1]))
 
 
-def _fit(stretches: list[np.ndarray], labels: np.ndarray, rounds: int = 150, rate: float = 0.3, decay: float = 1e-3) -> LineLabeller:
-    """Maximise the labels' likelihood by gradient steps, all stretches at once.
+def mixed_sequences(bad: list[np.ndarray], good: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Sequences of one stretch of each kind, in either order, and the labels of their lines.
 
-    Both labels weigh the same in total, whatever their numbers of lines.
+    The fewer stretches of one kind are used again and again.
     """
-    length = np.array([len(s) for s in stretches])
+    draw = np.random.default_rng(5)
+    bad, good = ([side[i] for i in draw.permutation(len(side))] for side in (bad, good))
+    lines, labels = [], []
+    for i in range(max(len(bad), len(good))):
+        pair = [(0, bad[i % len(bad)]), (1, good[i % len(good)])][:: 1 - 2 * (i % 2)]
+        lines.append(np.vstack([rows for _, rows in pair]))
+        labels.append(np.concatenate([np.full(len(rows), label) for label, rows in pair]))
+    return lines, labels
+
+
+def _fit(sequences: list[np.ndarray], labels: list[np.ndarray], rounds: int = 150, rate: float = 0.3, decay: float = 1e-3) -> LineLabeller:
+    """Maximise the labels' likelihood by gradient steps, all sequences at once."""
+    length = np.array([len(s) for s in sequences])
     steps = length.max()
-    x = np.zeros((len(stretches), steps, len(FEATURES)))
-    for i, rows in enumerate(stretches):
-        x[i, : len(rows)] = rows
+    x, truth = np.zeros((len(sequences), steps, len(FEATURES))), np.zeros((len(sequences), steps), int)
+    for i, (rows, marks) in enumerate(zip(sequences, labels)):
+        x[i, : len(rows)], truth[i, : len(rows)] = rows, marks
     inside = np.arange(steps) < length[:, None]
-    mass = np.array([length[labels == k].sum() for k in (0, 1)])
-    importance = (0.5 / mass)[labels]
+    share = 1 / length.sum()
+    observed = np.zeros((2, 2))
+    np.add.at(observed, (truth[:, :-1][inside[:, 1:]], truth[:, 1:][inside[:, 1:]]), share)
     weights, transitions = np.zeros(len(FEATURES)), np.zeros((2, 2))
     momentum = [np.zeros_like(weights), np.zeros_like(transitions)]
-    truth = np.eye(2)[labels]
     for _ in range(rounds):
         single, pairs = _marginals(x @ weights, transitions, inside)
-        toward = (truth[:, None, 1] - single[:, :, 1]) * inside * importance[:, None]
-        observed = np.einsum("n,na,nb->ab", importance * (length - 1), truth, truth)
+        toward = (truth - single[:, :, 1]) * inside * share
         steps_by = [
             np.einsum("nt,ntf->f", toward, x) - decay * weights,
-            observed - np.einsum("n,nab->ab", importance, pairs) - decay * transitions,
+            observed - share * pairs.sum(0) - decay * transitions,
         ]
         momentum = [0.9 * m + s for m, s in zip(momentum, steps_by)]
         weights = weights + rate * momentum[0]
