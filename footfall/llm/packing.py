@@ -22,6 +22,9 @@ from footfall.llm.tokens import word_tokenizer
 MAX_LENGTH = 2048
 END_ID = 1
 
+# Text that is tokenized at a time, and pieces that are handed on at a time.
+SLICE_BYTES, SLICE_PIECES = 1 << 20, 1000
+
 PIECES_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
@@ -53,7 +56,7 @@ def binary_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path)
-        for batch, texts in text_slices(batches):
+        for batch, texts in text_slices(batches, max_bytes=SLICE_BYTES):
             ids, counts = tokenizer.texts(texts, end_id)
             buffer = memoryview(ids.astype("<u4")).cast("B")
             rows, first = [], 0
@@ -62,8 +65,8 @@ def binary_pieces(
                     at = first + start
                     rows.append((doc_id, start, length, count, buffer[4 * at : 4 * (at + length)]))
                 first += count
-            for i in range(0, len(rows), 4000):
-                doc, start, length, count, piece = zip(*rows[i : i + 4000])
+            for i in range(0, len(rows), SLICE_PIECES):
+                doc, start, length, count, piece = zip(*rows[i : i + SLICE_PIECES])
                 yield pa.RecordBatch.from_arrays(
                     [*(pa.array(c, pa.int64()) for c in (doc, start, length, count)), pa.array(piece, pa.binary())],
                     names=["doc_id", "start", "length", "doc_tokens", "ids"],
