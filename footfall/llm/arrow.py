@@ -29,6 +29,8 @@ def text_slices(
             stop = min(stop, start + max_rows)
             yield batch.slice(start, stop - start), texts.slice(start, stop - start)
             start = stop
+    # The worker lives on, next to the memory that later stages need.
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

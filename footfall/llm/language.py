@@ -34,7 +34,7 @@ MIN_MARGIN = 0.04
 UNDETERMINED = "und"
 
 # Texts that are counted at a time, at most: each takes a row of all buckets.
-SLICE_BYTES, SLICE_ROWS = 1 << 20, 256
+SLICE_BYTES, SLICE_ROWS = 1 << 18, 128
 
 
 @dataclass
