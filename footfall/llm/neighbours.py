@@ -5,13 +5,16 @@ holds as many; the means of the parts are the centroids, each with a posting
 list. Every vector is listed with its nearest centroid and with others
 nearly as near, so that a neighbour just across a border is not missed. A
 graph that links each centroid to those around it finds the centroids near a
-vector. A query reads its nearest lists, as many as it takes to find nearly
-all true neighbours; how many that is differs from table to table, so it is
-measured on some of the queries, which are compared with every vector.
+vector. A query reads the lists whose distance is within some ratio of its
+nearest one's, so one that lies between many lists reads more than one that
+lies in the middle of its own. Which ratio finds nearly all true neighbours
+differs from table to table, so it is measured on some of the queries, which
+are compared with every vector.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,18 +31,19 @@ NEIGHBOURS = 20
 # Vectors that the centroids are fitted on, at most about as many.
 SAMPLE = 50_000
 LIST_TARGET = 256
-# Rows of one list that one task compares at a time.
+# Stored vectors, and queries, of one list that one task compares at a time.
 LIST_LIMIT = 20_000
-# How much farther than the nearest centroid another may be, in distance. In
-# many dimensions distances differ little: at 1.2, nearly all lists are near.
-STORE_RATIO, SEARCH_RATIO = 1.05, 1.05
-MAX_COPIES = 8
-# Lists that a query reads at least, however few would do.
-LEAST_LISTS = 32
+# How much farther than the nearest centroid another may be for a vector to be
+# listed there too, and how many lists may hold it. In many dimensions
+# distances differ little: at 1.2, nearly all lists are near.
+STORE_RATIO, MAX_COPIES = 1.05, 8
 # Share of their true neighbours that queries find on average, and the number
-# of queries, at most, on which the lists needed for that are measured.
+# of queries, at most, on which the ratio needed for that is measured.
 RECALL, JUDGED = 0.99, 500
-LINKS, BEAM = 16, 32
+# Of the judged queries, at most this share may find less than ``POOR`` of theirs.
+POOR, POOR_SHARE = 0.9, 0.002
+# Centroids that each one is linked to, and the nearest ones of which a search looks at all links.
+LINKS, BEAM = 16, 16
 
 
 @dataclass
@@ -49,65 +53,39 @@ class CentroidGraph:
     centres: np.ndarray
     links: np.ndarray
 
-    def near(self, points: np.ndarray, ratio: float, most: int | None = None, least: int = 1) -> tuple[np.ndarray, np.ndarray]:
-        """For each point, the centroids within ``ratio`` of its nearest one's distance.
+    def near(self, points: np.ndarray, ratio: float, most: int | None = None, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """For each point, the centroids within ``ratio`` of its nearest one's distance, at most ``most``.
 
-        Returns row numbers and, beside them, centroids, ``least`` for each
-        point in any case if there are as many. The search widens
-        its beam until the farthest centroid in it is out of reach, so a
-        point gets all lists the ratio names, unless ``most`` limits them.
+        A nearest distance under ``least`` counts as that. Returns row numbers and, beside them, centroids. The search starts
+        from centroids spread over all parts and follows the links of those
+        in reach: the ``BEAM`` nearest so far, and all that the ratio names.
         """
-        rows, lists = [], []
-        # For many lists, measuring every centroid is exact and less work than a wide beam.
-        todo, beam = np.arange(len(points)), min(BEAM, len(self.centres)) if least < BEAM else len(self.centres)
-        while len(todo):
-            found, distance = self._search(points[todo], beam)
-            within = distance <= ratio * distance[:, :1] + 1e-9
-            within[:, :least] = True
-            done = ~within[:, -1] | (beam == len(self.centres)) | (most is not None and most <= beam)
-            if most is not None:
-                within[:, most:] = False
-            row, column = np.nonzero(within & done[:, None])
-            rows.append(todo[row])
-            lists.append(found[row, column])
-            todo, beam = todo[~done], min(4 * beam, len(self.centres))
-        return np.concatenate([*rows, np.empty(0, int)]).astype(int), np.concatenate([*lists, np.empty(0, int)]).astype(int)
-
-    def places(self, points: np.ndarray) -> np.ndarray:
-        """For each point and centroid, how many centroids are nearer to the point."""
-        return np.argsort(self._search(points, len(self.centres))[0], axis=1)
-
-    def _search(self, points: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Best-first search over the graph for all points at once; nearest first."""
-        count, every = len(points), np.arange(len(points))[:, None]
-        size = (self.centres**2).sum(1)
-        own = (points**2).sum(1)[:, None]
-
-        def measure(lists: np.ndarray) -> np.ndarray:
-            inner = np.einsum("nd,nkd->nk", points, self.centres[lists])
-            return np.sqrt(np.maximum(own + size[lists] - 2 * inner, 0))
-
-        if beam == len(self.centres):
-            lists = np.tile(np.arange(beam), (count, 1))
-            distance = np.sqrt(np.maximum(own + size - 2 * points @ self.centres.T, 0))
-            order = np.argsort(distance, axis=1, kind="stable")
-            return lists[every, order], distance[every, order]
-        # Start from centroids spread over all parts.
-        lists = np.tile(np.linspace(0, len(self.centres) - 1, beam).astype(int), (count, 1))
-        distance, opened = measure(lists), np.zeros((count, beam), bool)
-        seen = np.zeros((count, len(self.centres)), bool)
-        seen[every, lists] = True
-        while not opened.all():
-            best = np.where(opened, np.inf, distance).argmin(1)[:, None]
-            opened[every, best] = True
-            ahead = self.links[lists[every, best][:, 0]]
-            gap = np.where(seen[every, ahead], np.inf, measure(ahead))
-            seen[every, ahead] = True
-            lists, distance = np.hstack([lists, ahead]), np.hstack([distance, gap])
-            opened = np.hstack([opened, np.isinf(gap)])
-            order = np.argsort(distance, axis=1, kind="stable")[:, :beam]
-            lists, distance, opened = lists[every, order], distance[every, order], opened[every, order]
-        return lists, distance
+        count, size = len(self.centres), (self.centres**2).sum(1)
+        own = (points**2).sum(1)
+        distance = np.full((len(points), count), np.inf)
+        opened = np.zeros(distance.shape, bool)
+        beam = min(BEAM, count)
+        row = np.repeat(np.arange(len(points)), beam)
+        centre = np.tile(np.linspace(0, count - 1, beam).astype(int), len(points))
+        while len(row):
+            inner = np.einsum("nd,nd->n", points[row], self.centres[centre])
+            distance[row, centre] = np.sqrt(np.maximum(own[row] + size[centre] - 2 * inner, 0))
+            reach = np.partition(distance, beam - 1, axis=1)[:, beam - 1]
+            if most is None:
+                reach = np.maximum(reach, ratio * np.maximum(distance.min(1), least) + 1e-9)
+            row, centre = np.nonzero(~opened & (distance <= reach[:, None]))
+            opened[row, centre] = True
+            ahead = np.unique((row[:, None] * count + self.links[centre]).ravel())
+            row, centre = np.divmod(ahead, count)
+            new = np.isinf(distance[row, centre])
+            row, centre = row[new], centre[new]
+        within = distance <= ratio * np.maximum(distance.min(1, keepdims=True), least) + 1e-9
+        if most is not None and most < count:
+            order = np.argpartition(distance, most - 1, axis=1)[:, :most]
+            chosen = np.zeros(distance.shape, bool)
+            np.put_along_axis(chosen, order, True, axis=1)
+            within &= chosen
+        return np.nonzero(within)
 
 
 def balanced_centres(points: np.ndarray, parts: int) -> np.ndarray:
@@ -181,16 +159,22 @@ def nearest(vectors: DataFrame, is_query: Column, space: Scratch, count: int = N
         return spark.createDataFrame([], result)
     rows = rows.where(F.size("embedding") == most["d"])
     longest = most["longest"]
-    share = min(1.0, SAMPLE / most["n"])
+    # Of equal vectors only those with the smallest ids can be in a result: as
+    # many as it has places, and the query itself. Tasks drop the others before the shuffle.
+    copy = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    candidates = rows.withColumn("copy", copy).where(F.col("copy") <= count + 1).drop("copy")
+    candidates = space.keep(candidates, "candidates")
+    number = candidates.count()
+    share = min(1.0, SAMPLE / number)
     # The limit only matters if ids repeat.
-    sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < share * (1 << 20)).limit(2 * SAMPLE)
+    sample = candidates.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < share * (1 << 20)).limit(2 * SAMPLE)
     points = np.stack(sample.toPandas().sort_values("vec_id")["embedding"].to_list())
 
     def stretched(x: np.ndarray) -> np.ndarray:
         """One more component gives all vectors one length, so nearest means largest inner product."""
         return np.column_stack([x, np.sqrt(np.maximum(longest**2 - (x**2).sum(1), 0))])
 
-    lists = max(1, min(most["n"] // LIST_TARGET, len(points) // 8))
+    lists = max(1, min(number // LIST_TARGET, len(points) // 8))
     graph = link_centres(balanced_centres(stretched(points), lists))
 
     def facing(x: np.ndarray) -> np.ndarray:
@@ -198,58 +182,66 @@ def nearest(vectors: DataFrame, is_query: Column, space: Scratch, count: int = N
         return np.column_stack([x * (longest / np.linalg.norm(x, axis=1, keepdims=True)), np.zeros(len(x))])
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches, 1000):
+        for batch in _slices(batches, 500):
             yield _listed(batch, *graph.near(stretched(_matrix(batch.column("embedding"))), STORE_RATIO, MAX_COPIES))
 
-    posting = "list int, vec_id bigint, embedding array<double>"
-    posted = space.keep(rows.mapInArrow(post, posting), "postings")
+    posted = space.keep(candidates.mapInArrow(post, "list int, vec_id bigint, embedding array<double>"), "postings")
     queries = rows.where(is_query)
-    least = LEAST_LISTS
-    if lists > least:
-        judged = queries.orderBy(F.xxhash64(F.lit(1), "vec_id")).limit(JUDGED).toPandas().drop_duplicates("vec_id")
-        if len(judged):
-            places = graph.places(facing(np.stack(judged["embedding"].to_list())))
-            least = max(least, lists_needed(judged, places, rows, posted, count))
+    judged = queries.orderBy(F.xxhash64(F.lit(1), "vec_id")).limit(JUDGED).toPandas().drop_duplicates("vec_id")
+    if judged.empty:
+        return spark.createDataFrame([], result)
+    asked = facing(np.stack(judged["embedding"].to_list()))
+    distance = np.sqrt(np.maximum((asked**2).sum(1)[:, None] + (graph.centres**2).sum(1) - 2 * asked @ graph.centres.T, 0))
+    # A query right on a centroid, as among many near copies, reads as far around it as most do.
+    usual = float(np.median(distance.min(1))) or 1.0
+    ratio = ratio_needed(judged, distance / np.maximum(distance.min(1, keepdims=True), usual), candidates, posted, count)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches, 200):
-            yield _listed(batch, *graph.near(facing(_matrix(batch.column("embedding"))), SEARCH_RATIO, least=least))
-
-    # At most one row per centroid; long lists are compared in several parts.
-    long = posted.groupBy("list").count().where(F.col("count") > LIST_LIMIT)
-    parts = F.coalesce(F.ceil(F.col("count") / LIST_LIMIT), F.lit(1)).cast("int")
-    stored = posted.join(long, "list", "left").withColumn("part", F.pmod(F.xxhash64("vec_id"), parts).cast("int"))
-    asking = queries.mapInArrow(ask, posting).join(long, "list", "left")
-    asking = asking.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-
-    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        return best_pairs(left, right, count)
-
-    columns = ["list", "part", "vec_id", "embedding"]
+        for batch in _slices(batches, 500):
+            row, near = graph.near(facing(_matrix(batch.column("embedding"))), ratio, least=usual)
+            ends = np.searchsorted(row, np.arange(batch.num_rows + 1))
+            read = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(near, pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("embedding"), read], names=["vec_id", "embedding", "lists"])
+
+    asking = space.keep(queries.mapInArrow(ask, "vec_id bigint, embedding array<double>, lists array<int>"), "queries")
+    asking = asking.select(F.explode("lists").alias("list"), "vec_id", "embedding")
     pairs = (
-        asking.select(*columns)
-        .toDF(*columns)  # names of its own, as both sides come from one table
-        .groupBy("list", "part")
-        .cogroup(stored.select(*columns).groupBy("list", "part"))
-        .applyInArrow(compare, "query_id bigint, vec_id bigint, score double")
+        _in_blocks(asking, "row", "column", posted)
+        .groupBy("list", "row", "column")
+        .cogroup(_in_blocks(posted, "column", "row", asking).groupBy("list", "row", "column"))
+        .applyInArrow(lambda left, right: best_pairs(left, right, count), "query_id bigint, vec_id bigint, score double")
     )
     return _ranked(pairs, count).select("query_id", "rank", "vec_id", "score")
 
 
+def _in_blocks(rows: DataFrame, own: str, other: str, others: DataFrame) -> DataFrame:
+    """Cut the ``rows`` of a long list into blocks, and repeat each for every block of the ``others``.
+
+    ``own`` and ``other`` name the columns with the numbers of the blocks.
+    """
+    for side, name in ((rows, own), (others, other)):
+        # At most one row per centroid.
+        long = side.groupBy("list").count().where(F.col("count") > LIST_LIMIT)
+        blocks = long.select("list", F.ceil(F.col("count") / LIST_LIMIT).cast("int").alias(f"{name}s"))
+        rows = rows.join(F.broadcast(blocks), "list", "left").fillna(1, [f"{name}s"])
+    mine = F.pmod(F.xxhash64("vec_id"), F.col(f"{own}s")).cast("int").alias(own)
+    return rows.select("list", "vec_id", "embedding", mine, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other))
+
+
 def _ranked(pairs: DataFrame, count: int) -> DataFrame:
     """The ``count`` best of each query's pairs, with their ``rank``."""
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return pairs.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
 
 
-def lists_needed(judged: pd.DataFrame, places: np.ndarray, rows: DataFrame, posted: DataFrame, count: int) -> int:
-    """How many of its nearest lists a query has to read to find ``RECALL`` of its neighbours.
+def ratio_needed(judged: pd.DataFrame, ratios: np.ndarray, candidates: DataFrame, posted: DataFrame, count: int) -> float:
+    """Within which ratio of the nearest list's distance a query has to read to find ``RECALL`` of its neighbours.
 
-    ``judged`` are queries that stand for all, ``places`` the place of every
-    list among those near each of them. They are compared with all ``rows``,
-    and ``posted`` tells which lists hold their true neighbours. The mean
-    recall has to exceed the target by two standard errors, as other queries
-    may do worse.
+    ``judged`` are queries that stand for all, ``ratios`` the distance of
+    each list from each of them, divided by the least. They are compared with
+    all ``candidates``, and ``posted`` tells which lists hold their true
+    neighbours. The mean recall has to exceed the target by two standard
+    errors, as other queries may do worse, and few may find less than ``POOR``.
     """
     queries = pa.table({"vec_id": judged["vec_id"].to_numpy(), "embedding": pa.array(judged["embedding"].to_list())})
 
@@ -263,16 +255,20 @@ def lists_needed(judged: pd.DataFrame, places: np.ndarray, rows: DataFrame, post
         if found:
             yield from found.to_batches()
 
-    true = _ranked(rows.mapInArrow(compare, "query_id bigint, vec_id bigint, score double"), count)
+    true = _ranked(candidates.mapInArrow(compare, "query_id bigint, vec_id bigint, score double"), count)
     held = posted.join(F.broadcast(true.select("query_id", "vec_id")), "vec_id").select("query_id", "vec_id", "list").toPandas()
     held["row"] = pd.Index(judged["vec_id"]).get_indexer(held["query_id"])
-    held["place"] = places[held["row"], held["list"]]
-    first = held.groupby(["row", "vec_id"])["place"].min().reset_index()
-    found = np.zeros(places.shape)
-    np.add.at(found, (first["row"], first["place"]), 1)
-    found = found[found.any(1)].cumsum(1)
-    recall = found / found[:, -1:]
-    return int((recall.mean(0) - 2 * recall.std(0) / np.sqrt(len(recall)) >= RECALL).argmax()) + 1
+    held["ratio"] = ratios[held["row"], held["list"]]
+    least = held.groupby(["row", "vec_id"])["ratio"].min()
+    if least.empty:
+        return 1.0
+
+    def enough(ratio: float) -> bool:
+        recall = (least <= ratio).groupby("row").mean()
+        return recall.mean() - 2 * recall.std(ddof=0) / np.sqrt(len(recall)) >= RECALL and (recall < POOR).mean() <= POOR_SHARE
+
+    steps = np.unique(least)
+    return float(steps[bisect_left(steps, True, key=enough)])
 
 
 def _slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:

@@ -54,6 +54,35 @@ def test_search_widens_with_the_number_of_lists(spark, monkeypatch):
     assert hits >= 0.985 * 20 * 600
 
 
+def test_graph_finds_the_centroids_in_reach():
+    draw = np.random.default_rng(7)
+    centres, points = draw.normal(size=(900, 8)), draw.normal(size=(200, 8))
+    graph = neighbours.link_centres(centres)
+    distance = np.linalg.norm(points[:, None] - centres, axis=2)
+    for ratio, least in ((1.0, 0.0), (1.4, 0.0), (1.2, 1.5)):
+        found = set(zip(*graph.near(points, ratio, least=least)))
+        true = set(zip(*np.nonzero(distance <= ratio * np.maximum(distance.min(1, keepdims=True), least) + 1e-9)))
+        # A search that starts elsewhere and follows links may miss one.
+        assert len(found & true) >= 0.97 * max(len(found), len(true))
+    row, _ = graph.near(points, 2.0, most=3)
+    assert (np.bincount(row, minlength=200) <= 3).all()
+
+
+def test_search_among_many_equal_vectors(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_LIMIT", 100)
+    x = np.random.default_rng(8).normal(size=(3000, 8))
+    x[1000:2000] = 3 * x[0]
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(1500, x[1500].tolist())] * 30
+    with scratch(spark) as space:
+        vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+        got = neighbours.nearest(vectors, F.col("vec_id") % 2 == 0, space).toPandas()
+    found = got.sort_values("rank").groupby("query_id")["vec_id"].agg(list)
+    assert len(found) == 1500
+    # The copies are nearest to each other, and ties go to the smaller ids.
+    assert found[1000] == list(range(1001, 1021)) and found[1500] == list(range(1000, 1020))
+    assert found[1010] == [i for i in range(1000, 1021) if i != 1010]
+
+
 def test_audit_locates_damage(spark):
     pages = [(i, None if i == 3 else f"http://a.example/{i}", None if i == 4 else "é" * (i * 7 % 300)) for i in range(400)]
     records = fixity.warc_records(spark.createDataFrame(pages, "page_id bigint, url string, html string"), "2025-01-01T00:00:00Z", 20_000)
