@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.arrow import text_slices
@@ -85,3 +85,16 @@ def as_sequences(pieces: DataFrame) -> DataFrame:
     """
     ordered = pieces.sortWithinPartitions("length", "doc_id", "start")
     return ordered.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("bigint")})
+
+
+def write_by_length(sequences: DataFrame, path: str) -> None:
+    """Write sequences to a new folder ``path``, those of each length to a folder of their own.
+
+    Each task adds at most one file to each length.
+    """
+    sequences.sortWithinPartitions("length", "sequence_id").write.partitionBy("length").parquet(path)
+
+
+def of_length(spark: SparkSession, path: str, length: int) -> DataFrame:
+    """The sequences of one length that ``write_by_length`` wrote; files of other lengths are not read."""
+    return spark.read.parquet(path).where(F.col("length") == length)

@@ -4,9 +4,11 @@ Every position of a text starts a suffix, and only its first ``depth`` bytes
 matter. The first pass deals suffixes out by a digit that their first
 ``depth`` bytes determine: the least hash of the short strings in them.
 Neighbouring suffixes mostly share it, so they travel together as one span
-of text. Within a part, spans that occur again as a whole are settled at
-once; the suffixes of the others are put in order four bytes at a time, most
-significant first, dropping those that are alone with their prefix. The
+of text. Spans that occur again as a whole are settled at once, first within
+each slice of documents, so that a part gets a common passage once from each
+slice, and then within the part. The suffixes of the others are put in order
+four bytes at a time, most significant first, dropping those that are alone
+with their prefix. The
 groups left after ``depth`` bytes are exactly the repeated strings, and all
 but the earliest member of each is removed.
 """
@@ -25,6 +27,7 @@ from footfall.llm.arrow import find, repeated_values, spread, text_bytes, text_s
 DEPTH = 100
 # Length of the short strings whose least hash is the first digit.
 SHORT = 16
+MIX = np.uint64(0x9E3779B97F4A7C15)
 # Bytes of text behind each part of the first pass.
 PART_BYTES = 6 << 20
 # A short string behind more than this share of all spans is crowded: it
@@ -35,13 +38,14 @@ CODEC = pa.Codec("zstd", compression_level=3)
 # Suffixes that are hashed at a time.
 BLOCK = 1 << 20
 
-SPANS = "part int, docs binary, starts binary, sizes binary, which binary, lengths binary, data binary"
+# A row holds many spans of one part, or ranges that are settled and have no text.
+SPANS = "part int, docs binary, starts binary, sizes binary, data binary, spans bigint, bytes bigint"
 
 
 def short_hashes(raw: np.ndarray) -> np.ndarray:
     """A 63-bit hash of the ``SHORT`` bytes from each position on."""
     eight = np.lib.stride_tricks.sliding_window_view(raw, 8).copy().view(np.uint64).ravel()
-    mixed = eight[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ eight[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
+    mixed = eight[:-8] * MIX ^ eight[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
     mixed ^= mixed >> np.uint64(29)
     mixed *= np.uint64(0xBF58476D1CE4E5B9)
     return (mixed ^ mixed >> np.uint64(32)) >> np.uint64(1)
@@ -123,50 +127,71 @@ def removals(docs: DataFrame, parts: int, crowded: np.ndarray, depth: int = DEPT
             text, position, size, digit = cut_spans(raw, offsets, crowded, depth)
             if not len(text):
                 continue
-            part = (digit * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(parts)
-            order = np.argsort(part, kind="stable")
-            text, position, size, part = text[order], position[order], size[order], part[order]
+            part = (digit * MIX >> np.uint64(33)) % np.uint64(parts)
+            doc, start = ids[text], position - offsets[text]
+            order = np.lexsort((start, doc, part))
+            doc, start, size, part, position = (c[order] for c in (doc, start, size, part, position))
             data = raw.tobytes()
-            pieces = [data[a:b] for a, b in zip(position.tolist(), (position + size + depth - 1).tolist())]
-            cuts = np.flatnonzero(np.diff(part, prepend=part[0] + np.uint64(1), append=part[-1] + np.uint64(1)))
+            # Equal spans are in one part, where the earliest comes first.
+            seen: dict[bytes, int] = {}
+            pieces = (data[a:b] for a, b in zip(position.tolist(), (position + size + depth - 1).tolist()))
+            first = np.fromiter((seen.setdefault(p, i) for i, p in enumerate(pieces)), np.int64, len(position))
+            # Two rows with the same id and start are one string, not a repeat.
+            again = (doc != doc[first]) | (start != start[first])
+            settled = joined_ranges(doc[again], start[again], start[again] + size[again] + depth - 1)
+            kept = np.unique(first)
+            doc, start, size, part, pieces = doc[kept], start[kept], size[kept], part[kept], list(seen)
+            cuts = np.append(np.flatnonzero(np.diff(part, prepend=part[0] + np.uint64(1))), len(part))
             rows = []
             for a, b in zip(cuts.tolist(), cuts[1:].tolist()):
-                seen: dict[bytes, int] = {}
-                which = np.array([seen.setdefault(p, len(seen)) for p in pieces[a:b]], np.int32)
-                lengths = np.fromiter(map(len, seen), np.int32, len(seen))
-                starts = (position[a:b] - offsets[text[a:b]]).astype(np.int64)
-                rows.append(
-                    (int(part[a]), _pack(ids[text[a:b]]), _pack(starts), _pack(size[a:b].astype(np.int32)), _pack(which))
-                    + (_pack(lengths), _pack(np.frombuffer(b"".join(seen), np.uint8)), b - a, len(seen), int(lengths.sum()))
-                )
+                own = b"".join(pieces[a:b])
+                packed = (_pack(doc[a:b]), _pack(start[a:b]), _pack(size[a:b].astype(np.int32)), _pack(np.frombuffer(own, np.uint8)))
+                rows.append((int(part[a]), *packed, b - a, len(own)))
+            if len(settled[0]):
+                # Any part will do, but not the same one for all slices.
+                anywhere = int((ids[:1].astype(np.uint64) * MIX >> np.uint64(33))[0]) % parts
+                packed = (_pack(settled[0]), _pack(settled[1]), _pack((settled[2] - settled[1]).astype(np.int32)), b"")
+                rows.append((anywhere, *packed, len(settled[0]), 0))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), *[pa.binary()] * 6, *[pa.int64()] * 3])],
-                names=["part", "docs", "starts", "sizes", "which", "lengths", "data", "spans", "pieces", "bytes"],
+                [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), *[pa.binary()] * 4, *[pa.int64()] * 2])],
+                names=["part", "docs", "starts", "sizes", "data", "spans", "bytes"],
             )
 
     def settle(table: pa.Table) -> pa.Table:
         codes: dict[bytes, int] = {}
-        docs, starts, sizes, code = [], [], [], []
+        spans, settled = [], []
         for row in table.to_batches(max_chunksize=1):
             r = {name: row.column(name)[0].as_py() for name in row.schema.names}
-            lengths = _unpack(r["lengths"], r["pieces"], np.int32)
+            docs, starts = _unpack(r["docs"], r["spans"], np.int64), _unpack(r["starts"], r["spans"], np.int64)
+            sizes = _unpack(r["sizes"], r["spans"], np.int32).astype(np.int64)
+            if not r["bytes"]:
+                settled.append((docs, starts, starts + sizes))
+                continue
             data = _unpack(r["data"], r["bytes"], np.uint8).tobytes()
-            ends = np.cumsum(lengths)
-            own = [codes.setdefault(data[a:b], len(codes)) for a, b in zip((ends - lengths).tolist(), ends.tolist())]
-            docs.append(_unpack(r["docs"], r["spans"], np.int64))
-            starts.append(_unpack(r["starts"], r["spans"], np.int64))
-            sizes.append(_unpack(r["sizes"], r["spans"], np.int32))
-            code.append(np.array(own, np.int64)[_unpack(r["which"], r["spans"], np.int32)])
-        doc, start, end = later_ranges(
-            np.concatenate(docs), np.concatenate(starts), np.concatenate(sizes), np.concatenate(code), list(codes), depth
-        )
-        return pa.table({"doc_id": doc, "start": start, "end": end})
+            ends = np.cumsum(sizes + depth - 1)
+            own = [codes.setdefault(data[a:b], len(codes)) for a, b in zip([0, *ends.tolist()], ends.tolist())]
+            spans.append((docs, starts, sizes, np.array(own, np.int64)))
+        if spans:
+            settled.append(later_ranges(*(np.concatenate(c) for c in zip(*spans)), list(codes), depth))
+        return pa.table({n: np.concatenate(c) for n, c in zip(("doc_id", "start", "end"), zip(*settled))})
 
     named = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"), "text")
-    dealt = named.mapInArrow(deal, f"{SPANS}, spans bigint, pieces bigint, bytes bigint")
+    dealt = named.mapInArrow(deal, SPANS)
     return dealt.groupBy("part").applyInArrow(settle, "doc_id bigint, start bigint, end bigint")
 
 
+def joined_ranges(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same bytes of each document in as few ranges as possible."""
+    order = np.lexsort((starts, docs))
+    docs, starts, ends = docs[order], starts[order], ends[order]
+    # One scale for all documents, so that the farthest end so far is a running maximum.
+    ahead = np.cumsum(np.diff(docs, prepend=docs[:1]) != 0) << 40
+    reached = np.maximum.accumulate(ends + ahead)
+    new = np.append(True, starts[1:] + ahead[1:] > reached[:-1])[: len(docs)]
+    last = np.append(new[1:], True)[: len(docs)]
+    return docs[new], starts[new], reached[last] - ahead[last]
+
+
 def later_ranges(
     docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, code: np.ndarray, pieces: list[bytes], depth: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -176,7 +201,7 @@ def later_ranges(
     on, and its text is ``pieces[code[i]]``.
     """
     order = np.lexsort((starts, docs))
-    docs, starts, sizes, code = docs[order], starts[order], sizes[order].astype(np.int64), code[order]
+    docs, starts, sizes, code = docs[order], starts[order], sizes[order], code[order]
     first = np.full(len(pieces), len(code))
     np.minimum.at(first, code, np.arange(len(code)))
     # Two rows with the same id and start are one string, not a repeat.

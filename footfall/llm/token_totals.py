@@ -24,7 +24,8 @@ from footfall.llm.storage import Scratch
 from footfall.llm.tokens import word_tokenizer
 
 GROUP = ["source", "lang", "tokenizer"]
-CHANGES = "batch string, attempt string, source string, lang string, tokenizer string, documents bigint, tokens bigint"
+CHANGES = "source string, lang string, tokenizer string, documents bigint, tokens bigint, attempt string"
+COMMITS = "batch string, attempt string"
 
 
 def counted(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -64,27 +65,48 @@ def changes(added: DataFrame | None = None, withdrawn: DataFrame | None = None)
 def commit(table: str, batch: str, signed: DataFrame) -> None:
     """Add a batch of changes to the table at path ``table``; nothing happens if it is there already.
 
-    The rows of a batch appear together when the write commits. If two
-    writers commit one batch at the same time, one of them counts.
+    Each attempt writes its rows to a folder of its own and then a file with
+    one row that names the batch. Rows count once that file is there, so an
+    attempt that breaks off has no effect and can be repeated. If two writers
+    commit one batch at the same time, one of them counts.
     """
     spark = signed.sparkSession
-    if exists(spark, table) and not spark.read.schema(CHANGES).parquet(table).where(F.col("batch") == batch).isEmpty():
+    if not committed(spark, table).where(F.col("batch") == batch).isEmpty():
         return
+    attempt = f"a{uuid.uuid4().hex}"
     sums = signed.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-    named = sums.select(F.lit(batch).alias("batch"), F.lit(uuid.uuid4().hex).alias("attempt"), "*")
-    named.write.mode("append").parquet(table)
+    sums.write.parquet(f"{table}/changes/attempt={attempt}")
+    confirm(spark, table, batch, attempt)
+
+
+def confirm(spark: SparkSession, table: str, batch: str, attempt: str) -> None:
+    """Let the rows that ``attempt`` has written count as the changes of ``batch``."""
+    named = spark.range(1).select(F.lit(batch).alias("batch"))
+    named.coalesce(1).write.parquet(f"{table}/commits/attempt={attempt}")
+
+
+def committed(spark: SparkSession, table: str) -> DataFrame:
+    """``batch, attempt`` of every committed batch."""
+    if not exists(spark, f"{table}/commits"):
+        return spark.createDataFrame([], COMMITS)
+    found = spark.read.schema(COMMITS).parquet(f"{table}/commits")
+    return found.groupBy("batch").agg(F.min("attempt").alias("attempt"))
 
 
 def totals(spark: SparkSession, table: str) -> DataFrame:
     """``source, lang, tokenizer, documents, tokens`` over all committed batches.
 
     Groups whose documents have all gone are left out. Null sources and
-    languages form groups of their own.
+    languages form groups of their own. Without a committed batch the result
+    is empty.
     """
-    rows = spark.read.schema(CHANGES).parquet(table)
-    counts = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    sums = rows.join(counts, ["batch", "attempt"]).groupBy(*GROUP)
-    return sums.agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents != 0")
+    batches = committed(spark, table)
+    if exists(spark, f"{table}/changes"):
+        rows = spark.read.schema(CHANGES).parquet(f"{table}/changes").join(batches, "attempt", "left_semi")
+    else:
+        rows = spark.createDataFrame([], CHANGES)
+    sums = rows.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
+    return sums.where("documents != 0")
 
 
 def exists(spark: SparkSession, path: str) -> bool:

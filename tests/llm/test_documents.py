@@ -71,6 +71,17 @@ def test_pieces_hold_the_tokenizers_ids(docs, rows, tokenizer):
         assert ids == [*plain.encode(text or "", add_special_tokens=False).ids, 1]
 
 
+def test_sequences_of_one_length_are_read_alone(spark, docs, tokenizer, tmp_path):
+    path = str(tmp_path / "sequences")
+    sequences = packing.as_sequences(packing.binary_pieces(docs, tokenizer, 256)).cache()
+    packing.write_by_length(sequences, path)
+    for length in (1, 32, 256):
+        found = packing.of_length(spark, path, length)
+        assert all(f"length={length}/" in name for name in (r[0] for r in found.select(F.input_file_name()).collect()))
+        expected = sequences.where(F.col("length") == length)
+        assert sorted(found.select(*sequences.columns).collect()) == sorted(expected.collect()) != []
+
+
 def test_cut_points_cover_every_length():
     for n in range(1, 600):
         at = 0
@@ -276,6 +287,55 @@ def test_totals_follow_changes_once(spark, docs, tokenizer, tmp_path):
         assert {r["doc_id"] for r in token_totals.later_copies(counted, space).collect()} == {3, 5}
 
 
+def test_broken_commits_do_not_count(spark, docs, rows, tokenizer, tmp_path, monkeypatch):
+    table = str(tmp_path / "totals")
+    counted = token_totals.counted(docs, tokenizer).cache()
+    added = token_totals.changes(added=counted)
+
+    def breaks_off(*_):
+        raise OSError
+
+    with monkeypatch.context() as broken:
+        broken.setattr(token_totals, "confirm", breaks_off)
+        with pytest.raises(OSError):
+            token_totals.commit(table, "load", added)
+    assert token_totals.totals(spark, table).isEmpty()
+    for _ in range(2):
+        token_totals.commit(table, "load", added)
+    tokens = {r["doc_id"]: r["tokens"] for r in counted.collect()}
+    expected = Counter((source, lang) for _, _, lang, source, *_ in rows)
+    for r in token_totals.totals(spark, table).collect():
+        group = (r["source"], r["lang"])
+        assert r["documents"] == expected.pop(group)
+        assert r["tokens"] == sum(tokens[i] for i, _, lang, source, *_ in rows if (source, lang) == group)
+    assert not expected
+
+
+def test_common_passages_in_many_slices(spark, monkeypatch):
+    # One passage in all documents, in slices of a few documents each, and an id that occurs twice.
+    monkeypatch.setattr(repeats, "PART_BYTES", 5000)
+    passage = words(50, 60)
+    texts = [(i, f"{words(i, i % 40)} {passage} {words(i + 500, 30)}") for i in range(200, 0, -1)]
+    texts += [texts[-1], (300, passage), (301, words(1, 5) + passage[:150] + "." + passage[100:])]
+    seen, expected = {}, {}
+    for doc_id, text in sorted(set(texts)):
+        gone = bytearray(len(text))
+        for i in range(len(text) - 99):
+            if seen.setdefault(text[i : i + 100], (doc_id, i)) != (doc_id, i):
+                gone[i : i + 100] = b"\1" * 100
+        expected[doc_id] = "".join(c for c, g in zip(text, gone) if not g)
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(7)
+    got = repeats.without_repeats(docs).collect()
+    assert len(got) == len(texts) and all(bytes(r["kept"]).decode() == expected[r["doc_id"]] for r in got)
+
+
+def test_ranges_are_joined():
+    given = [(1, 0, 500), (1, 100, 200), (1, 400, 600), (1, 601, 700), (2, 50, 150), (2, 150, 250), (3, 0, 100), (3, 0, 100)]
+    joined = repeats.joined_ranges(*np.array(given[::-1]).T)
+    assert np.transpose(joined).tolist() == [[1, 0, 600], [1, 601, 700], [2, 50, 250], [3, 0, 100]]
+    assert [len(c) for c in repeats.joined_ranges(*np.empty((3, 0), int))] == [0, 0, 0]
+
+
 def test_large_and_small_groups_join_alike(spark):
     keys = [0] * 3000 + list(range(1, 2001))
     rows = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "id int, key int")
