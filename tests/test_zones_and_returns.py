@@ -90,6 +90,20 @@ def test_companions_equal_comparison_of_all_pairs(spark, similarity):
     assert rows_of(companions.companion_devices(devices, similarity)) == expected
 
 
+def test_strangers_of_one_busy_slot_are_not_compared(spark):
+    slots = {f"d{i}": [0, 288 * (1 + i % 20) + i] for i in range(200)} | {"twin": [0, 288], "long": list(range(0, 600, 2)), "Long": list(range(0, 602, 2))}
+    devices = spark.createDataFrame([(m, [300 * s for s in held]) for m, held in slots.items()], "mac string, slots array<bigint>")
+    found = {frozenset(r) for r in companions.possible_companions(devices).collect()}
+    assert found == {frozenset(("d0", "twin")), frozenset(("long", "Long"))}
+
+
+def test_rollup_of_days_that_start_within_an_hour(spark, sites):
+    pings = spark.createDataFrame([("s", "a", 1700), ("s", "a", 1900), ("s", "A", 3700), ("e", "b", 1799)], PINGS)
+    found = {tuple(r) for r in zones.flow_rollup(pings, sites, origin=1800).collect() if r["level"] != "minute"}
+    days = {("day", 1800 - DAY, "shop", 1), ("day", 1800, "shop", 1), ("day", 1800 - DAY, "entrance", 1), ("day", 1800 - DAY, "all", 2), ("day", 1800, "all", 1)}
+    assert found == days | {("hour", 0, "shop", 1), ("hour", 0, "entrance", 1), ("hour", 0, "all", 2), ("hour", 3600, "shop", 1), ("hour", 3600, "all", 1)}
+
+
 def test_clock_fit_ignores_a_wrong_pair():
     true = {"a": -4.0, "b": 1.0, "c": 0.0, "d": 3.0}
     peaks = [Row(probe_a=p, probe_b=q, seconds=true[q] - true[p], weight=9.0) for p, q in combinations(true, 2)]
