@@ -11,27 +11,46 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.buckets import bucket_start
+from footfall.functions.buckets import bucket_start, marked_spans, span_mark
 from footfall.operators.zones import one_spelling
 
+MINUTE, HOUR = 60, 3600
+
 
 def clock_differences(pings: DataFrame, reach: int = 60) -> DataFrame:
     """How often two probes hear a device so many seconds apart: ``probe_a, probe_b, seconds, num``.
 
     ``seconds`` is the time of ``probe_b`` minus that of ``probe_a``, at most
-    ``reach`` either way. Cells of ``reach`` seconds keep the pings of a busy
-    device apart: each ping meets those of its own cell and the two beside it.
+    ``reach`` either way. The pings are shuffled once, by device and hour;
+    those at the start of an hour are also in the one before. There they are
+    reduced to a row per probe and minute, which meets those of the same
+    minute and the next ones within reach.
     """
-    heard = one_spelling(pings).select("tanzhen_id", "mac", "time").where("tanzhen_id is not null").distinct()
-    heard = heard.withColumn("cell", bucket_start("time", reach, 0))
-    beside = F.explode(F.array(F.col("cell") - reach, F.col("cell"), F.col("cell") + reach))
-    near = heard.select(F.col("tanzhen_id").alias("probe_b"), "mac", F.col("time").alias("time_b"), beside.alias("cell"))
-    seconds = F.col("time_b") - F.col("time")
-    pairs = heard.join(near, ["mac", "cell"]).where((F.col("tanzhen_id") < F.col("probe_b")) & (F.abs(seconds) <= reach))
-    return pairs.groupBy(F.col("tanzhen_id").alias("probe_a"), "probe_b", seconds.alias("seconds")).agg(
+    ahead = -(-reach // MINUTE) * MINUTE
+    minute = bucket_start("time", MINUTE, 0)
+    hours = F.array_distinct(F.array(bucket_start("time", HOUR, 0), bucket_start(minute - ahead, HOUR, 0)))
+    heard = one_spelling(pings).where("tanzhen_id is not null").select("tanzhen_id", "mac", "time", F.explode(hours).alias("hour"))
+    marks = heard.repartition("mac", "hour").groupBy("mac", "hour", "tanzhen_id", minute.alias("minute")).agg(
+        F.bit_or(span_mark("time", 1, MINUTE)).alias("marks")
+    )
+    minutes = marks.select("mac", "hour", "tanzhen_id", "minute", marked_spans("marks", "minute", 1, MINUTE).alias("times"))
+    soon = Window.partitionBy("mac", "hour").orderBy("minute").rangeBetween(0, ahead)
+    near = F.collect_list(F.struct("tanzhen_id", "minute", "times")).over(soon).alias("near")
+    own = minutes.select("*", near).where(F.col("hour") == bucket_start("minute", HOUR, 0))
+    met = own.select("tanzhen_id", "minute", "times", F.explode("near").alias("other"))
+    # Within a minute, each of two probes meets the other: one of them counts.
+    is_first = F.col("tanzhen_id") < F.col("other.tanzhen_id")
+    later = (F.col("other.minute") > F.col("minute")) & (F.col("tanzhen_id") != F.col("other.tanzhen_id"))
+    met = met.where(later | ((F.col("other.minute") == F.col("minute")) & is_first))
+    times = met.select("tanzhen_id", "other", F.explode("times").alias("time"))
+    times = times.select("tanzhen_id", "other.tanzhen_id", "time", F.explode("other.times").alias("then")).toDF("here", "there", "time", "then")
+    wait = F.col("then") - F.col("time")
+    seconds = F.when(F.col("here") < F.col("there"), wait).otherwise(-wait)
+    pairs = times.where(F.abs(wait) <= reach)
+    return pairs.groupBy(F.least("here", "there").alias("probe_a"), F.greatest("here", "there").alias("probe_b"), seconds.alias("seconds")).agg(
         F.count(F.lit(1)).alias("num")
     )
 

@@ -38,3 +38,9 @@ def test_rollup_sends_a_row_per_device_and_hour(spark):
     pings, number = heard(spark)
     sites = spark.createDataFrame(SITES, "tanzhen_id string, zone string")
     assert shuffled_rows(zones.flow_rollup(pings, sites)) < number / 20
+
+
+def test_clock_differences_send_each_ping_once(spark):
+    pings, number = heard(spark)
+    # Pings of the first minute are also in the hour before; 726 differences of three pairs at most are added up.
+    assert shuffled_rows(clocks.clock_differences(pings)) < 1.2 * number
