@@ -13,8 +13,8 @@ DataFrame operations:
 
 * the running maximum before each ping is a prefix maximum over distinct
   arrival instants (windows within each arrival second, over the seconds of
-  each hour and over the hours of the batch), seeded with the maximum carried from earlier batches and joined back to
-  the pings by instant;
+  each hour and over the hours of the batch), seeded with the maximum carried from earlier batches. The maxima
+  around its arrival minute decide most pings; only the others are joined with their instant;
 * open visits and open minutes are the state. Each batch merges its pings
   into them, emits what can no longer change and writes the rest as the
   state of that batch id.
@@ -30,12 +30,12 @@ the stream is resumed after all, those rows no longer count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
-from footfall.functions.buckets import bucket_start
+from footfall.functions.buckets import bucket_start, marked_spans, span_mark
 from footfall.operators.metrics import HLL_LG_K
 from footfall.operators.probes import clean_probes
 from footfall.operators.visits import merge_intervals
@@ -50,6 +50,9 @@ from footfall.streaming.ingest import stream_probes, write_batch
 _PINGS = "tanzhen_id STRING, mac STRING, `time` BIGINT, received_at TIMESTAMP, late BOOLEAN"
 _VISIT_ROWS = "mac STRING, in_time BIGINT, out_time BIGINT, closed BOOLEAN"
 _PAIR_ROWS = "`time` BIGINT, mac STRING, closed BOOLEAN"
+# The full minutes of a block at which a device is present, as marks.
+_PRESENT_ROWS = "`time` BIGINT, mac STRING, marks BIGINT, closed BOOLEAN"
+_BLOCK = 60
 _SKETCH_ROWS = "`time` BIGINT, sketch BINARY, closed BOOLEAN"
 _FLOW_ROWS = "`time` BIGINT, num BIGINT"
 _PROGRESS = "max_time BIGINT"
@@ -67,27 +70,43 @@ def mark_late(pings: DataFrame, carried_max, lateness: int, arrival: str = "rece
     pings are first reduced to the largest time per instant (map-side). The
     instants are ordered within each arrival second, the seconds within each
     hour, and the hours across the batch, so a backlog of a year takes one
-    task no more than 9,000 rows. The result is joined back to the pings by
-    instant.
+    task no more than 9,000 rows.
+
+    The maxima before and after its arrival minute, one row for each minute,
+    tell of nearly every ping whether it is late. Only pings between the two
+    are shuffled and joined with their instant.
     """
     first = F.lit(-(1 << 62))
     p = pings.withColumn("_us", F.coalesce(F.unix_micros(F.col(arrival)), first))
     per_us = p.groupBy("_us").agg(F.max("time").alias("_max"))
     per_us = per_us.withColumn("_sec", F.floor(F.col("_us") / 1_000_000)).withColumn("_hour", F.floor(F.col("_sec") / 3600))
     per_sec = per_us.groupBy("_hour", "_sec").agg(F.max("_max").alias("_max"))
-    per_hour = per_sec.groupBy("_hour").agg(F.max("_max").alias("_max"))
+    minute = F.floor(F.floor(F.col("_us") / 1_000_000) / 60).alias("_min")
+    per_min = p.groupBy(minute).agg(F.max("time").alias("_max")).withColumn("_hour", F.floor(F.col("_min") / 60))
+    per_hour = per_min.groupBy("_hour").agg(F.max("_max").alias("_max"))
 
     def before(rows: DataFrame, place: str, within: str | None) -> DataFrame:
         """The largest time of the rows before each ``place``, in the same ``within``."""
         order = (Window.partitionBy(within) if within else Window).orderBy(place)
         earlier = F.max("_max").over(order.rowsBetween(Window.unboundedPreceding, -1))
-        return rows.select(*rows.columns, earlier.alias(f"_before{place}")).drop("_max")
+        return rows.select(*rows.columns, earlier.alias(f"_before{place}"))
+
+    def is_late(largest: Column) -> Column:
+        return F.coalesce(F.col("time") < largest - F.lit(lateness), F.lit(False))
+
+    carried, hours = F.lit(carried_max).cast("long"), before(per_hour, "_hour", None).drop("_max")
+    minutes = before(per_min, "_min", "_hour").join(hours, "_hour")
+    low = F.greatest(carried, "_before_hour", "_before_min")
+    minutes = minutes.select("_min", low.alias("_low"), F.greatest(low, "_max").alias("_high"))
+    p = p.select("*", minute).join(F.broadcast(minutes), "_min")
+    late, unclear = is_late(F.col("_low")), is_late(F.col("_high")) & ~is_late(F.col("_low"))
+    settled = p.where(~unclear).select(*pings.columns, late.alias("late"))
 
-    seconds = before(per_sec, "_sec", "_hour").join(before(per_hour, "_hour", None), "_hour").drop("_hour")
+    seconds = before(per_sec, "_sec", "_hour").drop("_max").join(hours, "_hour").drop("_hour")
     instants = before(per_us.drop("_hour"), "_us", "_sec").join(seconds, "_sec")
-    known = F.greatest(F.lit(carried_max).cast("long"), "_before_hour", "_before_sec", "_before_us")
-    late = F.coalesce(F.col("time") < F.col("_before") - F.lit(lateness), F.lit(False))
-    return p.join(instants.select("_us", known.alias("_before")), "_us").withColumn("late", late).drop("_us", "_before")
+    known = F.greatest(carried, "_before_hour", "_before_sec", "_before_us")
+    rest = p.where(unclear).join(instants.select("_us", known.alias("_before")), "_us")
+    return settled.unionByName(rest.select(*pings.columns, is_late(F.col("_before")).alias("late")))
 
 
 class ProbeSessions:
@@ -104,7 +123,7 @@ class ProbeSessions:
     are always recorded. ``occupancy`` counts the devices in the shop at each
     full minute: those that a probe in the shop heard in the ``gap`` seconds
     before. It needs ``sites``, the path of the table that says where each
-    probe hangs, and keeps its state in ``present``.
+    probe hangs, and keeps its state in ``inside``: a row per device and hour.
 
     ``finish`` writes what the last batch left open to tables of their own
     (``visits-ended`` and so on) under that batch's id. ``read`` takes them
@@ -193,7 +212,7 @@ class ProbeSessions:
             self._occupancy(spark, ok, new_max, batch_id)
         write_batch(spark.createDataFrame([(new_max,)], _PROGRESS), self.path("progress"), batch_id)
         # A replay of this batch needs the state of the one before, but nothing older.
-        for name in ("visits", "pairs", "sketches", "present"):
+        for name in ("visits", "pairs", "sketches", "inside"):
             self._drop_state(spark, name, batch_id - 2)
 
     def _bound(self, new_max):
@@ -217,7 +236,10 @@ class ProbeSessions:
 
     def _flow(self, spark, ok: DataFrame, new_max, batch_id) -> None:
         minute = bucket_start("time", self.width, 0).alias("time")
-        self._count_devices(spark, ok.select(minute, "mac"), self._minute_closed(new_max), ("pairs", "flow"), batch_id)
+        pairs = ok.select(minute, "mac").unionByName(self._open(spark, "pairs", _PAIR_ROWS, batch_id).select("time", "mac")).distinct()
+        self._write_state(pairs.withColumn("closed", self._minute_closed(new_max)), "pairs", batch_id)
+        final = self._batch(spark, "pairs", _PAIR_ROWS, batch_id).filter("closed")
+        write_batch(self._per_minute(final), self.path("flow"), batch_id)
 
     def _occupancy(self, spark, ok: DataFrame, new_max, batch_id) -> None:
         inside = heard_in(ok, read_probe_sites(spark, self.sites), SHOP)
@@ -227,18 +249,29 @@ class ProbeSessions:
             bucket_start(F.col("time") + self.gap, self.width, 0),
             F.lit(self.width).cast("long"),
         )
+        block = _BLOCK * self.width
         present = inside.select(F.explode(full).alias("time"), "mac")
+        present = present.select(bucket_start("time", block, 0).alias("time"), "mac", span_mark("time", self.width, block).alias("marks"))
+        present = present.unionByName(self._open(spark, "inside", _PRESENT_ROWS, batch_id).select("time", "mac", "marks"))
+        present = present.groupBy("time", "mac").agg(F.bit_or("marks").alias("marks"))
+        # Minutes before the bound are settled, those of the same block from there on stay open.
         bound = self._bound(new_max)
-        settled = F.col("time") < F.lit(bound) if bound is not None else F.lit(False)
-        self._count_devices(spark, present, settled, ("present", "occupancy"), batch_id)
+        number = F.lit(0) if bound is None else F.ceil((F.lit(bound) - F.col("time")) / self.width)
+        number = F.greatest(F.lit(0), F.least(F.lit(_BLOCK), number)).cast("int")
+        settled = F.call_function("shiftleft", F.lit(1).cast("long"), number) - 1
+        marks = F.col("marks")
+        parts = F.array(
+            F.struct(marks.bitwiseAND(settled).alias("marks"), F.lit(True).alias("closed")),
+            F.struct(marks.bitwiseAND(F.bitwise_not(settled)).alias("marks"), F.lit(False).alias("closed")),
+        )
+        rows = present.select("time", "mac", F.explode(parts).alias("part")).select("time", "mac", "part.*").where("marks != 0")
+        self._write_state(rows, "inside", batch_id)
+        final = self._batch(spark, "inside", _PRESENT_ROWS, batch_id).filter("closed")
+        write_batch(self._per_marked_minute(final), self.path("occupancy"), batch_id)
 
-    def _count_devices(self, spark, pairs: DataFrame, closed, names: tuple[str, str], batch_id) -> None:
-        """Add ``pairs`` of time and device to the open ones, and count those of times that are closed."""
-        state, counts = names
-        pairs = pairs.unionByName(self._open(spark, state, _PAIR_ROWS, batch_id).select("time", "mac")).distinct()
-        self._write_state(pairs.withColumn("closed", closed), state, batch_id)
-        final = self._batch(spark, state, _PAIR_ROWS, batch_id).filter("closed")
-        write_batch(self._per_minute(final), self.path(counts), batch_id)
+    def _per_marked_minute(self, present: DataFrame) -> DataFrame:
+        minutes = marked_spans("marks", "time", self.width, _BLOCK * self.width)
+        return self._per_minute(present.select(F.explode(minutes).alias("time")))
 
     @staticmethod
     def _per_minute(pairs: DataFrame) -> DataFrame:
@@ -268,10 +301,12 @@ class ProbeSessions:
         if "visits" in self.outputs:
             still_open = self._batch(spark, "visits", _VISIT_ROWS, last).filter("not closed")
             write_batch(still_open.drop("closed"), self.path("visits-ended"), last)
-        for state, counts in (("pairs", "flow"), ("present", "occupancy")):
-            if counts in self.outputs:
-                still_open = self._batch(spark, state, _PAIR_ROWS, last).filter("not closed")
-                write_batch(self._per_minute(still_open), self.path(f"{counts}-ended"), last)
+        if "flow" in self.outputs:
+            still_open = self._batch(spark, "pairs", _PAIR_ROWS, last).filter("not closed")
+            write_batch(self._per_minute(still_open), self.path("flow-ended"), last)
+        if "occupancy" in self.outputs:
+            still_open = self._batch(spark, "inside", _PRESENT_ROWS, last).filter("not closed")
+            write_batch(self._per_marked_minute(still_open), self.path("occupancy-ended"), last)
         if "flow_approx" in self.outputs:
             still_open = self._batch(spark, "sketches", _SKETCH_ROWS, last).filter("not closed")
             write_batch(still_open.drop("closed"), self.path("sketches-ended"), last)

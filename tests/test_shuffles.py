@@ -44,3 +44,13 @@ def test_clock_differences_send_each_ping_once(spark):
     pings, number = heard(spark)
     # Pings of the first minute are also in the hour before; 726 differences of three pairs at most are added up.
     assert shuffled_rows(clocks.clock_differences(pings)) < 1.2 * number
+
+
+def test_most_pings_are_found_late_or_not_where_they_are(spark):
+    rows = [(i, 4 * i - (9000 if i % 50 == 0 else 0)) for i in range(5000)]
+    pings = spark.createDataFrame(rows, "id int, time bigint").selectExpr("id", "time", "timestamp_seconds(4 * (id div 10) * 10) AS received_at")
+    pings = pings.coalesce(2).localCheckpoint()
+    marked = mark_late(pings, None, 600)
+    # Ten pings arrive together; only instants, seconds and minutes are sent.
+    assert shuffled_rows(marked) < len(rows)
+    assert {r["id"] for r in marked.collect() if r["late"]} == {i for i in range(200, 5000, 50)} | {50, 100, 150}
