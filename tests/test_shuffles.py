@@ -54,3 +54,14 @@ def test_most_pings_are_found_late_or_not_where_they_are(spark):
     # Ten pings arrive together; only instants, seconds and minutes are sent.
     assert shuffled_rows(marked) < len(rows)
     assert {r["id"] for r in marked.collect() if r["late"]} == {i for i in range(200, 5000, 50)} | {50, 100, 150}
+
+
+def test_archive_sends_each_ping_once(spark, tmp_path):
+    pings, number = heard(spark)
+    pings = pings.selectExpr("*", "CAST(null AS INT) AS rssi", "1 AS `range`")
+    archive = str(tmp_path / "archive")
+    assert shuffled_rows(jobs.new_sightings(pings, archive)) == number
+    jobs.archive_sightings(pings.where("time < 600"), archive)
+    again = jobs.new_sightings(pings, archive)
+    assert again.count() == number / 2
+    assert shuffled_rows(again) == 1.5 * number
