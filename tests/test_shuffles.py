@@ -65,3 +65,9 @@ def test_archive_sends_each_ping_once(spark, tmp_path):
     again = jobs.new_sightings(pings, archive)
     assert again.count() == number / 2
     assert shuffled_rows(again) == 1.5 * number
+
+
+def test_hearing_probes_send_each_ping_once(spark):
+    pings, number = heard(spark)
+    visits = spark.createDataFrame([(f"m{d}", 0, 1200, 1200) for d in range(40)], "mac string, in_time bigint, out_time bigint, stay_time bigint")
+    assert shuffled_rows(zones.hearing_probes(pings, visits)) < 1.2 * number
