@@ -71,3 +71,12 @@ def test_hearing_probes_send_each_ping_once(spark):
     pings, number = heard(spark)
     visits = spark.createDataFrame([(f"m{d}", 0, 1200, 1200) for d in range(40)], "mac string, in_time bigint, out_time bigint, stay_time bigint")
     assert shuffled_rows(zones.hearing_probes(pings, visits)) < 1.2 * number
+
+
+def test_probe_sets_send_each_ping_once(spark):
+    pings, number = heard(spark)
+    sites = spark.createDataFrame(SITES, "tanzhen_id string, zone string")
+    visits = spark.createDataFrame([(f"m{d}", 0, 1200, 1200) for d in range(40)], "mac string, in_time bigint, out_time bigint, stay_time bigint")
+    sets = zones.probe_sets(pings, sites, visits)
+    assert shuffled_rows(sets) < 1.2 * number
+    assert [tuple(r) for r in sets.collect()] == [(["p0", "p1", "p2"], 40)]
