@@ -80,3 +80,10 @@ def test_probe_sets_send_each_ping_once(spark):
     sets = zones.probe_sets(pings, sites, visits)
     assert shuffled_rows(sets) < 1.2 * number
     assert [tuple(r) for r in sets.collect()] == [(["p0", "p1", "p2"], 40)]
+
+
+def test_pings_and_visits_are_sent_once_to_find_hearing_probes(spark):
+    pings, number = heard(spark)
+    visits = spark.createDataFrame([(f"m{d}", 0, 1200, 1200) for d in range(40)], "mac string, in_time bigint, out_time bigint, stay_time bigint")
+    # Then a row for each visit and each of the three probes.
+    assert shuffled_rows(zones.hearing_probes(pings, visits)) == number + 40 + 3 * 40

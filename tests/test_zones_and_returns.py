@@ -50,6 +50,22 @@ def test_rollup_counts_a_device_once_per_span_and_zone(spark, sites):
     assert {zone for _, _, zone in found} == {"all", "entrance", "shop"}
 
 
+def test_a_visit_is_heard_once_by_a_probe_however_long_it_is(spark, sites):
+    pings = [
+        ("s", "A", 3500), ("e", "a", 3550), ("e", "a", 3650), ("s", "a", 3700),  # over the full hour
+        ("e", "a", 3701), ("o", "a", 3999),  # between two visits
+        ("s", "a", 4001), ("o", "a", 4100), ("both", "a", 4100), ("both", "a", 4100),
+        ("e", "b", -1), ("s", "b", 0), ("e", "b", 1),
+    ] + [("both", "c", t) for t in range(-7300, 7500, 200)] + [("e", "c", t) for t in (-5000, 10, 5000)]
+    pings = spark.createDataFrame(pings, PINGS)
+    visits = zones.shop_visits(pings, sites).localCheckpoint()
+    found = rows_of(zones.hearing_probes(pings, visits))
+    assert found == [
+        ("both", "a", 4001), ("both", "c", -7300), ("e", "a", 3500), ("e", "c", -7300), ("o", "a", 4001), ("s", "a", 3500), ("s", "a", 4001), ("s", "b", 0),
+    ]
+    assert rows_of(zones.probe_sets(pings, sites, visits)) == [(["both", "e"], 1), (["both", "o", "s"], 1), (["e", "s"], 1), (["s"], 1)]
+
+
 def greedy(sets: dict[tuple, int], percent: int) -> list[tuple]:
     total, chosen, found = sum(sets.values()), set(), []
     while 100 * sum(n for s, n in sets.items() if chosen & set(s)) < percent * total:
